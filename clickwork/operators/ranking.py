@@ -1,9 +1,15 @@
 """Global ranks and running sums without funnelling data into one task.
 
-An unpartitioned window runs in a single task. Instead the rows are range
-partitioned on the sort key, each range computes its local running values in
-parallel, and a tiny table of per-range totals (one row per range) supplies
-the offsets, broadcast back to every range.
+An unpartitioned window runs in a single task. Instead the sort key is cut
+into contiguous ranges by a deterministic bucket expression, each range
+computes its local running values in parallel, and a tiny table of per-range
+totals (one row per range) supplies the offsets, broadcast back to every row.
+
+The bucket must be a pure, monotone function of the sort key so that the
+range totals and the local sums, which are computed by separate shuffles,
+agree exactly. Either the caller supplies one (a uniform hash key maps
+straight to a bucket by its leading bits) or cut points are sampled once,
+sorted by Spark and fixed as literals.
 """
 
 from __future__ import annotations
@@ -16,28 +22,71 @@ from pyspark.sql import functions as F
 from clickwork.session import default_parallelism
 
 _RANGE = "__range"
+SAMPLE_PER_RANGE = 32
 
 
 def _cols(order: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _literal(value) -> Column:
+    if hasattr(value, "asDict"):
+        return F.struct(*[_literal(v).alias(k) for k, v in value.asDict().items()])
+    return F.lit(value)
+
+
+def sampled_bucket(df: DataFrame, order: Sequence, num_ranges: int) -> Column:
+    """A bucket expression from cut points sampled out of the sort key.
+
+    A count and a small sample (about 32 keys per range) are the only data
+    that reach the driver. Balance depends on the sample; correctness does not.
+    """
+    order_cols = _cols(order)
+    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_cols)])
+    if num_ranges <= 1:
+        return F.lit(0)
+    n = df.count()
+    if n == 0:
+        return F.lit(0)
+    fraction = min(1.0, SAMPLE_PER_RANGE * num_ranges / n)
+    sample = df.select(key.alias("k")).sample(fraction=fraction, seed=17).orderBy("k").collect()
+    keys = [r["k"] for r in sample]
+    if len(keys) < 2:
+        return F.lit(0)
+    step = len(keys) / num_ranges
+    cuts = []
+    for i in range(1, num_ranges):
+        cand = keys[min(len(keys) - 1, int(i * step))]
+        if not cuts or cand != cuts[-1]:
+            cuts.append(cand)
+    bounds = F.array(*[_literal(c) for c in cuts])
+    return F.size(F.filter(bounds, lambda b: key > b)).cast("int")
+
+
+def hash_bucket_of(h: Column, bits: int, num_ranges: int) -> Column:
+    """Range of a uniform non-negative ``bits``-bit hash: proportional to its value."""
+    return F.least((h.cast("double") * F.lit(num_ranges / float(1 << bits))).cast("int"), F.lit(num_ranges - 1))
+
+
 def running_totals(df: DataFrame, order: Sequence, values: Mapping[str, Column],
-                   num_ranges: int | None = None, with_grand_total: bool = False) -> DataFrame:
+                   num_ranges: int | None = None, with_grand_total: bool = False,
+                   bucket: Column | None = None) -> DataFrame:
     """Add, for each name in ``values``, the inclusive running sum in ``order``.
 
-    ``order`` must be a total order (end it with a unique key) so the result
-    is deterministic. With ``with_grand_total`` a column ``<name>__total``
-    holds the sum over all rows.
+    ``order`` (ascending) must be a total order, so end it with a unique key;
+    ``bucket``, if given, must be non-decreasing along that order. With
+    ``with_grand_total`` a column ``<name>__total`` holds the sum over all rows.
     """
     order_cols = _cols(order)
     parts = num_ranges or default_parallelism(df.sparkSession)
     names = list(values)
-    base = df.select("*", *[values[k].alias(f"__v_{k}") for k in names])
-    ranged = base.repartitionByRange(parts, *order_cols).withColumn(_RANGE, F.spark_partition_id())
+    if bucket is None:
+        bucket = sampled_bucket(df, order_cols, parts)
+    base = df.select("*", *[values[k].alias(f"__v_{k}") for k in names]).withColumn(_RANGE, bucket)
     frame = Window.partitionBy(_RANGE).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.select("*", *[F.sum(f"__v_{k}").over(frame).alias(f"__l_{k}") for k in names])
-    totals = ranged.groupBy(_RANGE).agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in names])
+    local = base.select("*", *[F.sum(f"__v_{k}").over(frame).alias(f"__l_{k}") for k in names])
+    totals = base.groupBy(_RANGE).agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in names])
+    # one row per range: these small windows run in one task by design
     before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     offset_cols = [F.coalesce(F.sum(f"__t_{k}").over(before), F.lit(0)).alias(f"__o_{k}") for k in names]
@@ -54,7 +103,7 @@ def running_totals(df: DataFrame, order: Sequence, values: Mapping[str, Column],
 
 def exact_rank(df: DataFrame, order: Sequence, rank_col: str = "rank0",
                total_col: str | None = "n_total", num_ranges: int | None = None,
-               within: Sequence[str] = ()) -> DataFrame:
+               within: Sequence[str] = (), bucket: Column | None = None) -> DataFrame:
     """Add a 0-based consecutive rank in ``order`` (a total order) and the row count.
 
     With ``within``, ranks and counts restart for every group of those columns;
@@ -64,7 +113,7 @@ def exact_rank(df: DataFrame, order: Sequence, rank_col: str = "rank0",
     within = list(within)
     full_order = [F.col(c) for c in within] + _cols(order)
     ranked = running_totals(df, full_order, {rank_col: F.lit(1).cast("long")}, num_ranges,
-                            with_grand_total=total_col is not None and not within)
+                            with_grand_total=total_col is not None and not within, bucket=bucket)
     ranked = ranked.withColumn(rank_col, F.col(rank_col) - 1)
     if not within:
         if total_col is not None:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwork.functions.hashing import key_hash, unit_hash
-from clickwork.operators.ranking import exact_rank
+from clickwork.operators.ranking import exact_rank, hash_bucket_of
+from clickwork.session import default_parallelism
 
 
 def split_weighted(df: DataFrame, key: str, weights: Sequence[float] = (8, 1, 1),
@@ -40,8 +41,10 @@ def split_holdout(df: DataFrame, key: str, test_share: float = 0.2, validation_s
     """Exact split: the first ceil(test_share * n) rows by a seeded key hash are
     test, the next ceil(validation_share * m) of the remaining m are validation.
     """
+    parts = default_parallelism(df.sparkSession)
     ranked = exact_rank(df.withColumn("__h", key_hash(f"holdout{seed}", F.col(key))),
-                        [F.col("__h"), F.col(key)], rank_col="__r", total_col="__n")
+                        [F.col("__h"), F.col(key)], rank_col="__r", total_col="__n",
+                        bucket=hash_bucket_of(F.col("__h"), 60, parts), num_ranges=parts)
     n_test = _ceil_share(F.col("__n"), test_share)
     n_val = _ceil_share(F.col("__n") - n_test, validation_share)
     split = (F.when(F.col("__r") < n_test, F.lit("test"))
@@ -52,6 +55,8 @@ def split_holdout(df: DataFrame, key: str, test_share: float = 0.2, validation_s
 
 def assign_folds(df: DataFrame, key: str, k: int = 3, seed: int = 42, fold_col: str = "fold") -> DataFrame:
     """Near-equal shuffled folds: rank by a seeded key hash, fold = rank mod k."""
+    parts = default_parallelism(df.sparkSession)
     ranked = exact_rank(df.withColumn("__h", key_hash(f"fold{seed}", F.col(key))),
-                        [F.col("__h"), F.col(key)], rank_col="__r", total_col=None)
+                        [F.col("__h"), F.col(key)], rank_col="__r", total_col=None,
+                        bucket=hash_bucket_of(F.col("__h"), 60, parts), num_ranges=parts)
     return ranked.withColumn(fold_col, F.pmod(F.col("__r"), F.lit(k)).cast("int")).drop("__h", "__r")
