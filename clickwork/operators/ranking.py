@@ -59,8 +59,15 @@ def sampled_bucket(df: DataFrame, order: Sequence, num_ranges: int) -> Column:
         cand = keys[min(len(keys) - 1, int(i * step))]
         if not cuts or cand != cuts[-1]:
             cuts.append(cand)
-    bounds = F.array(*[_literal(c) for c in cuts])
-    return F.size(F.filter(bounds, lambda b: key > b)).cast("int")
+    return _search(key, [_literal(c) for c in cuts], 0, len(cuts))
+
+
+def _search(key: Column, cuts: list[Column], lo: int, hi: int) -> Column:
+    """Number of cuts strictly below ``key`` among cuts[lo:hi], as a balanced CASE tree."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key > cuts[mid], _search(key, cuts, mid + 1, hi)).otherwise(_search(key, cuts, lo, mid))
 
 
 def hash_bucket_of(h: Column, bits: int, num_ranges: int) -> Column:
