@@ -1,0 +1,7 @@
+"""Click-through-rate estimators trained by Spark jobs.
+
+Rows stay on executors: every epoch broadcasts the parameters, each partition
+runs mini-batch Adam over its rows inside ``mapInArrow``, and the partitions'
+parameter changes are merged by a grouped aggregation (iterative parameter
+mixing). Scoring is one ``mapInArrow`` pass with broadcast parameters.
+"""

@@ -1,0 +1,282 @@
+"""Reverse-mode gradients over NumPy arrays, for the per-partition training loop.
+
+Only what the click models need: element-wise maths with broadcasting, matrix
+products, reductions, reshapes, slicing, concatenation, row gathers from
+embedding tables (with sparse gradients) and a few activations.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+DT = np.float32
+
+
+class Node:
+    __slots__ = ("value", "parents", "back", "grad", "name")
+
+    def __init__(self, value, parents=(), back=None, name=None):
+        self.value = value
+        self.parents = parents
+        self.back = back
+        self.grad = None
+        self.name = name
+
+    @property
+    def shape(self):
+        return self.value.shape
+
+    def __add__(self, o): return add(self, o)
+    def __radd__(self, o): return add(o, self)
+    def __sub__(self, o): return sub(self, o)
+    def __rsub__(self, o): return sub(o, self)
+    def __mul__(self, o): return mul(self, o)
+    def __rmul__(self, o): return mul(o, self)
+    def __neg__(self): return mul(self, -1.0)
+    def __matmul__(self, o): return matmul(self, o)
+    def __getitem__(self, key): return index(self, key)
+
+
+class Table(Node):
+    """An embedding table: gathers record sparse gradients as (rows, grads)."""
+    __slots__ = ("sparse",)
+
+    def __init__(self, value, name=None):
+        super().__init__(value, name=name)
+        self.sparse = []
+
+
+def as_node(x) -> Node:
+    return x if isinstance(x, Node) else Node(np.asarray(x, dtype=DT))
+
+
+def _acc(node: Node, g):
+    if node.back is None and not isinstance(node, Param):
+        return
+    node.grad = g if node.grad is None else node.grad + g
+
+
+class Param(Node):
+    """A dense trainable array."""
+    __slots__ = ()
+
+
+def _unbroadcast(g, shape):
+    while g.ndim > len(shape):
+        g = g.sum(axis=0)
+    for i, s in enumerate(shape):
+        if s == 1 and g.shape[i] != 1:
+            g = g.sum(axis=i, keepdims=True)
+    return g
+
+
+def add(a, b):
+    a, b = as_node(a), as_node(b)
+    out = Node(a.value + b.value, (a, b))
+    out.back = lambda g: (_acc(a, _unbroadcast(g, a.shape)), _acc(b, _unbroadcast(g, b.shape)))
+    return out
+
+
+def sub(a, b):
+    a, b = as_node(a), as_node(b)
+    out = Node(a.value - b.value, (a, b))
+    out.back = lambda g: (_acc(a, _unbroadcast(g, a.shape)), _acc(b, _unbroadcast(-g, b.shape)))
+    return out
+
+
+def mul(a, b):
+    a, b = as_node(a), as_node(b)
+    out = Node(a.value * b.value, (a, b))
+    out.back = lambda g: (_acc(a, _unbroadcast(g * b.value, a.shape)), _acc(b, _unbroadcast(g * a.value, b.shape)))
+    return out
+
+
+def div(a, b):
+    a, b = as_node(a), as_node(b)
+    out = Node(a.value / b.value, (a, b))
+    out.back = lambda g: (_acc(a, _unbroadcast(g / b.value, a.shape)),
+                          _acc(b, _unbroadcast(-g * a.value / (b.value * b.value), b.shape)))
+    return out
+
+
+def matmul(a, b):
+    a, b = as_node(a), as_node(b)
+    out = Node(np.matmul(a.value, b.value), (a, b))
+
+    def back(g):
+        bv, av = b.value, a.value
+        ga = np.matmul(g, np.swapaxes(bv, -1, -2)) if bv.ndim > 1 else np.multiply.outer(g, bv)
+        gb = np.matmul(np.swapaxes(av, -1, -2), g) if av.ndim > 1 else None
+        _acc(a, _unbroadcast(ga, a.shape))
+        _acc(b, _unbroadcast(gb, b.shape))
+    out.back = back
+    return out
+
+
+def sum_(a, axis=None, keepdims=False):
+    a = as_node(a)
+    out = Node(a.value.sum(axis=axis, keepdims=keepdims), (a,))
+
+    def back(g):
+        if axis is not None and not keepdims:
+            g = np.expand_dims(g, axis)
+        _acc(a, np.broadcast_to(g, a.shape).astype(DT))
+    out.back = back
+    return out
+
+
+def mean(a, axis=None, keepdims=False):
+    a = as_node(a)
+    n = a.value.size if axis is None else np.prod([a.shape[i] for i in (axis if isinstance(axis, tuple) else (axis,))])
+    return mul(sum_(a, axis, keepdims), 1.0 / float(n))
+
+
+def reshape(a, shape):
+    a = as_node(a)
+    out = Node(a.value.reshape(shape), (a,))
+    out.back = lambda g: _acc(a, g.reshape(a.shape))
+    return out
+
+
+def transpose(a, axes):
+    a = as_node(a)
+    out = Node(np.transpose(a.value, axes), (a,))
+    inv = np.argsort(axes)
+    out.back = lambda g: _acc(a, np.transpose(g, inv))
+    return out
+
+
+def index(a, key):
+    a = as_node(a)
+    out = Node(a.value[key], (a,))
+
+    def back(g):
+        full = np.zeros(a.shape, dtype=DT)
+        np.add.at(full, key, g)
+        _acc(a, full)
+    out.back = back
+    return out
+
+
+def concat(nodes, axis=-1):
+    nodes = [as_node(n) for n in nodes]
+    out = Node(np.concatenate([n.value for n in nodes], axis=axis), tuple(nodes))
+    sizes = np.cumsum([n.shape[axis] for n in nodes])[:-1]
+
+    def back(g):
+        for n, part in zip(nodes, np.split(g, sizes, axis=axis)):
+            _acc(n, part)
+    out.back = back
+    return out
+
+
+def stack(nodes, axis=1):
+    nodes = [as_node(n) for n in nodes]
+    out = Node(np.stack([n.value for n in nodes], axis=axis), tuple(nodes))
+
+    def back(g):
+        for i, n in enumerate(nodes):
+            _acc(n, np.take(g, i, axis=axis))
+    out.back = back
+    return out
+
+
+def gather(table: Table, ids: np.ndarray):
+    """table[ids] with a sparse gradient kept on the table."""
+    out = Node(table.value[ids], (table,))
+
+    def back(g):
+        table.sparse.append((ids.reshape(-1), g.reshape(-1, table.shape[-1]) if table.value.ndim > 1 else g.reshape(-1)))
+    out.back = back
+    return out
+
+
+def take_along(a, idx, axis):
+    a = as_node(a)
+    out = Node(np.take_along_axis(a.value, idx, axis=axis), (a,))
+
+    def back(g):
+        # indices within one slice are distinct, so a plain put is an accumulate
+        full = np.zeros(a.shape, dtype=DT)
+        np.put_along_axis(full, idx, g, axis=axis)
+        _acc(a, full)
+    out.back = back
+    return out
+
+
+def _unary(a, f, df):
+    a = as_node(a)
+    v = f(a.value)
+    out = Node(v, (a,))
+    out.back = lambda g: _acc(a, g * df(a.value, v))
+    return out
+
+
+def sigmoid(a):
+    return _unary(a, lambda x: (1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))).astype(DT), lambda x, y: y * (1 - y))
+
+
+def relu(a):
+    return _unary(a, lambda x: np.maximum(x, 0), lambda x, y: (x > 0).astype(DT))
+
+
+def tanh(a):
+    return _unary(a, np.tanh, lambda x, y: 1 - y * y)
+
+
+def exp(a):
+    return _unary(a, lambda x: np.exp(np.clip(x, -60, 60)), lambda x, y: y)
+
+
+def log(a):
+    return _unary(a, lambda x: np.log(x), lambda x, y: 1.0 / x)
+
+
+def square(a):
+    return _unary(a, lambda x: x * x, lambda x, y: 2 * x)
+
+
+def sqrt(a):
+    return _unary(a, np.sqrt, lambda x, y: 0.5 / np.maximum(y, 1e-12))
+
+
+def softmax(a, axis=-1, mask=None):
+    """Softmax; positions where ``mask`` is False get weight 0."""
+    a = as_node(a)
+    x = a.value
+    if mask is not None:
+        x = np.where(mask, x, -1e9)
+    x = x - x.max(axis=axis, keepdims=True)
+    e = np.exp(x)
+    if mask is not None:
+        e = e * mask
+    y = e / np.maximum(e.sum(axis=axis, keepdims=True), 1e-30)
+    out = Node(y.astype(DT), (a,))
+    out.back = lambda g: _acc(a, y * (g - (g * y).sum(axis=axis, keepdims=True)))
+    return out
+
+
+def activation(x, name: str):
+    return {"relu": relu, "sigmoid": sigmoid, "tanh": tanh, "linear": lambda v: v}[name](x)
+
+
+def backward(loss: Node):
+    """Fill .grad of every node reachable from ``loss`` (a scalar)."""
+    order, seen = [], set()
+    stack_ = [(loss, False)]
+    while stack_:
+        node, done = stack_.pop()
+        if done:
+            order.append(node)
+            continue
+        if id(node) in seen:
+            continue
+        seen.add(id(node))
+        stack_.append((node, True))
+        for p in node.parents:
+            if id(p) not in seen:
+                stack_.append((p, False))
+    loss.grad = np.ones_like(loss.value)
+    for node in reversed(order):
+        if node.back is not None and node.grad is not None:
+            node.back(node.grad)

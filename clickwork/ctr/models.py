@@ -1,0 +1,763 @@
+"""Click model architectures as forward functions over :mod:`clickwork.ctr.grad`.
+
+A model declares its parameters (name -> shape and initialiser) from a
+:class:`FieldSpec` and computes a logit per row of a batch. Tables named
+``emb:*`` and ``lin:*`` are embedding tables updated row-sparsely; names
+starting with ``stat:`` are running statistics, not trained by gradients.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+
+from clickwork.ctr import grad as G
+
+
+@dataclass
+class FieldSpec:
+    sparse: list[str]
+    vocab: list[int]                      # rows per sparse table (0 pads, 1 is unseen)
+    dense: list[str] = field(default_factory=list)
+    history: dict = field(default_factory=dict)   # history column -> sparse field whose table it shares
+    hist_len: int = 16
+    sessions: int = 5
+    session_len: int = 10
+
+    def size(self, f: str) -> int:
+        return self.vocab[self.sparse.index(f)]
+
+
+class Model:
+    task = "binary"
+    width = 8
+    init_std = 1e-4
+
+    def __init__(self, **kw):
+        for k, v in kw.items():
+            setattr(self, k, v)
+
+    # ----------------------------------------------------------- parameters
+    def declare(self, spec: FieldSpec) -> dict:
+        raise NotImplementedError
+
+    def init(self, spec: FieldSpec, seed: int = 1024) -> dict[str, np.ndarray]:
+        rng = np.random.default_rng(seed)
+        out = {}
+        for name, (shape, kind) in sorted(self.declare(spec).items()):
+            if kind == "emb":
+                out[name] = rng.normal(0.0, self.init_std, size=shape).astype(G.DT)
+            elif kind == "glorot":
+                fan_in, fan_out = (shape[0], shape[-1]) if len(shape) > 1 else (shape[0], 1)
+                out[name] = rng.normal(0.0, math.sqrt(2.0 / (fan_in + fan_out)), size=shape).astype(G.DT)
+            elif kind == "ones":
+                out[name] = np.ones(shape, dtype=G.DT)
+            else:
+                out[name] = np.zeros(shape, dtype=G.DT)
+        return out
+
+    # ---------------------------------------------------------- shared parts
+    @staticmethod
+    def linear_decl(spec, d: dict, sparse=None, width=1):
+        for f in (sparse if sparse is not None else spec.sparse):
+            d[f"lin:{f}"] = ((spec.size(f), width) if width > 1 else (spec.size(f),), "emb")
+        if spec.dense:
+            d["w_dense"] = ((len(spec.dense), width) if width > 1 else (len(spec.dense),), "glorot")
+
+    @staticmethod
+    def emb_decl(spec, d: dict, width: int, prefix="emb"):
+        for f in spec.sparse:
+            d[f"{prefix}:{f}"] = ((spec.size(f), width), "emb")
+
+    @staticmethod
+    def mlp_decl(d: dict, prefix: str, n_in: int, sizes) -> int:
+        for i, n in enumerate(sizes):
+            d[f"{prefix}.W{i}"] = ((n_in, n), "glorot")
+            d[f"{prefix}.b{i}"] = ((n,), "zeros")
+            n_in = n
+        return n_in
+
+    @staticmethod
+    def out_decl(d: dict, prefix: str, n_in: int):
+        d[f"{prefix}.W"] = ((n_in, 1), "glorot")
+
+    def linear(self, P, b, sparse=None):
+        spec = b["spec"]
+        fields = sparse if sparse is not None else spec.sparse
+        terms = [G.gather(P[f"lin:{f}"], b["ids"][:, spec.sparse.index(f)]) for f in fields]
+        z = terms[0]
+        for t in terms[1:]:
+            z = z + t
+        if spec.dense and "w_dense" in P:
+            z = z + G.matmul(G.Node(b["dense"]), P["w_dense"])
+        return z
+
+    @staticmethod
+    def fields(P, b, prefix="emb"):
+        """(B, F, k) field vectors."""
+        spec = b["spec"]
+        return G.stack([G.gather(P[f"{prefix}:{f}"], b["ids"][:, i]) for i, f in enumerate(spec.sparse)], axis=1)
+
+    @staticmethod
+    def mlp(P, x, prefix, n_layers, act="relu", train=True, stats=None):
+        for i in range(n_layers):
+            x = G.matmul(x, P[f"{prefix}.W{i}"]) + P[f"{prefix}.b{i}"]
+            x = dice(P, x, f"{prefix}.d{i}", train) if act == "dice" else G.activation(x, act)
+        return x
+
+    @staticmethod
+    def unit(P, x, prefix):
+        return G.reshape(G.matmul(x, P[f"{prefix}.W"]), (-1,))
+
+    @staticmethod
+    def flat(e):
+        B = e.shape[0]
+        return G.reshape(e, (B, -1))
+
+    def dense_input(self, b):
+        return G.Node(b["dense"]) if b["spec"].dense else None
+
+    def deep_input(self, P, b, e):
+        parts = [self.flat(e)]
+        if b["spec"].dense:
+            parts.append(self.dense_input(b))
+        return G.concat(parts, axis=1)
+
+    def deep_width(self, spec, width=None):
+        return len(spec.sparse) * (width or self.width) + len(spec.dense)
+
+
+def dice(P, x, prefix, train):
+    """Data-adaptive activation: p = sigmoid(normalised x); y = p x + alpha (1 - p) x."""
+    eps = 1e-9
+    if train:
+        m = G.mean(x, axis=0, keepdims=True)
+        v = G.mean(G.square(x - m), axis=0, keepdims=True)
+        P[f"stat:{prefix}.mean"].value[...] = 0.99 * P[f"stat:{prefix}.mean"].value + 0.01 * m.value[0]
+        P[f"stat:{prefix}.var"].value[...] = 0.99 * P[f"stat:{prefix}.var"].value + 0.01 * v.value[0]
+        xn = G.div(x - m, G.sqrt(v + eps))
+    else:
+        xn = G.Node((x.value - P[f"stat:{prefix}.mean"].value) / np.sqrt(P[f"stat:{prefix}.var"].value + eps))
+    p = G.sigmoid(xn)
+    return p * x + P[f"{prefix}.alpha"] * (1.0 - p) * x
+
+
+def dice_decl(d, prefix, sizes):
+    for i, n in enumerate(sizes):
+        d[f"{prefix}.d{i}.alpha"] = ((n,), "zeros")
+        d[f"stat:{prefix}.d{i}.mean"] = ((n,), "zeros")
+        d[f"stat:{prefix}.d{i}.var"] = ((n,), "ones")
+
+
+def pair_index(n):
+    i, j = np.triu_indices(n, k=1)
+    return i, j
+
+
+# ------------------------------------------------------------------ models
+
+class DeepFM(Model):
+    """Linear part + factorisation pair term + 128-128 network over field vectors."""
+    hidden = (128, 128)
+    use_fm = True
+
+    def declare(self, spec):
+        d = {"bias": ((1,), "zeros")}
+        self.linear_decl(spec, d)
+        self.emb_decl(spec, d, self.width)
+        n = self.mlp_decl(d, "dnn", self.deep_width(spec), self.hidden)
+        self.out_decl(d, "dnn.out", n)
+        return d
+
+    def forward(self, P, b, train):
+        e = self.fields(P, b)
+        z = self.linear(P, b) + P["bias"]
+        if self.use_fm:
+            s = G.sum_(e, axis=1)
+            z = z + 0.5 * G.sum_(G.square(s) - G.sum_(G.square(e), axis=1), axis=1)
+        h = self.mlp(P, self.deep_input(P, b, e), "dnn", len(self.hidden))
+        return z + self.unit(P, h, "dnn.out")
+
+
+class FNN(DeepFM):
+    """Linear part + 128-128 network over field vectors and dense values; no pair term."""
+    use_fm = False
+
+
+class WideDeep(Model):
+    """Linear over the wide (sparse) fields + network over sparse vectors and raw dense values."""
+    hidden = (128, 128)
+
+    def declare(self, spec):
+        d = {"bias": ((1,), "zeros")}
+        for f in spec.sparse:
+            d[f"lin:{f}"] = ((spec.size(f),), "emb")
+        self.emb_decl(spec, d, self.width)
+        n = self.mlp_decl(d, "dnn", self.deep_width(spec), self.hidden)
+        self.out_decl(d, "dnn.out", n)
+        return d
+
+    def forward(self, P, b, train):
+        e = self.fields(P, b)
+        z = self.linear(P, b) + P["bias"]
+        return z + self.unit(P, self.mlp(P, self.deep_input(P, b, e), "dnn", len(self.hidden)), "dnn.out")
+
+
+class NFM(Model):
+    """Linear part + network over the bi-interaction vector."""
+    hidden = (128, 128)
+
+    def declare(self, spec):
+        d = {"bias": ((1,), "zeros")}
+        self.linear_decl(spec, d)
+        self.emb_decl(spec, d, self.width)
+        n = self.mlp_decl(d, "dnn", self.width, self.hidden)
+        self.out_decl(d, "dnn.out", n)
+        return d
+
+    def forward(self, P, b, train):
+        e = self.fields(P, b)
+        s = G.sum_(e, axis=1)
+        bi = 0.5 * (G.square(s) - G.sum_(G.square(e), axis=1))
+        return self.linear(P, b) + P["bias"] + self.unit(P, self.mlp(P, bi, "dnn", len(self.hidden)), "dnn.out")
+
+
+class AFM(Model):
+    """Linear part + attention-weighted sum of pairwise products."""
+    attention = 8
+
+    def declare(self, spec):
+        d = {"bias": ((1,), "zeros")}
+        self.linear_decl(spec, d)
+        self.emb_decl(spec, d, self.width)
+        d["att.W"] = ((self.width, self.attention), "glorot")
+        d["att.b"] = ((self.attention,), "zeros")
+        d["att.h"] = ((self.attention, 1), "glorot")
+        d["att.p"] = ((self.width, 1), "glorot")
+        return d
+
+    def forward(self, P, b, train):
+        e = self.fields(P, b)
+        i, j = pair_index(e.shape[1])
+        z = e[:, i, :] * e[:, j, :]                                   # (B, pairs, k)
+        a = G.matmul(G.relu(G.matmul(z, P["att.W"]) + P["att.b"]), P["att.h"])  # (B, pairs, 1)
+        a = G.softmax(a, axis=1)
+        pooled = G.sum_(a * z, axis=1)                                # (B, k)
+        return self.linear(P, b) + P["bias"] + G.reshape(G.matmul(pooled, P["att.p"]), (-1,))
+
+
+class MLR(Model):
+    """Softmax-gated mixture of linear learners: sum_r softmax(gate)_r sigmoid(learner_r)."""
+    regions = 4
+    outputs_probability = True
+
+    def declare(self, spec):
+        d = {}
+        for f in spec.sparse:
+            d[f"lin:gate.{f}"] = ((spec.size(f), self.regions), "emb")
+            d[f"lin:learn.{f}"] = ((spec.size(f), self.regions), "emb")
+        if spec.dense:
+            d["gate.dense"] = ((len(spec.dense), self.regions), "glorot")
+            d["learn.dense"] = ((len(spec.dense), self.regions), "glorot")
+        d["gate.b"] = ((self.regions,), "zeros")
+        d["learn.b"] = ((self.regions,), "zeros")
+        return d
+
+    def _lin(self, P, b, tag):
+        spec = b["spec"]
+        z = P[f"{tag}.b"]
+        for i, f in enumerate(spec.sparse):
+            z = z + G.gather(P[f"lin:{tag}.{f}"], b["ids"][:, i])
+        if spec.dense:
+            z = z + G.matmul(G.Node(b["dense"]), P[f"{tag}.dense"])
+        return z
+
+    def forward(self, P, b, train):
+        gate = G.softmax(self._lin(P, b, "gate"), axis=1)
+        prob = G.sum_(gate * G.sigmoid(self._lin(P, b, "learn")), axis=1)
+        return prob
+
+
+class PNN(Model):
+    """Network over field vectors and all pairwise inner products; no linear part."""
+    hidden = (128, 128)
+
+    def declare(self, spec):
+        d = {"bias": ((1,), "zeros")}
+        self.emb_decl(spec, d, self.width)
+        F = len(spec.sparse)
+        n = self.mlp_decl(d, "dnn", self.deep_width(spec) + F * (F - 1) // 2, self.hidden)
+        self.out_decl(d, "dnn.out", n)
+        return d
+
+    def forward(self, P, b, train):
+        e = self.fields(P, b)
+        i, j = pair_index(e.shape[1])
+        inner = G.sum_(e[:, i, :] * e[:, j, :], axis=2)
+        x = G.concat([self.deep_input(P, b, e), inner], axis=1)
+        return P["bias"] + self.unit(P, self.mlp(P, x, "dnn", len(self.hidden)), "dnn.out")
+
+
+class DCN(Model):
+    """Cross network x_{l+1} = x0 (x_l . w_l) + b_l + x_l beside a network; per-field widths."""
+    hidden = (128, 128)
+    cross = 2
+
+    def widths(self, spec):
+        return [6 * int(math.floor(v ** 0.25)) for v in spec.vocab]
+
+    def declare(self, spec):
+        d = {"bias": ((1,), "zeros")}
+        for f, w in zip(spec.sparse, self.widths(spec)):
+            d[f"emb:{f}"] = ((spec.size(f), w), "emb")
+        n0 = sum(self.widths(spec)) + len(spec.dense)
+        for l in range(self.cross):
+            d[f"cross.w{l}"] = ((n0, 1), "glorot")
+            d[f"cross.b{l}"] = ((n0,), "zeros")
+        n = self.mlp_decl(d, "dnn", n0, self.hidden)
+        self.out_decl(d, "out", n + n0)
+        return d
+
+    def forward(self, P, b, train):
+        spec = b["spec"]
+        parts = [G.gather(P[f"emb:{f}"], b["ids"][:, i]) for i, f in enumerate(spec.sparse)]
+        if spec.dense:
+            parts.append(G.Node(b["dense"]))
+        x0 = G.concat(parts, axis=1)
+        x = x0
+        for l in range(self.cross):
+            x = x0 * G.matmul(x, P[f"cross.w{l}"]) + P[f"cross.b{l}"] + x
+        h = self.mlp(P, x0, "dnn", len(self.hidden))
+        return P["bias"] + self.unit(P, G.concat([x, h], axis=1), "out")
+
+
+class XDeepFM(Model):
+    """Linear part + 256-256 network + compressed interaction layers (split half)."""
+    hidden = (256, 256)
+    cin = (128, 128)
+
+    def declare(self, spec):
+        d = {"bias": ((1,), "zeros")}
+        self.linear_decl(spec, d)
+        self.emb_decl(spec, d, self.width)
+        n = self.mlp_decl(d, "dnn", self.deep_width(spec), self.hidden)
+        self.out_decl(d, "dnn.out", n)
+        F, prev, out_n = len(spec.sparse), len(spec.sparse), 0
+        for l, h in enumerate(self.cin):
+            d[f"cin.W{l}"] = ((F * prev, h), "glorot")
+            d[f"cin.b{l}"] = ((h,), "zeros")
+            last = l == len(self.cin) - 1
+            prev = h if last else h // 2
+            out_n += h if last else h // 2
+        self.out_decl(d, "cin.out", out_n)
+        return d
+
+    def forward(self, P, b, train):
+        e = self.fields(P, b)                       # (B, F, k)
+        B, F, k = e.shape
+        x0 = G.transpose(e, (0, 2, 1))              # (B, k, F)
+        xl, outs = x0, []
+        for l, h in enumerate(self.cin):
+            Hp = xl.shape[2]
+            z = G.reshape(G.reshape(x0, (B, k, F, 1)) * G.reshape(xl, (B, k, 1, Hp)), (B, k, F * Hp))
+            y = G.relu(G.matmul(z, P[f"cin.W{l}"]) + P[f"cin.b{l}"])   # (B, k, h)
+            if l < len(self.cin) - 1:
+                xl, out = y[:, :, : h // 2], y[:, :, h // 2:]
+            else:
+                out = y
+            outs.append(G.sum_(out, axis=1))
+        cin = G.concat(outs, axis=1)
+        z = self.linear(P, b) + P["bias"] + self.unit(P, cin, "cin.out")
+        return z + self.unit(P, self.mlp(P, self.deep_input(P, b, e), "dnn", len(self.hidden)), "dnn.out")
+
+
+class AutoInt(Model):
+    """Field self-attention layers (unscaled, projected residual, relu) beside a network."""
+    hidden = (256, 256)
+    layers = 3
+    heads = 2
+    head_width = 8
+
+    def declare(self, spec):
+        d = {"bias": ((1,), "zeros")}
+        self.emb_decl(spec, d, self.width)
+        n_in = self.width
+        H = self.heads * self.head_width
+        for l in range(self.layers):
+            for m in ("Q", "K", "V", "R"):
+                d[f"att{l}.{m}"] = ((n_in, H), "glorot")
+            n_in = H
+        n = self.mlp_decl(d, "dnn", self.deep_width(spec), self.hidden)
+        self.out_decl(d, "out", n + len(spec.sparse) * H)
+        return d
+
+    def forward(self, P, b, train):
+        e = self.fields(P, b)
+        B, F, _ = e.shape
+        x = e
+        for l in range(self.layers):
+            heads = []
+            q, kk, v = (G.matmul(x, P[f"att{l}.{m}"]) for m in ("Q", "K", "V"))
+            for h in range(self.heads):
+                sl = slice(h * self.head_width, (h + 1) * self.head_width)
+                qh, kh, vh = q[:, :, sl], kk[:, :, sl], v[:, :, sl]
+                a = G.softmax(G.matmul(qh, G.transpose(kh, (0, 2, 1))), axis=2)
+                heads.append(G.matmul(a, vh))
+            x = G.relu(G.concat(heads, axis=2) + G.matmul(x, P[f"att{l}.R"]))
+        h = self.mlp(P, self.deep_input(P, b, e), "dnn", len(self.hidden))
+        return P["bias"] + self.unit(P, G.concat([self.flat(x), h], axis=1), "out")
+
+
+class NFFM(Model):
+    """One vector per value and partner field; batch-normalised pair products into a network."""
+    hidden = (128, 128)
+    width = 4
+
+    def declare(self, spec):
+        d = {"bias": ((1,), "zeros")}
+        self.linear_decl(spec, d)
+        F = len(spec.sparse)
+        for f in spec.sparse:
+            d[f"emb:{f}"] = ((spec.size(f), F * self.width), "emb")
+        n_pairs = F * (F - 1) // 2
+        d["bn.gamma"] = ((n_pairs * self.width,), "ones")
+        d["bn.beta"] = ((n_pairs * self.width,), "zeros")
+        d["stat:bn.mean"] = ((n_pairs * self.width,), "zeros")
+        d["stat:bn.var"] = ((n_pairs * self.width,), "ones")
+        n = self.mlp_decl(d, "dnn", n_pairs * self.width + len(spec.dense), self.hidden)
+        self.out_decl(d, "dnn.out", n)
+        return d
+
+    def forward(self, P, b, train):
+        spec = b["spec"]
+        F, k = len(spec.sparse), self.width
+        B = b["ids"].shape[0]
+        e = G.reshape(self.fields(P, b), (B, F, F, k))            # e[:, i, j] = vector of field i for partner j
+        i, j = pair_index(F)
+        prod = G.reshape(e[:, i, j, :] * e[:, j, i, :], (B, -1))
+        if train:
+            m = G.mean(prod, axis=0, keepdims=True)
+            v = G.mean(G.square(prod - m), axis=0, keepdims=True)
+            P["stat:bn.mean"].value[...] = 0.99 * P["stat:bn.mean"].value + 0.01 * m.value[0]
+            P["stat:bn.var"].value[...] = 0.99 * P["stat:bn.var"].value + 0.01 * v.value[0]
+            xn = G.div(prod - m, G.sqrt(v + 1e-3))
+        else:
+            xn = G.Node((prod.value - P["stat:bn.mean"].value) / np.sqrt(P["stat:bn.var"].value + 1e-3))
+        x = xn * P["bn.gamma"] + P["bn.beta"]
+        if spec.dense:
+            x = G.concat([x, G.Node(b["dense"])], axis=1)
+        return self.linear(P, b) + P["bias"] + self.unit(P, self.mlp(P, x, "dnn", len(self.hidden)), "dnn.out")
+
+
+def conv_fields(x, W, b, width):
+    """Same-padded convolution along the field axis. x (B, F, k, C), W (width*C, filters)."""
+    B, F, k, C = x.shape
+    left = (width - 1) // 2
+    right = width - 1 - left
+    pad_l = G.Node(np.zeros((B, left, k, C), dtype=G.DT))
+    pad_r = G.Node(np.zeros((B, right, k, C), dtype=G.DT))
+    xp = G.concat([pad_l, x, pad_r], axis=1) if (left or right) else x
+    cols = G.concat([xp[:, s:s + F, :, :] for s in range(width)], axis=3)   # (B, F, k, width*C)
+    return G.tanh(G.matmul(cols, W) + b)
+
+
+def k_max(x, keep):
+    """Keep the ``keep`` largest entries along the field axis, in their original order."""
+    idx = np.sort(np.argsort(-x.value, axis=1, kind="stable")[:, :keep], axis=1)
+    return G.take_along(x, idx, axis=1)
+
+
+class CCPM(Model):
+    """Linear part + network over stacked field convolutions with k-max pooling."""
+    widths = (6, 5)
+    filters = (4, 4)
+    hidden = (256,)
+
+    def keeps(self, n):
+        l = len(self.filters)
+        out = []
+        for i in range(1, l + 1):
+            k = max(1, int((1 - (i / l) ** (l - i)) * n)) if i < l else 3
+            out.append(min(k, n))
+        return out
+
+    def declare(self, spec):
+        d = {"bias": ((1,), "zeros")}
+        self.linear_decl(spec, d)
+        self.emb_decl(spec, d, self.width)
+        C = 1
+        for i, (w, f) in enumerate(zip(self.widths, self.filters)):
+            d[f"conv{i}.W"] = ((w * C, f), "glorot")
+            d[f"conv{i}.b"] = ((f,), "zeros")
+            C = f
+        kept = self.keeps(len(spec.sparse))[-1]
+        n = self.mlp_decl(d, "dnn", kept * self.width * C, self.hidden)
+        self.out_decl(d, "dnn.out", n)
+        return d
+
+    def forward(self, P, b, train):
+        e = self.fields(P, b)
+        B, F, k = e.shape
+        x = G.reshape(e, (B, F, k, 1))
+        for i, (w, keep) in enumerate(zip(self.widths, self.keeps(F))):
+            x = k_max(conv_fields(x, P[f"conv{i}.W"], P[f"conv{i}.b"], w), keep)
+        h = self.mlp(P, G.reshape(x, (B, -1)), "dnn", len(self.hidden))
+        return self.linear(P, b) + P["bias"] + self.unit(P, h, "dnn.out")
+
+
+class FGCNN(Model):
+    """Generate new fields by convolution + pooling + dense maps, then a network over
+    all field vectors and their pairwise inner products; no linear part."""
+    widths = (7, 7, 7, 7)
+    filters = (14, 16, 18, 20)
+    new_maps = (3, 3, 3, 3)
+    pool = 2
+    hidden = (128,)
+
+    def plan(self, F):
+        layers, n = [], F
+        for w, f, m in zip(self.widths, self.filters, self.new_maps):
+            pooled = n // self.pool
+            if pooled < 1:
+                break
+            layers.append((w, f, m, n, pooled))
+            n = pooled
+        return layers
+
+    def declare(self, spec):
+        d = {"bias": ((1,), "zeros")}
+        self.emb_decl(spec, d, self.width)
+        self.emb_decl(spec, d, self.width, prefix="gen")
+        C, new = 1, 0
+        for i, (w, f, m, n, pooled) in enumerate(self.plan(len(spec.sparse))):
+            d[f"conv{i}.W"] = ((w * C, f), "glorot")
+            d[f"conv{i}.b"] = ((f,), "zeros")
+            d[f"map{i}.W"] = ((pooled * self.width * f, pooled * self.width * m), "glorot")
+            d[f"map{i}.b"] = ((pooled * self.width * m,), "zeros")
+            C = f
+            new += pooled * m
+        total = len(spec.sparse) + new
+        n = self.mlp_decl(d, "dnn", total * self.width + total * (total - 1) // 2 + len(spec.dense), self.hidden)
+        self.out_decl(d, "dnn.out", n)
+        return d
+
+    def forward(self, P, b, train):
+        e = self.fields(P, b)
+        g = self.fields(P, b, prefix="gen")
+        B, F, k = e.shape
+        x = G.reshape(g, (B, F, k, 1))
+        new = []
+        for i, (w, f, m, n, pooled) in enumerate(self.plan(F)):
+            c = conv_fields(x, P[f"conv{i}.W"], P[f"conv{i}.b"], w)          # (B, n, k, f)
+            c = c[:, : pooled * self.pool]
+            r = G.reshape(c, (B, pooled, self.pool, k, f))
+            idx = np.argmax(r.value, axis=2)[:, :, None]
+            x = G.reshape(G.take_along(r, idx, axis=2), (B, pooled, k, f))
+            gen = G.tanh(G.matmul(G.reshape(x, (B, -1)), P[f"map{i}.W"]) + P[f"map{i}.b"])
+            new.append(G.reshape(gen, (B, pooled * m, k)))
+        allf = G.concat([e] + new, axis=1)
+        i, j = pair_index(allf.shape[1])
+        inner = G.sum_(allf[:, i, :] * allf[:, j, :], axis=2)
+        parts = [self.flat(allf), inner]
+        if b["spec"].dense:
+            parts.append(G.Node(b["dense"]))
+        h = self.mlp(P, G.concat(parts, axis=1), "dnn", len(self.hidden))
+        return P["bias"] + self.unit(P, h, "dnn.out")
+
+
+# -------------------------------------------------------- sequence models
+
+def attention_pool(P, prefix, q, keys, mask, n_layers, normalise, act="sigmoid"):
+    """Score [q, key, q - key, q * key] with a small network; weighted sum of keys.
+
+    Padding positions score 0 (unnormalised) or are left out of the softmax.
+    """
+    B, L, d = keys.shape
+    qq = G.reshape(q, (B, 1, d)) * G.Node(np.ones((1, L, 1), dtype=G.DT))
+    x = G.concat([qq, keys, qq - keys, qq * keys], axis=2)
+    for i in range(n_layers):
+        x = G.activation(G.matmul(x, P[f"{prefix}.W{i}"]) + P[f"{prefix}.b{i}"], act)
+    s = G.reshape(G.matmul(x, P[f"{prefix}.out"]), (B, L))
+    if normalise:
+        w = G.softmax(s, axis=1, mask=mask)
+    else:
+        w = s * G.Node(mask.astype(G.DT))
+    return G.sum_(G.reshape(w, (B, L, 1)) * keys, axis=1)
+
+
+def attention_decl(d, prefix, n_in, sizes):
+    n = n_in * 4
+    for i, h in enumerate(sizes):
+        d[f"{prefix}.W{i}"] = ((n, h), "glorot")
+        d[f"{prefix}.b{i}"] = ((h,), "zeros")
+        n = h
+    d[f"{prefix}.out"] = ((n, 1), "glorot")
+
+
+def gru_decl(d, prefix, n_in, n_h):
+    for g in ("r", "u", "c"):
+        d[f"{prefix}.W{g}"] = ((n_in, n_h), "glorot")
+        d[f"{prefix}.U{g}"] = ((n_h, n_h), "glorot")
+        d[f"{prefix}.b{g}"] = ((n_h,), "ones" if g != "c" else "zeros")
+
+
+def gru(P, prefix, xs, mask, reverse=False):
+    """Masked GRU over (B, L, d): outputs are 0 past the length, state is kept."""
+    B, L, _ = xs.shape
+    n_h = P[f"{prefix}.Ur"].shape[0]
+    h = G.Node(np.zeros((B, n_h), dtype=G.DT))
+    outs = [None] * L
+    steps = range(L - 1, -1, -1) if reverse else range(L)
+    for t in steps:
+        x = xs[:, t, :]
+        m = G.Node(mask[:, t:t + 1].astype(G.DT))
+        r = G.sigmoid(G.matmul(x, P[f"{prefix}.Wr"]) + G.matmul(h, P[f"{prefix}.Ur"]) + P[f"{prefix}.br"])
+        u = G.sigmoid(G.matmul(x, P[f"{prefix}.Wu"]) + G.matmul(h, P[f"{prefix}.Uu"]) + P[f"{prefix}.bu"])
+        c = G.tanh(G.matmul(x, P[f"{prefix}.Wc"]) + G.matmul(r * h, P[f"{prefix}.Uc"]) + P[f"{prefix}.bc"])
+        hn = u * h + (1.0 - u) * c
+        h = m * hn + (1.0 - m) * h
+        outs[t] = m * hn
+    return G.stack(outs, axis=1)
+
+
+class DIN(Model):
+    """Attention over the click history against the candidate ad, then a dice network."""
+    hidden = (200, 80)
+    att = (80, 40)
+    normalise = False
+
+    def declare(self, spec):
+        d = {"bias": ((1,), "zeros")}
+        self.emb_decl(spec, d, self.width)
+        q = self.width * len(spec.history)
+        attention_decl(d, "att", q, self.att)
+        self.extra_decl(spec, d, q)
+        n = self.mlp_decl(d, "dnn", len(spec.sparse) * self.width + self.pooled_width(q), self.hidden)
+        dice_decl(d, "dnn", self.hidden)
+        self.out_decl(d, "dnn.out", n)
+        return d
+
+    def extra_decl(self, spec, d, q):
+        pass
+
+    def pooled_width(self, q):
+        return q
+
+    def query_keys(self, P, b):
+        spec = b["spec"]
+        qs, ks = [], []
+        for col, f in spec.history.items():
+            i = spec.sparse.index(f)
+            qs.append(G.gather(P[f"emb:{f}"], b["ids"][:, i]))
+            ks.append(G.gather(P[f"emb:{f}"], b[col]))
+        return G.concat(qs, axis=1), G.concat(ks, axis=2)
+
+    def interest(self, P, b, q, keys, mask, train):
+        return attention_pool(P, "att", q, keys, mask, len(self.att), self.normalise)
+
+    def forward(self, P, b, train):
+        e = self.fields(P, b)
+        q, keys = self.query_keys(P, b)
+        mask = np.arange(keys.shape[1])[None, :] < b["hist_len"][:, None]
+        pooled = self.interest(P, b, q, keys, mask, train)
+        x = G.concat([self.flat(e), pooled], axis=1)
+        h = self.mlp(P, x, "dnn", len(self.hidden), act="dice", train=train)
+        return P["bias"] + self.unit(P, h, "dnn.out")
+
+
+class DIEN(DIN):
+    """Recurrent interest extraction, a second recurrent layer, then normalised attention."""
+    att = (64, 16)
+    normalise = True
+
+    def extra_decl(self, spec, d, q):
+        gru_decl(d, "gru1", q, q)
+        gru_decl(d, "gru2", q, q)
+
+    def interest(self, P, b, q, keys, mask, train):
+        h1 = gru(P, "gru1", keys, mask)
+        h2 = gru(P, "gru2", h1, mask)
+        return attention_pool(P, "att", q, h2, mask, len(self.att), True)
+
+    def forward(self, P, b, train):
+        e = self.fields(P, b)
+        q, keys = self.query_keys(P, b)
+        mask = np.arange(keys.shape[1])[None, :] < b["hist_len"][:, None]
+        pooled = self.interest(P, b, q, keys, mask, train)
+        h = self.mlp(P, G.concat([self.flat(e), pooled], axis=1), "dnn", len(self.hidden), act="relu")
+        return P["bias"] + self.unit(P, h, "dnn.out")
+
+    def declare(self, spec):
+        d = super().declare(spec)
+        return {k: v for k, v in d.items() if ".d" not in k or not (k.endswith("alpha") or k.startswith("stat:"))}
+
+
+class DSIN(Model):
+    """Self-attention inside each earlier session, a bidirectional recurrent layer across
+    sessions, attention of both against the candidate, then a 200-80 network."""
+    hidden = (200, 80)
+    width = 4
+    heads = 8
+    head_width = 1
+    att = (64, 16)
+
+    def validate(self, spec):
+        n_fields = len(spec.history)
+        if self.heads * self.head_width != n_fields * self.width:
+            raise ValueError(f"heads x head width ({self.heads} x {self.head_width}) must equal "
+                             f"session fields x vector width ({n_fields} x {self.width})")
+
+    def declare(self, spec):
+        self.validate(spec)
+        d = {"bias": ((1,), "zeros")}
+        self.emb_decl(spec, d, self.width)
+        q = self.width * len(spec.history)
+        for m in ("Q", "K", "V", "O"):
+            d[f"sa.{m}"] = ((q, self.heads * self.head_width), "glorot")
+        gru_decl(d, "fwd", q, q)
+        gru_decl(d, "bwd", q, q)
+        attention_decl(d, "att1", q, self.att)
+        attention_decl(d, "att2", q, self.att)
+        n = self.mlp_decl(d, "dnn", len(spec.sparse) * self.width + 2 * q, self.hidden)
+        self.out_decl(d, "dnn.out", n)
+        return d
+
+    def forward(self, P, b, train):
+        spec = b["spec"]
+        e = self.fields(P, b)
+        qs, items = [], []
+        for col, f in spec.history.items():
+            i = spec.sparse.index(f)
+            qs.append(G.gather(P[f"emb:{f}"], b["ids"][:, i]))
+            items.append(G.gather(P[f"emb:{f}"], b[col]))            # (B, S, L, k)
+        q = G.concat(qs, axis=1)
+        x = G.concat(items, axis=3)                                    # (B, S, L, d)
+        B, S, L, dd = x.shape
+        item_mask = b["session_item_mask"]                             # (B, S, L)
+        heads = []
+        Q, K, V = (G.matmul(x, P[f"sa.{m}"]) for m in ("Q", "K", "V"))
+        scale = 1.0 / math.sqrt(self.head_width)
+        for h in range(self.heads):
+            sl = slice(h * self.head_width, (h + 1) * self.head_width)
+            a = G.matmul(Q[..., sl], G.transpose(K[..., sl], (0, 1, 3, 2))) * scale   # (B, S, L, L)
+            a = G.softmax(a, axis=3, mask=item_mask[:, :, None, :] | ~item_mask.any(axis=2)[:, :, None, None])
+            heads.append(G.matmul(a, V[..., sl]))
+        att = G.matmul(G.concat(heads, axis=3), P["sa.O"])
+        interests = G.mean(att, axis=2)                                # (B, S, d): mean over positions
+        smask = np.arange(S)[None, :] < b["sess_count"][:, None]
+        fwd = gru(P, "fwd", interests, smask)
+        bwd = gru(P, "bwd", interests, smask, reverse=True)
+        evolved = 0.5 * (fwd + bwd)
+        p1 = attention_pool(P, "att1", q, interests, smask, len(self.att), True)
+        p2 = attention_pool(P, "att2", q, evolved, smask, len(self.att), True)
+        h = self.mlp(P, G.concat([self.flat(e), p1, p2], axis=1), "dnn", len(self.hidden))
+        return P["bias"] + self.unit(P, h, "dnn.out")
+
+
+MODELS = {
+    "deepfm": DeepFM, "fnn": FNN, "wide_deep": WideDeep, "nfm": NFM, "afm": AFM, "mlr": MLR, "pnn": PNN,
+    "dcn": DCN, "xdeepfm": XDeepFM, "autoint": AutoInt, "nffm": NFFM, "ccpm": CCPM, "fgcnn": FGCNN,
+    "din": DIN, "dien": DIEN, "dsin": DSIN,
+}

@@ -1,0 +1,421 @@
+"""Distributed training and scoring of the click models.
+
+Training (per epoch):
+  1. the driver broadcasts parameters and Adam moments;
+  2. every partition of the cached, key-sorted training rows runs mini-batch
+     Adam over its rows in a seeded order inside ``mapInArrow``, and emits the
+     change of every dense parameter and of every embedding row it touched,
+     with the number of its rows behind each change;
+  3. a grouped aggregation merges the changes per parameter block, weighting
+     each partition by its row counts; only the merged changes (at most one
+     copy of the parameters) reach the driver.
+
+Scoring is a single ``mapInArrow`` pass with broadcast parameters, no shuffle.
+The number of training partitions is fixed by the row count, so results do
+not depend on how the input happens to be split.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+import pickle
+import time
+from collections.abc import Iterator
+from dataclasses import asdict
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clickwork.ctr import grad as G
+from clickwork.ctr.models import MODELS, FieldSpec
+from clickwork.operators.metrics import log_loss, roc_auc
+from clickwork.session import ensure_checkpoint_dir
+
+BLOCK_ROWS = 65536
+MAX_PARAM_BYTES = 2 << 30
+
+MERGED_SCHEMA = T.StructType([
+    T.StructField("name", T.StringType()), T.StructField("block", T.IntegerType()),
+    T.StructField("rows", T.BinaryType()), T.StructField("delta", T.BinaryType()),
+    T.StructField("m", T.BinaryType()), T.StructField("v", T.BinaryType()),
+    T.StructField("weight", T.BinaryType()), T.StructField("steps", T.LongType())])
+
+
+# ------------------------------------------------------------- batches
+
+def _fixed(col: pa.Array, width: int, dtype) -> np.ndarray:
+    flat = col.flatten().to_numpy(zero_copy_only=False)
+    return flat.astype(dtype).reshape(-1, width) if width else np.zeros((len(col), 0), dtype=dtype)
+
+
+def _padded(col: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Variable-length int lists to (n, length) padded with 0 (keeping the latest), and lengths."""
+    offsets = col.offsets.to_numpy()
+    flat = col.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    n = len(col)
+    out = np.zeros((n, length), dtype=np.int64)
+    lens = np.minimum(np.diff(offsets), length)
+    for r in range(n):
+        s, e = offsets[r], offsets[r + 1]
+        take = flat[max(s, e - length):e]
+        out[r, : len(take)] = take
+    return out, lens
+
+
+def _sessions(col: pa.Array, S: int, L: int):
+    n = len(col)
+    out = np.zeros((n, S, L), dtype=np.int64)
+    counts = np.zeros(n, dtype=np.int64)
+    outer = col.offsets.to_numpy()
+    inner_arr = col.flatten()
+    inner = inner_arr.offsets.to_numpy()
+    vals = inner_arr.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    for r in range(n):
+        sess = list(range(outer[r], outer[r + 1]))[-S:]
+        counts[r] = len(sess)
+        for si, s in enumerate(sess):
+            v = vals[inner[s]:inner[s + 1]][:L]
+            out[r, si, : len(v)] = v
+    return out, counts
+
+
+def to_batch(table: pa.Table, spec: FieldSpec) -> dict:
+    b = {"spec": spec, "key": table.column("key").to_numpy(),
+         "label": table.column("label").to_numpy().astype(G.DT),
+         "ids": _fixed(table.column("ids").combine_chunks(), len(spec.sparse), np.int64),
+         "dense": _fixed(table.column("dense").combine_chunks(), len(spec.dense), G.DT)}
+    lens = None
+    for col in spec.history:
+        if col in table.column_names:
+            b[col], lens = _padded(table.column(col).combine_chunks(), spec.hist_len)
+        elif f"s_{col}" in table.column_names:
+            b[col], b["sess_count"] = _sessions(table.column(f"s_{col}").combine_chunks(), spec.sessions, spec.session_len)
+            b["session_item_mask"] = b[col] > 0
+    if lens is not None:
+        b["hist_len"] = lens
+    return b
+
+
+def _slice(b: dict, idx: np.ndarray) -> dict:
+    return {k: (v[idx] if isinstance(v, np.ndarray) else v) for k, v in b.items()}
+
+
+# ------------------------------------------------------------- one step
+
+def _forward(model, params: dict, batch: dict, train: bool):
+    P = {k: (G.Table(v, k) if k.startswith(("emb:", "lin:", "gen:")) else G.Param(v, name=k)) for k, v in params.items()}
+    out = model.forward(P, batch, train)
+    return P, out
+
+
+def _prob(model, out: G.Node) -> G.Node:
+    return out if getattr(model, "outputs_probability", False) else G.sigmoid(out)
+
+
+def _loss(model, out: G.Node, y: np.ndarray) -> G.Node:
+    p = _prob(model, out)
+    eps = 1e-7
+    pc = G.add(G.mul(p, 1 - 2 * eps), eps)
+    yv = G.Node(y)
+    ll = -(yv * G.log(pc) + (1.0 - yv) * G.log(1.0 - pc))
+    return G.mean(ll)
+
+
+class Adam:
+    def __init__(self, lr=1e-3, b1=0.9, b2=0.999, eps=1e-7):
+        self.lr, self.b1, self.b2, self.eps = lr, b1, b2, eps
+
+    def dense(self, p, g, m, v, t):
+        m *= self.b1
+        m += (1 - self.b1) * g
+        v *= self.b2
+        v += (1 - self.b2) * g * g
+        a = self.lr * math.sqrt(1 - self.b2 ** t) / (1 - self.b1 ** t)
+        p -= a * m / (np.sqrt(v) + self.eps)
+
+    def rows(self, p, rows, g, m, v, t):
+        """Adam on the touched rows only."""
+        mr = self.b1 * m[rows] + (1 - self.b1) * g
+        vr = self.b2 * v[rows] + (1 - self.b2) * g * g
+        m[rows], v[rows] = mr, vr
+        a = self.lr * math.sqrt(1 - self.b2 ** t) / (1 - self.b1 ** t)
+        p[rows] -= a * mr / (np.sqrt(vr) + self.eps)
+
+
+def train_partition(model, spec, state: dict, batch: dict, epoch: int, seed: int, batch_size: int, lr: float, part: int,
+                    l2_embedding: float = 0.0):
+    """Mini-batch Adam over one partition's rows; returns new state, touch counts, loss sum.
+
+    ``l2_embedding`` penalises the embedding rows a batch looks up (an L2 term
+    on the gathered vectors), which keeps rare ids from being memorised.
+    """
+    params = {k: v.copy() for k, v in state["params"].items()}
+    m = {k: v.copy() for k, v in state["m"].items()}
+    v = {k: vv.copy() for k, vv in state["v"].items()}
+    t = state["t"]
+    touched = {k: np.zeros(p.shape[0], dtype=np.float32) for k, p in params.items() if k.startswith(("emb:", "lin:", "gen:"))}
+    opt = Adam(lr)
+    n = len(batch["label"])
+    order = np.random.default_rng([seed, epoch, part]).permutation(n)
+    loss_sum = 0.0
+    for s in range(0, n, batch_size):
+        idx = order[s:s + batch_size]
+        mb = _slice(batch, idx)
+        P, out = _forward(model, params, mb, True)
+        loss = _loss(model, out, mb["label"])
+        G.backward(loss)
+        loss_sum += float(loss.value) * len(idx)
+        t += 1
+        for name, node in P.items():
+            if name.startswith("stat:"):
+                continue
+            if isinstance(node, G.Table):
+                if not node.sparse:
+                    continue
+                rows = np.concatenate([r for r, _ in node.sparse])
+                grads = np.concatenate([g for _, g in node.sparse])
+                uniq, inv = np.unique(rows, return_inverse=True)
+                acc = np.zeros((len(uniq),) + grads.shape[1:], dtype=G.DT)
+                np.add.at(acc, inv, grads)
+                if l2_embedding:
+                    acc += (2.0 * l2_embedding * np.bincount(inv, minlength=len(uniq))).reshape((-1,) + (1,) * (acc.ndim - 1)) \
+                        * params[name][uniq]
+                opt.rows(params[name], uniq, acc, m[name], v[name], t)
+                np.add.at(touched[name], rows, 1.0)
+            elif node.grad is not None:
+                opt.dense(params[name], node.grad.astype(G.DT), m[name], v[name], t)
+    return params, m, v, t - state["t"], touched, loss_sum, n
+
+
+def _blocks(name: str, arr: np.ndarray):
+    if name.startswith(("emb:", "lin:", "gen:")):
+        for b in range(0, max(1, arr.shape[0]), BLOCK_ROWS):
+            yield b // BLOCK_ROWS, slice(b, b + BLOCK_ROWS)
+    else:
+        yield 0, slice(None)
+
+
+def _records(state, new, m, v, touched, n, steps, loss_sum):
+    names, blocks, rows_b, deltas, ms, vs, ws, st = [], [], [], [], [], [], [], []
+    for name, old in state["params"].items():
+        for blk, sl in _blocks(name, old):
+            if name in touched:
+                c = touched[name][sl]
+                rows = np.nonzero(c)[0]
+                if len(rows) == 0:
+                    continue
+                base = sl.start
+                d = new[name][sl][rows] - old[sl][rows]
+                names.append(name); blocks.append(blk); rows_b.append((rows + 0).astype(np.int64).tobytes())
+                deltas.append(d.astype(np.float32).tobytes())
+                ms.append(m[name][sl][rows].astype(np.float32).tobytes())
+                vs.append(v[name][sl][rows].astype(np.float32).tobytes())
+                ws.append(c[rows].astype(np.float32).tobytes())
+            else:
+                names.append(name); blocks.append(blk); rows_b.append(b"")
+                deltas.append((new[name] - old).astype(np.float32).tobytes())
+                ms.append(m[name].astype(np.float32).tobytes()); vs.append(v[name].astype(np.float32).tobytes())
+                ws.append(np.array([n], dtype=np.float32).tobytes())
+            st.append(steps)
+    names.append("__loss__"); blocks.append(0); rows_b.append(b""); deltas.append(np.array([loss_sum], dtype=np.float64).tobytes())
+    ms.append(b""); vs.append(b""); ws.append(np.array([n], dtype=np.float32).tobytes()); st.append(steps)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(names), pa.array(blocks, pa.int32()), pa.array(rows_b, pa.binary()), pa.array(deltas, pa.binary()),
+         pa.array(ms, pa.binary()), pa.array(vs, pa.binary()), pa.array(ws, pa.binary()), pa.array(st, pa.int64())],
+        schema=pa.schema([("name", pa.string()), ("block", pa.int32()), ("rows", pa.binary()), ("delta", pa.binary()),
+                          ("m", pa.binary()), ("v", pa.binary()), ("weight", pa.binary()), ("steps", pa.int64())]))
+
+
+def merge_block(pdf):
+    """Merge one parameter block's changes from all partitions, weighted by rows."""
+    import pandas as pd
+    name = pdf["name"].iloc[0]
+    if name == "__loss__":
+        loss = sum(np.frombuffer(d, dtype=np.float64)[0] for d in pdf["delta"])
+        n = sum(np.frombuffer(w, dtype=np.float32)[0] for w in pdf["weight"])
+        return pd.DataFrame({"name": [name], "block": [0], "rows": [b""],
+                             "delta": [np.array([loss], dtype=np.float64).tobytes()], "m": [b""], "v": [b""],
+                             "weight": [np.array([n], dtype=np.float32).tobytes()], "steps": [int(pdf["steps"].max())]})
+    sparse = len(pdf["rows"].iloc[0]) > 0
+    if not sparse:
+        w = np.array([np.frombuffer(x, dtype=np.float32)[0] for x in pdf["weight"]])
+        W = w.sum()
+        d = sum(wi * np.frombuffer(x, dtype=np.float32) for wi, x in zip(w, pdf["delta"])) / W
+        m = sum(wi * np.frombuffer(x, dtype=np.float32) for wi, x in zip(w, pdf["m"])) / W
+        v = sum(wi * np.frombuffer(x, dtype=np.float32) for wi, x in zip(w, pdf["v"])) / W
+        rows = b""
+        total = np.array([W], dtype=np.float32)
+    else:
+        rows_all = [np.frombuffer(r, dtype=np.int64) for r in pdf["rows"]]
+        ws = [np.frombuffer(x, dtype=np.float32) for x in pdf["weight"]]
+        k = len(np.frombuffer(pdf["delta"].iloc[0], dtype=np.float32)) // max(1, len(rows_all[0]))
+        uniq = np.unique(np.concatenate(rows_all))
+        pos = {int(r): i for i, r in enumerate(uniq)}
+        acc = np.zeros((len(uniq), k)); macc = np.zeros((len(uniq), k)); vacc = np.zeros((len(uniq), k))
+        wacc = np.zeros(len(uniq))
+        for r, w, dd, mm, vv in zip(rows_all, ws, pdf["delta"], pdf["m"], pdf["v"]):
+            ix = np.array([pos[int(x)] for x in r], dtype=np.int64)
+            wc = w[:, None]
+            np.add.at(acc, ix, wc * np.frombuffer(dd, dtype=np.float32).reshape(-1, k))
+            np.add.at(macc, ix, wc * np.frombuffer(mm, dtype=np.float32).reshape(-1, k))
+            np.add.at(vacc, ix, wc * np.frombuffer(vv, dtype=np.float32).reshape(-1, k))
+            np.add.at(wacc, ix, w)
+        d, m, v = acc / wacc[:, None], macc / wacc[:, None], vacc / wacc[:, None]
+        rows = uniq.astype(np.int64).tobytes()
+        total = wacc.astype(np.float32)
+    return pd.DataFrame({"name": [name], "block": [int(pdf["block"].iloc[0])], "rows": [rows],
+                         "delta": [np.asarray(d, dtype=np.float32).tobytes()], "m": [np.asarray(m, dtype=np.float32).tobytes()],
+                         "v": [np.asarray(v, dtype=np.float32).tobytes()], "weight": [total.tobytes()],
+                         "steps": [int(pdf["steps"].max())]})
+
+
+def _apply(state: dict, merged: list) -> tuple[float, float]:
+    loss, n, steps = 0.0, 0.0, 0
+    for r in merged:
+        name = r["name"]
+        if name == "__loss__":
+            loss = float(np.frombuffer(r["delta"], dtype=np.float64)[0])
+            n = float(np.frombuffer(r["weight"], dtype=np.float32)[0])
+            steps = r["steps"]
+            continue
+        p, m, v = state["params"][name], state["m"][name], state["v"][name]
+        d = np.frombuffer(r["delta"], dtype=np.float32)
+        if r["rows"]:
+            rows = np.frombuffer(r["rows"], dtype=np.int64) + r["block"] * BLOCK_ROWS
+            shape = (len(rows),) + p.shape[1:]
+            p[rows] += d.reshape(shape)
+            m[rows] = np.frombuffer(r["m"], dtype=np.float32).reshape(shape)
+            v[rows] = np.frombuffer(r["v"], dtype=np.float32).reshape(shape)
+        else:
+            p += d.reshape(p.shape)
+            m[...] = np.frombuffer(r["m"], dtype=np.float32).reshape(p.shape)
+            v[...] = np.frombuffer(r["v"], dtype=np.float32).reshape(p.shape)
+    state["t"] += int(steps)
+    return (loss / n if n else float("nan")), n
+
+
+# ------------------------------------------------------------- public API
+
+class ClickModel:
+    """A fitted click model: architecture, field spec and parameters."""
+
+    def __init__(self, name: str, kwargs: dict, spec: FieldSpec, params: dict):
+        self.name, self.kwargs, self.spec, self.params = name, kwargs, spec, params
+
+    def architecture(self):
+        return MODELS[self.name](**self.kwargs)
+
+    def score(self, encoded: DataFrame, key: str = "key") -> DataFrame:
+        """Probability per row: one Arrow pass with broadcast parameters."""
+        spark = encoded.sparkSession
+        bc = spark.sparkContext.broadcast(pickle.dumps((self.name, self.kwargs, self.spec, self.params)))
+        cols = _input_columns(encoded, self.spec)
+
+        def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            name, kw, spec, params = pickle.loads(bc.value)
+            model = MODELS[name](**kw)
+            for rb in batches:
+                if rb.num_rows == 0:
+                    continue
+                b = to_batch(pa.Table.from_batches([rb]), spec)
+                _, out = _forward(model, params, b, False)
+                p = _prob(model, out).value.astype(np.float64)
+                yield pa.RecordBatch.from_arrays([pa.array(b["key"]), pa.array(np.clip(p, 0.0, 1.0))], ["key", "score"])
+
+        scored = encoded.select(*cols).mapInArrow(fn, "key long, score double")
+        return scored.withColumnRenamed("key", key) if key != "key" else scored
+
+    # persistence: parameters as a Parquet table, description as JSON
+    def save(self, spark: SparkSession, path: str) -> None:
+        rows = []
+        for name, arr in self.params.items():
+            for blk, sl in _blocks(name, arr):
+                part = arr[sl]
+                rows.append((name, blk, list(part.shape), part.astype(np.float32).tobytes()))
+        spark.createDataFrame(rows, "name string, block int, shape array<int>, data binary").write.parquet(f"{path}/params")
+        meta = json.dumps({"name": self.name, "kwargs": self.kwargs, "spec": asdict(self.spec)})
+        spark.createDataFrame([(meta,)], "meta string").write.json(f"{path}/meta")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "ClickModel":
+        meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
+        params: dict[str, list] = {}
+        for r in spark.read.parquet(f"{path}/params").orderBy("name", "block").collect():
+            params.setdefault(r["name"], []).append(np.frombuffer(r["data"], dtype=np.float32).reshape(r["shape"]))
+        arrays = {k: np.concatenate(v, axis=0).copy() if len(v) > 1 else v[0].copy() for k, v in params.items()}
+        return ClickModel(meta["name"], meta["kwargs"], FieldSpec(**meta["spec"]), arrays)
+
+
+def _input_columns(df: DataFrame, spec: FieldSpec) -> list[str]:
+    cols = ["key", "label", "ids", "dense"]
+    for c in spec.history:
+        if c in df.columns:
+            cols.append(c)
+        if f"s_{c}" in df.columns:
+            cols.append(f"s_{c}")
+    return cols
+
+
+def training_partitions(n_rows: int, rows_per_partition: int, max_partitions: int) -> int:
+    return max(1, min(max_partitions, math.ceil(n_rows / max(1, rows_per_partition))))
+
+
+def fit(model_name: str, spec: FieldSpec, train: DataFrame, validation: DataFrame | None = None,
+        epochs: int = 10, batch_size: int = 256, lr: float = 1e-3, seed: int = 1024,
+        rows_per_partition: int = 25000, max_partitions: int = 256, model_kwargs: dict | None = None,
+        history: list | None = None, l2_embedding: float = 1e-5) -> ClickModel:
+    """Train a click model with iterative parameter mixing; optionally record per-epoch metrics.
+
+    ``train`` and ``validation`` carry ``key``, ``label``, ``ids`` (array<int>),
+    ``dense`` (array<float>) and any history columns named in the spec.
+    """
+    spark = train.sparkSession
+    ensure_checkpoint_dir(spark)
+    kw = dict(model_kwargs or {})
+    model = MODELS[model_name](**kw)
+    params = model.init(spec, seed)
+    size = sum(a.nbytes for a in params.values()) * 3
+    if size > MAX_PARAM_BYTES:
+        raise ValueError(f"parameters and optimiser state need {size} bytes; bound the vocabularies with hash buckets")
+    state = {"params": params, "m": {k: np.zeros_like(v) for k, v in params.items()},
+             "v": {k: np.zeros_like(v) for k, v in params.items()}, "t": 0}
+    cols = _input_columns(train, spec)
+    n_rows = train.count()
+    parts = training_partitions(n_rows, rows_per_partition, max_partitions)
+    data = train.select(*cols).repartition(parts, "key").sortWithinPartitions("key").checkpoint(eager=True)
+    sc = spark.sparkContext
+    for epoch in range(1, epochs + 1):
+        t0 = time.perf_counter()
+        bc = sc.broadcast(pickle.dumps((model_name, kw, spec, state)))
+
+        def fn(batches: Iterator[pa.RecordBatch], epoch=epoch, bc=bc) -> Iterator[pa.RecordBatch]:
+            from pyspark import TaskContext
+            name, kw_, spec_, st = pickle.loads(bc.value)
+            mdl = MODELS[name](**kw_)
+            rbs = [rb for rb in batches if rb.num_rows]
+            if not rbs:
+                return
+            b = to_batch(pa.Table.from_batches(rbs), spec_)
+            part = TaskContext.get().partitionId()
+            new, m, v, steps, touched, loss_sum, n = train_partition(mdl, spec_, st, b, epoch, seed, batch_size, lr, part,
+                                                                             l2_embedding)
+            yield _records(st, new, m, v, touched, n, steps, loss_sum)
+
+        changes = data.mapInArrow(fn, MERGED_SCHEMA)
+        merged = changes.groupBy("name", "block").applyInPandas(merge_block, MERGED_SCHEMA).collect()
+        bc.unpersist()
+        train_loss, _ = _apply(state, [r.asDict() for r in merged])
+        seconds = time.perf_counter() - t0
+        if history is not None:
+            rec = {"epoch": epoch, "train_loss": train_loss, "seconds": seconds}
+            if validation is not None:
+                cm = ClickModel(model_name, kw, spec, state["params"])
+                scored = cm.score(validation).join(validation.select("key", "label"), "key")
+                rec["validation_auc"] = roc_auc(scored, "label", "score").first()["auc"]
+                rec["validation_loss"] = log_loss(scored, "label", "score").first()["log_loss"]
+            history.append(rec)
+    return ClickModel(model_name, kw, spec, state["params"])

@@ -1,0 +1,277 @@
+"""Click models on the display log and the impression log.
+
+Shared preparation: fill gaps, split exactly by a seeded key hash, fit the
+vocabularies (ids from 2; 0 pads, 1 is unseen) and min-max ranges on the
+training split only, encode every row, then train with
+:func:`clickwork.ctr.train.fit` and score the test split.
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickwork.ctr.models import FieldSpec
+from clickwork.ctr.train import ClickModel, fit
+from clickwork.operators.encoding import (apply_vocabulary, field_vocabulary, fill_missing, min_max_scale,
+                                          min_max_state, to_long)
+from clickwork.operators.history import click_histories, earlier_sessions
+from clickwork.operators.metrics import log_loss, roc_auc
+from clickwork.operators.splits import split_holdout
+from clickwork.plans.impressions import ad_catalogue, distinct_impressions, impressions
+from clickwork.session import shared_dir
+from clickwork.sources.models import model_folder, exists
+from clickwork.sources.tables import DENSE_FIELDS, IMPRESSION_SPARSE_FIELDS, SCHEMAS, SPARSE_FIELDS, read_table
+
+UNKNOWN_ID = 1
+
+
+def validate_roles(schema, sparse, dense, label, key):
+    """Every declared feature role must name a column of the right kind."""
+    names = {f.name: f.dataType.simpleString() for f in schema.fields}
+    for c in [*sparse, *dense, label, key]:
+        if c not in names:
+            raise ValueError(f"feature column {c!r} is not in the table")
+    for c in dense:
+        if names[c] not in ("double", "float", "int", "bigint"):
+            raise ValueError(f"dense feature {c!r} has type {names[c]}")
+
+
+class Encoders:
+    """Vocabulary table and dense ranges fitted on training rows."""
+
+    def __init__(self, vocab: DataFrame, ranges: dict, sparse: list[str], dense: list[str]):
+        self.vocab, self.ranges, self.sparse, self.dense = vocab, ranges, sparse, dense
+
+    @staticmethod
+    def fit(train: DataFrame, key: str, sparse: list[str], dense: list[str]) -> "Encoders":
+        vocab = field_vocabulary(to_long(train, key, sparse), start=2, with_counts=False)
+        spark = train.sparkSession
+        path = shared_dir(spark, "vocabulary")
+        vocab.write.parquet(path)
+        ranges = min_max_state(train, dense) if dense else {}
+        return Encoders(spark.read.parquet(path), ranges, sparse, dense)
+
+    def sizes(self) -> list[int]:
+        got = {r["field"]: r["n"] for r in self.vocab.groupBy("field").agg(F.max("id").alias("n")).collect()}
+        return [int(got.get(f, 1)) + 1 for f in self.sparse]
+
+    def encode(self, df: DataFrame, key: str, label: str, keep=()) -> DataFrame:
+        """(key, label, ids array<int>, dense array<float>, keep...): unseen values get id 1,
+        dense values are scaled with the training range and not clipped."""
+        long_df = to_long(df, key, self.sparse)
+        coded = apply_vocabulary(long_df, self.vocab, UNKNOWN_ID)
+        ids = coded.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("position", "id"))).alias("__p"))
+        ids = ids.select(F.col(key).alias("key"), F.transform("__p", lambda e: e["id"].cast("int")).alias("ids"))
+        dense = F.array(*[min_max_scale(F.col(c), *self.ranges[c]).cast("float") for c in self.dense]) if self.dense \
+            else F.array().cast("array<float>")
+        base = df.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"), dense.alias("dense"), *keep)
+        return base.join(ids, "key")
+
+    def save(self, spark: SparkSession, path: str):
+        self.vocab.write.parquet(f"{path}/vocabulary")
+        rows = [(c, float(lo) if lo is not None else None, float(hi) if hi is not None else None)
+                for c, (lo, hi) in self.ranges.items()]
+        spark.createDataFrame(rows, "column string, lo double, hi double").write.parquet(f"{path}/ranges")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str, sparse, dense) -> "Encoders":
+        ranges = {r["column"]: (r["lo"], r["hi"]) for r in spark.read.parquet(f"{path}/ranges").collect()}
+        return Encoders(spark.read.parquet(f"{path}/vocabulary"), ranges, list(sparse), list(dense))
+
+
+class DisplayData:
+    """The display log split 64/16/20 and encoded with training-split encoders."""
+
+    def __init__(self, spark: SparkSession, sf_dir: str, seed: int = 42):
+        raw = read_table(spark, sf_dir, "display_features")
+        validate_roles(raw.schema, SPARSE_FIELDS, DENSE_FIELDS, "label", "row_id")
+        filled = fill_missing(raw, sparse=SPARSE_FIELDS, dense=DENSE_FIELDS)
+        split = split_holdout(filled, "row_id", 0.2, 0.2, seed=seed)
+        train = split.where(F.col("split") == "train")
+        self.encoders = Encoders.fit(train, "row_id", SPARSE_FIELDS, DENSE_FIELDS)
+        self.spec = FieldSpec(sparse=list(SPARSE_FIELDS), vocab=self.encoders.sizes(), dense=list(DENSE_FIELDS))
+        enc = self.encoders.encode(split, "row_id", "label", keep=["split"])
+        self.encoded = enc.checkpoint(eager=True)
+
+    def part(self, name: str) -> DataFrame:
+        return self.encoded.where(F.col("split") == name)
+
+
+def _scores(model: ClickModel, test: DataFrame, key_name: str, label_name: str) -> DataFrame:
+    scored = model.score(test).join(test.select("key", "label"), "key")
+    return scored.select(F.col("key").alias(key_name), F.col("label").cast("int").alias(label_name), "score")
+
+
+def train_display(spark, sf_dir, model_name, history=None, data=None, **kw):
+    data = data or DisplayData(spark, sf_dir)
+    model = fit(model_name, data.spec, data.part("train"), data.part("validation"), history=history, **kw)
+    return model, data
+
+
+def _display_model_job(model_name, **kw):
+    def job(spark: SparkSession, sf_dir: str) -> DataFrame:
+        model, data = train_display(spark, sf_dir, model_name, **kw)
+        return _scores(model, data.part("test"), "row_id", "label")
+    return job
+
+
+ctr_fnn = _display_model_job("fnn")
+ctr_wide_deep = _display_model_job("wide_deep")
+ctr_nfm = _display_model_job("nfm")
+ctr_afm = _display_model_job("afm")
+ctr_mlr = _display_model_job("mlr")
+ctr_pnn = _display_model_job("pnn")
+ctr_dcn = _display_model_job("dcn")
+ctr_xdeepfm = _display_model_job("xdeepfm")
+ctr_autoint = _display_model_job("autoint")
+ctr_nffm = _display_model_job("nffm")
+ctr_ccpm = _display_model_job("ccpm")
+ctr_fgcnn = _display_model_job("fgcnn")
+
+
+def _display_model_folder(spark, sf_dir):
+    import os
+    return model_folder(spark, "display-deepfm", os.path.abspath(sf_dir))
+
+
+def display_ctr_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Factorisation machine plus network on the display log; test scores written and returned.
+
+    The model, its encoders and the per-epoch history are saved for batch scoring.
+    """
+    history: list = []
+    model, data = train_display(spark, sf_dir, "deepfm", history=history)
+    folder = _display_model_folder(spark, sf_dir)
+    if not exists(folder):
+        model.save(spark, f"{folder}/model")
+        data.encoders.save(spark, f"{folder}/encoders")
+        spark.createDataFrame(history).write.parquet(f"{folder}/history")
+    scores = _scores(model, data.part("test"), "row_id", "label")
+    out = shared_dir(spark, "display-ctr-test-scores")
+    scores.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def ctr_learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Training loss and validation AUC and log loss after every epoch."""
+    history: list = []
+    train_display(spark, sf_dir, "deepfm", history=history)
+    rows = [(h["epoch"], h["train_loss"], h.get("validation_loss"), h.get("validation_auc")) for h in history]
+    return spark.createDataFrame(rows, "epoch int, train_loss double, validation_loss double, validation_auc double")
+
+
+def display_ctr_batch_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every display row with the saved model and encoders; write the score table."""
+    folder = _display_model_folder(spark, sf_dir)
+    if not exists(folder):
+        display_ctr_model(spark, sf_dir)
+    model = ClickModel.load(spark, f"{folder}/model")
+    enc = Encoders.load(spark, f"{folder}/encoders", SPARSE_FIELDS, DENSE_FIELDS)
+    raw = fill_missing(read_table(spark, sf_dir, "display_features"), sparse=SPARSE_FIELDS, dense=DENSE_FIELDS)
+    encoded = enc.encode(raw, "row_id", "label")
+    scored = model.score(encoded, key="row_id")
+    out = shared_dir(spark, "display-scores")
+    scored.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+MODEL_ORDER = ["deepfm", "fnn", "wide_deep", "nfm", "afm", "mlr", "pnn", "dcn", "xdeepfm", "autoint", "nffm",
+               "ccpm", "fgcnn"]
+
+
+def ctr_model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every display click model on one shared split: test AUC, log loss, seconds per epoch."""
+    data = DisplayData(spark, sf_dir)
+    rows = []
+    for name in MODEL_ORDER:
+        t0 = time.perf_counter()
+        model = fit(name, data.spec, data.part("train"))
+        secs = (time.perf_counter() - t0) / 10
+        scored = _scores(model, data.part("test"), "row_id", "label")
+        auc = roc_auc(scored, "label", "score").first()["auc"]
+        ll = log_loss(scored, "label", "score").first()["log_loss"]
+        rows.append((name, auc, ll, secs))
+    return spark.createDataFrame(rows, "model string, test_auc double, test_log_loss double, seconds_per_epoch double")
+
+
+# ------------------------------------------------------------- impressions
+
+def code_list(df: DataFrame, key: str, col: str, field: str, vocab: DataFrame, out: str) -> DataFrame:
+    """Map a list of raw values to vocabulary ids, keeping order; unseen values get id 1."""
+    exploded = df.select(F.col(key), F.posexplode(col).alias("p", "value")).withColumn("value", F.col("value").cast("string"))
+    v = vocab.where(F.col("field") == field).select("value", "id")
+    coded = exploded.join(v, "value", "left").select(key, "p", F.coalesce("id", F.lit(UNKNOWN_ID)).cast("int").alias("id"))
+    grouped = coded.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("p", "id"))).alias("__l"))
+    res = df.select(key).join(grouped, key, "left")
+    return res.select(key, F.coalesce(F.transform("__l", lambda e: e["id"]), F.array().cast("array<int>")).alias(out))
+
+
+class ImpressionData:
+    """Distinct impressions, all fields categorical, with optional click histories or sessions."""
+
+    def __init__(self, spark: SparkSession, sf_dir: str, with_history: bool = False, with_sessions: bool = False,
+                 seed: int = 42):
+        imps = distinct_impressions(impressions(spark, sf_dir))
+        text = imps.select("imp_id", "user_id", "event_ts", "click", "ad_id", "ad_category",
+                           *[F.coalesce(F.col(c).cast("string"), F.lit("-1")).alias(f"f_{c}") for c in IMPRESSION_SPARSE_FIELDS])
+        fields = [f"f_{c}" for c in IMPRESSION_SPARSE_FIELDS]
+        split = split_holdout(text, "imp_id", 0.2, 0.2, seed=seed)
+        self.encoders = Encoders.fit(split.where(F.col("split") == "train"), "imp_id", fields, [])
+        history = {}
+        enc = self.encoders.encode(split, "imp_id", "click", keep=["split"])
+        vocab = self.encoders.vocab
+        if with_history:
+            hist = click_histories(imps.select("imp_id", "user_id", "event_ts", "click", "ad_id", "ad_category"))
+            ha = code_list(hist, "imp_id", "hist_ads", "f_ad_id", vocab, "hist_ads")
+            hc = code_list(hist, "imp_id", "hist_categories", "f_ad_category", vocab, "hist_categories")
+            enc = enc.join(ha.withColumnRenamed("imp_id", "key"), "key").join(hc.withColumnRenamed("imp_id", "key"), "key")
+            history = {"hist_ads": "f_ad_id", "hist_categories": "f_ad_category"}
+        if with_sessions:
+            sess = earlier_sessions(imps.select("imp_id", "user_id", "event_ts", "ad_id"))
+            enc = enc.join(self._code_sessions(sess, imps, vocab).withColumnRenamed("imp_id", "key"), "key")
+            history = {"sess_ads": "f_ad_id", "sess_categories": "f_ad_category"}
+        self.spec = FieldSpec(sparse=fields, vocab=self.encoders.sizes(), dense=[], history=history)
+        self.encoded = enc.checkpoint(eager=True)
+
+    @staticmethod
+    def _code_sessions(sess: DataFrame, imps: DataFrame, vocab: DataFrame) -> DataFrame:
+        ads = ad_catalogue(imps).select("ad_id", "ad_category")
+        items = sess.select("imp_id", F.posexplode("sessions").alias("s", "ads")).select(
+            "imp_id", "s", F.posexplode("ads").alias("p", "ad_id"))
+        items = items.join(ads, "ad_id", "left")
+        va = vocab.where(F.col("field") == "f_ad_id").select(F.col("value").alias("__a"), F.col("id").alias("a_id"))
+        vc = vocab.where(F.col("field") == "f_ad_category").select(F.col("value").alias("__c"), F.col("id").alias("c_id"))
+        items = (items.withColumn("__a", F.col("ad_id").cast("string")).withColumn("__c", F.col("ad_category").cast("string"))
+                 .join(va, "__a", "left").join(vc, "__c", "left"))
+        inner = items.groupBy("imp_id", "s").agg(F.array_sort(F.collect_list(F.struct(
+            "p", F.coalesce("a_id", F.lit(UNKNOWN_ID)).cast("int").alias("a"),
+            F.coalesce("c_id", F.lit(UNKNOWN_ID)).cast("int").alias("c")))).alias("__l"))
+        outer = inner.groupBy("imp_id").agg(F.array_sort(F.collect_list(F.struct("s", "__l"))).alias("__o"))
+        res = sess.select("imp_id").join(outer, "imp_id", "left")
+        empty = F.array().cast("array<array<int>>")
+        return res.select("imp_id",
+                          F.coalesce(F.transform("__o", lambda o: F.transform(o["__l"], lambda e: e["a"])), empty).alias("s_sess_ads"),
+                          F.coalesce(F.transform("__o", lambda o: F.transform(o["__l"], lambda e: e["c"])), empty).alias("s_sess_categories"))
+
+    def part(self, name: str) -> DataFrame:
+        return self.encoded.where(F.col("split") == name)
+
+
+def _impression_job(model_name, with_history=False, with_sessions=False):
+    def job(spark: SparkSession, sf_dir: str) -> DataFrame:
+        data = ImpressionData(spark, sf_dir, with_history, with_sessions)
+        model = fit(model_name, data.spec, data.part("train"), None)
+        scores = _scores(model, data.part("test"), "imp_id", "click")
+        out = shared_dir(spark, f"{model_name}-impression-scores")
+        scores.write.parquet(out)
+        return spark.read.parquet(out)
+    return job
+
+
+impression_ctr_model = _impression_job("deepfm")
+ctr_din = _impression_job("din", with_history=True)
+ctr_dien = _impression_job("dien", with_history=True)
+ctr_dsin = _impression_job("dsin", with_sessions=True)
