@@ -1,0 +1,115 @@
+"""Click models: gradients, shapes, padding invariance, save/load, learning."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from clickwork.ctr import grad as G
+from clickwork.ctr.models import MODELS, FieldSpec
+from clickwork.ctr.train import ClickModel, _forward, _loss, fit
+
+
+def _batch(spec, n=6, seed=0, hist=False):
+    rng = np.random.default_rng(seed)
+    b = {"spec": spec, "key": np.arange(n), "label": (rng.random(n) < 0.5).astype(np.float32),
+         "ids": np.stack([rng.integers(0, v, n) for v in spec.vocab], axis=1),
+         "dense": rng.random((n, len(spec.dense))).astype(np.float32)}
+    if hist:
+        for col, f in spec.history.items():
+            b[col] = rng.integers(1, spec.size(f), (n, spec.hist_len))
+        b["hist_len"] = rng.integers(0, spec.hist_len + 1, n)
+        b["sess_count"] = rng.integers(0, spec.sessions + 1, n)
+        for col, f in spec.history.items():
+            b[col + "_s"] = rng.integers(1, spec.size(f), (n, spec.sessions, spec.session_len))
+    return b
+
+
+FIELD_MODELS = ["deepfm", "fnn", "wide_deep", "nfm", "afm", "mlr", "pnn", "dcn", "xdeepfm", "autoint", "nffm", "ccpm", "fgcnn"]
+
+
+@pytest.mark.parametrize("name", FIELD_MODELS)
+def test_field_models_score_every_row(name):
+    spec = FieldSpec(sparse=[f"c{i}" for i in range(16)], vocab=[5 + i for i in range(16)], dense=["a", "b"])
+    model = MODELS[name]()
+    params = model.init(spec)
+    b = _batch(spec)
+    _, out = _forward(model, params, b, False)
+    assert out.value.shape == (6,) and np.all(np.isfinite(out.value))
+
+
+def test_gradient_matches_finite_difference():
+    G.DT = np.float64
+    try:
+        spec = FieldSpec(sparse=["a", "b", "c"], vocab=[4, 5, 6], dense=["x"])
+        model = MODELS["deepfm"](hidden=(4,), init_std=0.3)
+        params = {k: v.astype(np.float64) for k, v in model.init(spec).items()}
+        b = _batch(spec)
+        b["dense"] = b["dense"].astype(np.float64)
+        b["label"] = b["label"].astype(np.float64)
+        P, out = _forward(model, params, b, True)
+        loss = _loss(model, out, b["label"])
+        G.backward(loss)
+        w = params["dnn.W0"]
+        i = (1, 2)
+        analytic = P["dnn.W0"].grad[i]
+        w[i] += 1e-6
+        up = _loss(model, _forward(model, params, b, True)[1], b["label"]).value
+        w[i] -= 2e-6
+        down = _loss(model, _forward(model, params, b, True)[1], b["label"]).value
+        assert abs((up - down) / 2e-6 - analytic) < 1e-6
+    finally:
+        G.DT = np.float32
+
+
+def test_history_padding_does_not_change_scores():
+    spec = FieldSpec(sparse=["ad", "cat", "site"], vocab=[10, 6, 4], dense=[],
+                     history={"hist_ads": "ad", "hist_categories": "cat"}, hist_len=4)
+    for name in ("din", "dien"):
+        model = MODELS[name]()
+        params = model.init(spec, seed=3)
+        for k in params:
+            if not k.startswith("stat:"):
+                params[k] = params[k] + np.random.default_rng(1).normal(0, 0.1, params[k].shape).astype(np.float32)
+        b = _batch(spec, hist=True)
+        b["hist_len"] = np.array([2, 0, 4, 1, 3, 2])
+        base = _forward(model, params, b, False)[1].value
+        noisy = dict(b)
+        for col in spec.history:
+            arr = b[col].copy()
+            for r, n in enumerate(b["hist_len"]):
+                arr[r, n:] = 1
+            noisy[col] = arr
+        assert np.allclose(base, _forward(model, params, noisy, False)[1].value, atol=1e-6)
+
+
+def test_session_model_validates_heads():
+    spec = FieldSpec(sparse=["ad", "cat"], vocab=[5, 5], history={"sess_ads": "ad", "sess_categories": "cat"})
+    with pytest.raises(ValueError):
+        MODELS["dsin"](heads=3).declare(spec)
+
+
+def _planted(spark, n=3000):
+    rng = np.random.default_rng(5)
+    a = rng.integers(2, 12, n)
+    c = rng.integers(2, 6, n)
+    p = 1 / (1 + np.exp(-(-1.0 + 1.5 * (a % 2) - 1.0 * (c == 3))))
+    y = (rng.random(n) < p).astype(float)
+    rows = [(int(i), float(y[i]), [int(a[i]), int(c[i])], [float(rng.random())]) for i in range(n)]
+    return spark.createDataFrame(rows, "key long, label double, ids array<int>, dense array<float>")
+
+
+def test_training_learns_planted_signal_and_round_trips(spark, tmp_path):
+    from clickwork.operators.metrics import roc_auc
+    data = _planted(spark)
+    spec = FieldSpec(sparse=["a", "c"], vocab=[12, 6], dense=["x"])
+    hist = []
+    model = fit("deepfm", spec, data, data, epochs=4, lr=0.01, history=hist)
+    assert hist[-1]["train_loss"] < hist[0]["train_loss"]
+    scored = model.score(data).join(data.select("key", "label"), "key")
+    assert roc_auc(scored, "label", "score").first().auc > 0.7
+    path = str(tmp_path / "m")
+    model.save(spark, path)
+    again = ClickModel.load(spark, path).score(data)
+    a = {r.key: r.score for r in model.score(data.repartition(3)).collect()}
+    b = {r.key: r.score for r in again.collect()}
+    assert all(abs(a[k] - b[k]) < 1e-6 for k in a)
