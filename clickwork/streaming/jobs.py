@@ -53,7 +53,8 @@ def ingest(spark: SparkSession, source: str, out: str) -> DataFrame:
     _run(q1)
     _run(q2)
     cols = [f.name for f in SCHEMAS["ad_impressions"].fields] + ["event_date"]
-    return spark.read.schema(SCHEMAS["ad_impressions"].add("event_date", T.DateType())).parquet(f"{out}/clean").select(*cols)
+    schema = T.StructType(list(SCHEMAS["ad_impressions"].fields) + [T.StructField("event_date", T.DateType())])
+    return spark.read.schema(schema).parquet(f"{out}/clean").select(*cols)
 
 
 def _upsert_log(batch: DataFrame, batch_id: int, path: str) -> None:
