@@ -50,6 +50,10 @@ def as_node(x) -> Node:
     return x if isinstance(x, Node) else Node(np.asarray(x, dtype=DT))
 
 
+def _wants(node: Node) -> bool:
+    return node.back is not None or isinstance(node, Param)
+
+
 def _acc(node: Node, g):
     if node.back is None and not isinstance(node, Param):
         return
@@ -105,10 +109,11 @@ def matmul(a, b):
 
     def back(g):
         bv, av = b.value, a.value
-        ga = np.matmul(g, np.swapaxes(bv, -1, -2)) if bv.ndim > 1 else np.multiply.outer(g, bv)
-        gb = np.matmul(np.swapaxes(av, -1, -2), g) if av.ndim > 1 else None
-        _acc(a, _unbroadcast(ga, a.shape))
-        _acc(b, _unbroadcast(gb, b.shape))
+        if _wants(a):
+            ga = np.matmul(g, np.swapaxes(bv, -1, -2)) if bv.ndim > 1 else np.multiply.outer(g, bv)
+            _acc(a, _unbroadcast(ga, a.shape))
+        if _wants(b) and av.ndim > 1:
+            _acc(b, _unbroadcast(np.matmul(np.swapaxes(av, -1, -2), g), b.shape))
     out.back = back
     return out
 
@@ -146,18 +151,50 @@ def transpose(a, axes):
     return out
 
 
-def index(a, key):
+def _basic(key) -> bool:
+    keys = key if isinstance(key, tuple) else (key,)
+    return all(isinstance(k, (slice, int, type(Ellipsis))) or k is None for k in keys)
+
+
+def index(a, key, unique=False):
+    """a[key]; ``unique`` promises fancy indices never repeat a position."""
     a = as_node(a)
     out = Node(a.value[key], (a,))
+    basic = unique or _basic(key)
 
     def back(g):
         full = np.zeros(a.shape, dtype=DT)
-        np.add.at(full, key, g)
+        if basic:
+            full[key] += g
+        else:
+            np.add.at(full, key, g)
         _acc(a, full)
     out.back = back
     return out
 
 
+def select(a, idx, axis=1):
+    """Rows ``idx`` (repeats allowed) of ``a`` along ``axis`` as a product with a
+    0/1 selection matrix, so the gradient is a matrix product, not a scatter."""
+    a = as_node(a)
+    n = a.shape[axis]
+    sel = np.zeros((len(idx), n), dtype=DT)
+    sel[np.arange(len(idx)), idx] = 1.0
+    moved = transpose(a, _move(a.value.ndim, axis)) if axis != a.value.ndim - 2 else a
+    picked = matmul(Node(sel), moved)
+    return transpose(picked, _move_back(a.value.ndim, axis)) if axis != a.value.ndim - 2 else picked
+
+
+def _move(ndim, axis):
+    order = [i for i in range(ndim) if i != axis]
+    order.insert(ndim - 2, axis)
+    return tuple(order)
+
+
+def _move_back(ndim, axis):
+    return tuple(np.argsort(_move(ndim, axis)))
+
+
 def concat(nodes, axis=-1):
     nodes = [as_node(n) for n in nodes]
     out = Node(np.concatenate([n.value for n in nodes], axis=axis), tuple(nodes))

@@ -156,6 +156,13 @@ def pair_index(n):
     return i, j
 
 
+def pair_inner(e):
+    """Inner products of all field pairs i < j from the (B, F, F) Gram matrix."""
+    i, j = pair_index(e.shape[1])
+    gram = G.matmul(e, G.transpose(e, (0, 2, 1)))
+    return G.index(gram, (slice(None), i, j), unique=True)
+
+
 # ------------------------------------------------------------------ models
 
 class DeepFM(Model):
@@ -241,7 +248,7 @@ class AFM(Model):
     def forward(self, P, b, train):
         e = self.fields(P, b)
         i, j = pair_index(e.shape[1])
-        z = e[:, i, :] * e[:, j, :]                                   # (B, pairs, k)
+        z = G.select(e, i) * G.select(e, j)                           # (B, pairs, k)
         a = G.matmul(G.relu(G.matmul(z, P["att.W"]) + P["att.b"]), P["att.h"])  # (B, pairs, 1)
         a = G.softmax(a, axis=1)
         pooled = G.sum_(a * z, axis=1)                                # (B, k)
@@ -294,9 +301,7 @@ class PNN(Model):
 
     def forward(self, P, b, train):
         e = self.fields(P, b)
-        i, j = pair_index(e.shape[1])
-        inner = G.sum_(e[:, i, :] * e[:, j, :], axis=2)
-        x = G.concat([self.deep_input(P, b, e), inner], axis=1)
+        x = G.concat([self.deep_input(P, b, e), pair_inner(e)], axis=1)
         return P["bias"] + self.unit(P, self.mlp(P, x, "dnn", len(self.hidden)), "dnn.out")
 
 
@@ -434,9 +439,9 @@ class NFFM(Model):
         spec = b["spec"]
         F, k = len(spec.sparse), self.width
         B = b["ids"].shape[0]
-        e = G.reshape(self.fields(P, b), (B, F, F, k))            # e[:, i, j] = vector of field i for partner j
+        e = G.reshape(self.fields(P, b), (B, F * F, k))           # row i*F + j: field i's vector for partner j
         i, j = pair_index(F)
-        prod = G.reshape(e[:, i, j, :] * e[:, j, i, :], (B, -1))
+        prod = G.reshape(G.select(e, i * F + j) * G.select(e, j * F + i), (B, -1))
         if train:
             m = G.mean(prod, axis=0, keepdims=True)
             v = G.mean(G.square(prod - m), axis=0, keepdims=True)
@@ -558,9 +563,7 @@ class FGCNN(Model):
             gen = G.tanh(G.matmul(G.reshape(x, (B, -1)), P[f"map{i}.W"]) + P[f"map{i}.b"])
             new.append(G.reshape(gen, (B, pooled * m, k)))
         allf = G.concat([e] + new, axis=1)
-        i, j = pair_index(allf.shape[1])
-        inner = G.sum_(allf[:, i, :] * allf[:, j, :], axis=2)
-        parts = [self.flat(allf), inner]
+        parts = [self.flat(allf), pair_inner(allf)]
         if b["spec"].dense:
             parts.append(G.Node(b["dense"]))
         h = self.mlp(P, G.concat(parts, axis=1), "dnn", len(self.hidden))

@@ -158,19 +158,23 @@ def company_quota_classifier(spark: SparkSession, sf_dir: str, k: int = 3, C: fl
     # rare tokens (fewer than 2 occurrences over all rows) leave the vocabulary
     _, cv = token_counts(toks, "line_no", min_total=2)
     data = assign_folds(cv.transform(toks), "line_no", k, seed).withColumnRenamed("words", "features").cache()
-    results = []
-    for fold in range(k):
+    sizes = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
+
+    def one(fold):
         train, test = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
-        n = train.count()
-        lr = LogisticRegression(regParam=1.0 / (C * max(n, 1)), elasticNetParam=0.0, standardization=False, maxIter=200)
+        n = sum(v for f, v in sizes.items() if f != fold)
+        lr = LogisticRegression(regParam=1.0 / (C * max(n, 1)), elasticNetParam=0.0, standardization=False, maxIter=100)
         model = lr.fit(train)
         train_acc = accuracy(model.transform(train), "label", "prediction").first()["accuracy"]
         pred = model.transform(test)
         auc = hard_label_auc(pred, "label", "prediction").first()["auc"]
         cm = confusion_matrix(pred, "label", "prediction", [0, 1])
-        results.append(cm.select(F.lit(fold).alias("fold"), "actual", "predicted", "n",
-                                 F.lit(train_acc).cast("double").alias("train_accuracy"),
-                                 F.lit(auc).cast("double").alias("auc")))
+        return cm.select(F.lit(fold).alias("fold"), "actual", "predicted", "n",
+                         F.lit(train_acc).cast("double").alias("train_accuracy"), F.lit(auc).cast("double").alias("auc"))
+
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        results = list(pool.map(one, range(k)))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -182,18 +182,23 @@ MODEL_ORDER = ["deepfm", "fnn", "wide_deep", "nfm", "afm", "mlr", "pnn", "dcn",
                "ccpm", "fgcnn"]
 
 
-def ctr_model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ctr_model_comparison(spark: SparkSession, sf_dir: str, parallelism: int = 4) -> DataFrame:
     """Every display click model on one shared split: test AUC, log loss, seconds per epoch."""
+    from concurrent.futures import ThreadPoolExecutor
     data = DisplayData(spark, sf_dir)
-    rows = []
-    for name in MODEL_ORDER:
+
+    def one(name):
         t0 = time.perf_counter()
         model = fit(name, data.spec, data.part("train"))
         secs = (time.perf_counter() - t0) / 10
         scored = _scores(model, data.part("test"), "row_id", "label")
         auc = roc_auc(scored, "label", "score").first()["auc"]
         ll = log_loss(scored, "label", "score").first()["log_loss"]
-        rows.append((name, auc, ll, secs))
+        return name, auc, ll, secs
+
+    # the fits are independent Spark jobs; running a few at once keeps the cluster busy
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(one, MODEL_ORDER))
     return spark.createDataFrame(rows, "model string, test_auc double, test_log_loss double, seconds_per_epoch double")
 
 

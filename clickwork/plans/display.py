@@ -343,13 +343,15 @@ FROM display_features
 # ---------------------------------------------------------- approximations
 
 def approx_field_cardinality(spark: SparkSession, sf_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates per field (one pass, mergeable sketches)."""
-    df = fill_missing(display_table(spark, sf_dir).select(*SPARSE_FIELDS), sparse=SPARSE_FIELDS)
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in SPARSE_FIELDS])
-    entries = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("long").alias("estimate")) for c in SPARSE_FIELDS],
-                      F.struct(F.lit("__total__").alias("field"),
-                               sum((F.col(c) for c in SPARSE_FIELDS), F.lit(0)).cast("long").alias("estimate")))
-    return est.select(F.inline(entries))
+    """HyperLogLog++ distinct estimates per field, plus their sum as the one-hot width.
+
+    One sketch per field over the long form (one row per row and field): the
+    sketches merge map-side, and only 26 of them cross the shuffle.
+    """
+    long_df = filled_long(display_table(spark, sf_dir))
+    est = long_df.groupBy("field").agg(F.approx_count_distinct("value", rsd).cast("long").alias("estimate"))
+    total = est.agg(F.lit("__total__").alias("field"), F.sum("estimate").cast("long").alias("estimate"))
+    return est.unionByName(total)
 
 
 def approx_quantile_bins(spark: SparkSession, sf_dir: str, n_bins: int = 10) -> DataFrame:
