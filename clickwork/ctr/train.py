@@ -367,9 +367,13 @@ def training_partitions(n_rows: int, rows_per_partition: int, max_partitions: in
 def fit(model_name: str, spec: FieldSpec, train: DataFrame, validation: DataFrame | None = None,
         epochs: int = 10, batch_size: int = 256, lr: float = 1e-3, seed: int = 1024,
         rows_per_partition: int = 25000, max_partitions: int = 256, model_kwargs: dict | None = None,
-        history: list | None = None, l2_embedding: float = 1e-5) -> ClickModel:
+        history: list | None = None, l2_embedding: float = 1e-5, keep_best: bool = True) -> ClickModel:
     """Train a click model with iterative parameter mixing; optionally record per-epoch metrics.
 
+    With a validation split, every epoch is scored on it; with ``keep_best``
+    the returned parameters are those of the epoch with the highest
+    validation AUC (all epochs still run and are recorded).
+
     ``train`` and ``validation`` carry ``key``, ``label``, ``ids`` (array<int>),
     ``dense`` (array<float>) and any history columns named in the spec.
     """
@@ -388,6 +392,7 @@ def fit(model_name: str, spec: FieldSpec, train: DataFrame, validation: DataFram
     parts = training_partitions(n_rows, rows_per_partition, max_partitions)
     data = train.select(*cols).repartition(parts, "key").sortWithinPartitions("key").checkpoint(eager=True)
     sc = spark.sparkContext
+    best_auc, best_params = None, None
     for epoch in range(1, epochs + 1):
         t0 = time.perf_counter()
         bc = sc.broadcast(pickle.dumps((model_name, kw, spec, state)))
@@ -410,12 +415,16 @@ def fit(model_name: str, spec: FieldSpec, train: DataFrame, validation: DataFram
         bc.unpersist()
         train_loss, _ = _apply(state, [r.asDict() for r in merged])
         seconds = time.perf_counter() - t0
+        rec = {"epoch": epoch, "train_loss": train_loss, "seconds": seconds}
+        if validation is not None:
+            cm = ClickModel(model_name, kw, spec, state["params"])
+            scored = cm.score(validation).join(validation.select("key", "label"), "key")
+            auc = roc_auc(scored, "label", "score").first()["auc"]
+            rec["validation_auc"] = auc
+            rec["validation_loss"] = log_loss(scored, "label", "score").first()["log_loss"]
+            if keep_best and auc is not None and (best_auc is None or auc > best_auc):
+                best_auc, best_params = auc, {k: v.copy() for k, v in state["params"].items()}
         if history is not None:
-            rec = {"epoch": epoch, "train_loss": train_loss, "seconds": seconds}
-            if validation is not None:
-                cm = ClickModel(model_name, kw, spec, state["params"])
-                scored = cm.score(validation).join(validation.select("key", "label"), "key")
-                rec["validation_auc"] = roc_auc(scored, "label", "score").first()["auc"]
-                rec["validation_loss"] = log_loss(scored, "label", "score").first()["log_loss"]
             history.append(rec)
-    return ClickModel(model_name, kw, spec, state["params"])
+    data.unpersist()
+    return ClickModel(model_name, kw, spec, best_params if best_params is not None else state["params"])

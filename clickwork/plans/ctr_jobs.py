@@ -189,7 +189,7 @@ def ctr_model_comparison(spark: SparkSession, sf_dir: str, parallelism: int = 4)
 
     def one(name):
         t0 = time.perf_counter()
-        model = fit(name, data.spec, data.part("train"))
+        model = fit(name, data.spec, data.part("train"), data.part("validation"))
         secs = (time.perf_counter() - t0) / 10
         scored = _scores(model, data.part("test"), "row_id", "label")
         auc = roc_auc(scored, "label", "score").first()["auc"]
@@ -268,7 +268,7 @@ class ImpressionData:
 def _impression_job(model_name, with_history=False, with_sessions=False):
     def job(spark: SparkSession, sf_dir: str) -> DataFrame:
         data = ImpressionData(spark, sf_dir, with_history, with_sessions)
-        model = fit(model_name, data.spec, data.part("train"), None)
+        model = fit(model_name, data.spec, data.part("train"), data.part("validation"))
         scores = _scores(model, data.part("test"), "imp_id", "click")
         out = shared_dir(spark, f"{model_name}-impression-scores")
         scores.write.parquet(out)
