@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwork.session import default_parallelism
+from clickwork.session import default_parallelism, ensure_checkpoint_dir
 
 _RANGE = "__range"
 SAMPLE_PER_RANGE = 32
@@ -87,8 +87,13 @@ def running_totals(df: DataFrame, order: Sequence, values: Mapping[str, Column],
     order_cols = _cols(order)
     parts = num_ranges or default_parallelism(df.sparkSession)
     names = list(values)
-    if bucket is None:
+    if bucket is None and parts > 1:
+        # the input is read by the count, the sample and the main pass: materialise it once
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
         bucket = sampled_bucket(df, order_cols, parts)
+    elif bucket is None:
+        bucket = F.lit(0)
     base = df.select("*", *[values[k].alias(f"__v_{k}") for k in names]).withColumn(_RANGE, bucket)
     frame = Window.partitionBy(_RANGE).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = base.select("*", *[F.sum(f"__v_{k}").over(frame).alias(f"__l_{k}") for k in names])

@@ -39,30 +39,46 @@ def validate_roles(schema, sparse, dense, label, key):
             raise ValueError(f"dense feature {c!r} has type {names[c]}")
 
 
+# a field with more distinct training values than this is hashed into this many ids,
+# which bounds the embedding tables whatever the data size
+MAX_IDS_PER_FIELD = 4_000_000
+
+
 class Encoders:
     """Vocabulary table and dense ranges fitted on training rows."""
 
-    def __init__(self, vocab: DataFrame, ranges: dict, sparse: list[str], dense: list[str]):
+    def __init__(self, vocab: DataFrame, ranges: dict, sparse: list[str], dense: list[str],
+                 hashed: dict | None = None):
         self.vocab, self.ranges, self.sparse, self.dense = vocab, ranges, sparse, dense
+        self.hashed = dict(hashed or {})
 
     @staticmethod
-    def fit(train: DataFrame, key: str, sparse: list[str], dense: list[str]) -> "Encoders":
+    def fit(train: DataFrame, key: str, sparse: list[str], dense: list[str],
+            max_ids: int = MAX_IDS_PER_FIELD) -> "Encoders":
         vocab = field_vocabulary(to_long(train, key, sparse), start=2, with_counts=False)
         spark = train.sparkSession
         path = shared_dir(spark, "vocabulary")
         vocab.write.parquet(path)
+        vocab = spark.read.parquet(path)
+        sizes = {r["field"]: r["n"] for r in vocab.groupBy("field").count().withColumnRenamed("count", "n").collect()}
+        hashed = {f: max_ids for f, n in sizes.items() if n > max_ids}
         ranges = min_max_state(train, dense) if dense else {}
-        return Encoders(spark.read.parquet(path), ranges, sparse, dense)
+        return Encoders(vocab.where(~F.col("field").isin(*hashed)) if hashed else vocab, ranges, sparse, dense, hashed)
 
     def sizes(self) -> list[int]:
         got = {r["field"]: r["n"] for r in self.vocab.groupBy("field").agg(F.max("id").alias("n")).collect()}
-        return [int(got.get(f, 1)) + 1 for f in self.sparse]
+        return [self.hashed[f] + 2 if f in self.hashed else int(got.get(f, 1)) + 1 for f in self.sparse]
 
     def encode(self, df: DataFrame, key: str, label: str, keep=()) -> DataFrame:
         """(key, label, ids array<int>, dense array<float>, keep...): unseen values get id 1,
         dense values are scaled with the training range and not clipped."""
         long_df = to_long(df, key, self.sparse)
         coded = apply_vocabulary(long_df, self.vocab, UNKNOWN_ID)
+        if self.hashed:
+            buckets = F.create_map(*[x for f, n in self.hashed.items() for x in (F.lit(f), F.lit(n))])
+            n = F.element_at(buckets, F.col("field"))
+            coded = coded.withColumn("id", F.when(n.isNotNull(), F.pmod(F.xxhash64("field", "value"), n) + 2)
+                                     .otherwise(F.col("id")))
         ids = coded.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("position", "id"))).alias("__p"))
         ids = ids.select(F.col(key).alias("key"), F.transform("__p", lambda e: e["id"].cast("int")).alias("ids"))
         dense = F.array(*[min_max_scale(F.col(c), *self.ranges[c]).cast("float") for c in self.dense]) if self.dense \
@@ -75,11 +91,13 @@ class Encoders:
         rows = [(c, float(lo) if lo is not None else None, float(hi) if hi is not None else None)
                 for c, (lo, hi) in self.ranges.items()]
         spark.createDataFrame(rows, "column string, lo double, hi double").write.parquet(f"{path}/ranges")
+        spark.createDataFrame(list(self.hashed.items()), "field string, n long").write.parquet(f"{path}/hashed")
 
     @staticmethod
     def load(spark: SparkSession, path: str, sparse, dense) -> "Encoders":
         ranges = {r["column"]: (r["lo"], r["hi"]) for r in spark.read.parquet(f"{path}/ranges").collect()}
-        return Encoders(spark.read.parquet(f"{path}/vocabulary"), ranges, list(sparse), list(dense))
+        hashed = {r["field"]: r["n"] for r in spark.read.parquet(f"{path}/hashed").collect()}
+        return Encoders(spark.read.parquet(f"{path}/vocabulary"), ranges, list(sparse), list(dense), hashed)
 
 
 class DisplayData:

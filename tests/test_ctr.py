@@ -113,3 +113,15 @@ def test_training_learns_planted_signal_and_round_trips(spark, tmp_path):
     a = {r.key: r.score for r in model.score(data.repartition(3)).collect()}
     b = {r.key: r.score for r in again.collect()}
     assert all(abs(a[k] - b[k]) < 1e-6 for k in a)
+
+
+def test_oversized_fields_are_hashed_into_range(spark, small_dir):
+    from clickwork.operators.encoding import fill_missing
+    from clickwork.plans.ctr_jobs import Encoders
+    from clickwork.sources.tables import DENSE_FIELDS, SPARSE_FIELDS, read_table
+    raw = fill_missing(read_table(spark, small_dir, "display_features"), sparse=SPARSE_FIELDS, dense=DENSE_FIELDS)
+    enc = Encoders.fit(raw, "row_id", SPARSE_FIELDS, DENSE_FIELDS, max_ids=50)
+    sizes = enc.sizes()
+    assert enc.hashed and all(sizes[SPARSE_FIELDS.index(f)] == 52 for f in enc.hashed)
+    ids = enc.encode(raw, "row_id", "label").select(F.posexplode("ids").alias("p", "id"))
+    assert all(r.m < sizes[r.p] for r in ids.groupBy("p").agg(F.max("id").alias("m")).collect())

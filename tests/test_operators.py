@@ -121,3 +121,21 @@ def test_rare_tokens_rule(spark):
     assert vocab == ["a"]
     counts = {r.k: r.words.toArray().tolist() for r in cv.transform(df).collect()}
     assert counts == {1: [2.0], 2: [0.0]}
+
+
+def test_approx_cardinality_within_five_percent(spark, small_dir):
+    from clickwork.plans import display
+    est = {r.field: r.estimate for r in display.approx_field_cardinality(spark, small_dir).collect()}
+    exact = {r.field: r.cardinality for r in display.display_field_cardinality(spark, small_dir).collect()}
+    for f, n in exact.items():
+        assert abs(est[f] - n) <= max(1, 0.05 * n)
+    assert abs(est["__total__"] - sum(exact.values())) <= 0.05 * sum(exact.values())
+
+
+def test_approx_roc_auc_close_to_exact(spark, small_dir):
+    from clickwork.plans import display
+    df = display.display_table(spark, small_dir)
+    scored = display.score_linear(df, display.linear_weights(df)).select("label", F.col("probability").alias("score"))
+    exact = roc_auc(scored, "label", "score").first().auc
+    est = display.approx_roc_auc(spark, small_dir).first().auc_estimate
+    assert abs(est - exact) <= 0.005
