@@ -162,6 +162,10 @@ def _named_recs(recs: DataFrame, key_ix: str, other_ix: str, keys: DataFrame, ot
 def movie_recommendations(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
     """Each user's five best items (rated ones included) with trimmed titles."""
     fit = fitted_als(spark, sf_dir)
+    report = shared_dir(spark, "movie-counts")
+    prepared_ratings(spark, sf_dir).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"),
+        F.count_distinct("item_id").alias("items")).write.parquet(report)
     # a few spare candidates so ties at the cut are broken by item id
     named = _named_recs(fit.model.recommendForAllUsers(k + 3), "u", "i", fit.users, fit.items, "user_id", "item_id")
     recs = _rank(named, "user_id", "item_id", k)
