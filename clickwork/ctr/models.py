@@ -22,6 +22,7 @@ class FieldSpec:
     vocab: list[int]                      # rows per sparse table (0 pads, 1 is unseen)
     dense: list[str] = field(default_factory=list)
     history: dict = field(default_factory=dict)   # history column -> sparse field whose table it shares
+    negatives: dict = field(default_factory=dict)  # negative-sample column -> history column it pairs with
     hist_len: int = 16
     sessions: int = 5
     session_len: int = 10
@@ -671,16 +672,56 @@ class DIN(Model):
 
 
 class DIEN(DIN):
-    """Recurrent interest extraction, a second recurrent layer, then normalised attention."""
+    """Recurrent interest extraction, a second recurrent layer, then normalised attention.
+
+    With ``use_negsampling`` an auxiliary loss (weight ``alpha``) asks a small
+    network to tell, from each interest state, the next clicked ad from the
+    negative sample at that position.
+    """
     att = (64, 16)
     normalise = True
+    use_negsampling = False
+    alpha = 1.0
+    aux_hidden = (100, 50)
 
     def extra_decl(self, spec, d, q):
         gru_decl(d, "gru1", q, q)
         gru_decl(d, "gru2", q, q)
+        if self.use_negsampling:
+            if not spec.negatives:
+                raise ValueError("negative sampling needs negative-history columns in the field spec")
+            n = self.mlp_decl(d, "aux", 2 * q, self.aux_hidden)
+            self.out_decl(d, "aux.out", n)
+            d["aux.bias"] = ((1,), "zeros")
+
+    def negative_keys(self, P, b):
+        spec = b["spec"]
+        parts = []
+        for neg_col, hist_col in spec.negatives.items():
+            parts.append(G.gather(P[f"emb:{spec.history[hist_col]}"], b[neg_col]))
+        return G.concat(parts, axis=2)
+
+    def auxiliary(self, P, b, h1, keys, mask):
+        B, L, dd = keys.shape
+        if L < 2:
+            return None
+        neg = self.negative_keys(P, b)
+        state = h1[:, : L - 1, :]
+        m = mask[:, 1:].astype(G.DT)
+
+        def prob(items):
+            x = G.concat([state, items], axis=2)
+            h = self.mlp(P, x, "aux", len(self.aux_hidden), act="sigmoid")
+            return G.sigmoid(G.reshape(G.matmul(h, P["aux.out.W"]), (B, L - 1)) + P["aux.bias"])
+        pos = prob(keys[:, 1:, :])
+        negp = prob(neg[:, 1:, :])
+        eps = 1e-8
+        ll = G.log(pos + eps) * G.Node(m) + G.log(1.0 - negp + eps) * G.Node(m)
+        return -G.mean(ll) * self.alpha
 
     def interest(self, P, b, q, keys, mask, train):
         h1 = gru(P, "gru1", keys, mask)
+        self.aux_loss = self.auxiliary(P, b, h1, keys, mask) if (self.use_negsampling and train) else None
         h2 = gru(P, "gru2", h1, mask)
         return attention_pool(P, "att", q, h2, mask, len(self.att), True)
 

@@ -97,6 +97,9 @@ def to_batch(table: pa.Table, spec: FieldSpec) -> dict:
             b["session_item_mask"] = b[col] > 0
     if lens is not None:
         b["hist_len"] = lens
+    for col in spec.negatives:
+        if col in table.column_names:
+            b[col], _ = _padded(table.column(col).combine_chunks(), spec.hist_len)
     return b
 
 
@@ -167,6 +170,9 @@ def train_partition(model, spec, state: dict, batch: dict, epoch: int, seed: int
         mb = _slice(batch, idx)
         P, out = _forward(model, params, mb, True)
         loss = _loss(model, out, mb["label"])
+        aux = getattr(model, "aux_loss", None)
+        if aux is not None:
+            loss = loss + aux
         G.backward(loss)
         loss_sum += float(loss.value) * len(idx)
         t += 1
@@ -352,6 +358,7 @@ class ClickModel:
 
 def _input_columns(df: DataFrame, spec: FieldSpec) -> list[str]:
     cols = ["key", "label", "ids", "dense"]
+    cols += [c for c in spec.negatives if c in df.columns]
     for c in spec.history:
         if c in df.columns:
             cols.append(c)

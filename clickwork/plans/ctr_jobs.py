@@ -236,14 +236,14 @@ class ImpressionData:
     """Distinct impressions, all fields categorical, with optional click histories or sessions."""
 
     def __init__(self, spark: SparkSession, sf_dir: str, with_history: bool = False, with_sessions: bool = False,
-                 seed: int = 42):
+                 seed: int = 42, with_negatives: bool = False):
         imps = distinct_impressions(impressions(spark, sf_dir))
         text = imps.select("imp_id", "user_id", "event_ts", "click", "ad_id", "ad_category",
                            *[F.coalesce(F.col(c).cast("string"), F.lit("-1")).alias(f"f_{c}") for c in IMPRESSION_SPARSE_FIELDS])
         fields = [f"f_{c}" for c in IMPRESSION_SPARSE_FIELDS]
         split = split_holdout(text, "imp_id", 0.2, 0.2, seed=seed)
         self.encoders = Encoders.fit(split.where(F.col("split") == "train"), "imp_id", fields, [])
-        history = {}
+        history, negatives = {}, {}
         enc = self.encoders.encode(split, "imp_id", "click", keep=["split"])
         vocab = self.encoders.vocab
         if with_history:
@@ -252,11 +252,18 @@ class ImpressionData:
             hc = code_list(hist, "imp_id", "hist_categories", "f_ad_category", vocab, "hist_categories")
             enc = enc.join(ha.withColumnRenamed("imp_id", "key"), "key").join(hc.withColumnRenamed("imp_id", "key"), "key")
             history = {"hist_ads": "f_ad_id", "hist_categories": "f_ad_category"}
+            if with_negatives:
+                from clickwork.plans.impressions import negative_histories
+                negs = negative_histories(hist, ad_catalogue(imps))
+                na = code_list(negs, "imp_id", "neg_ads", "f_ad_id", vocab, "neg_ads")
+                nc = code_list(negs, "imp_id", "neg_categories", "f_ad_category", vocab, "neg_categories")
+                enc = enc.join(na.withColumnRenamed("imp_id", "key"), "key").join(nc.withColumnRenamed("imp_id", "key"), "key")
+                negatives = {"neg_ads": "hist_ads", "neg_categories": "hist_categories"}
         if with_sessions:
             sess = earlier_sessions(imps.select("imp_id", "user_id", "event_ts", "ad_id"))
             enc = enc.join(self._code_sessions(sess, imps, vocab).withColumnRenamed("imp_id", "key"), "key")
             history = {"sess_ads": "f_ad_id", "sess_categories": "f_ad_category"}
-        self.spec = FieldSpec(sparse=fields, vocab=self.encoders.sizes(), dense=[], history=history)
+        self.spec = FieldSpec(sparse=fields, vocab=self.encoders.sizes(), dense=[], history=history, negatives=negatives)
         self.encoded = enc.checkpoint(eager=True)
 
     @staticmethod
@@ -283,10 +290,10 @@ class ImpressionData:
         return self.encoded.where(F.col("split") == name)
 
 
-def _impression_job(model_name, with_history=False, with_sessions=False):
+def _impression_job(model_name, with_history=False, with_sessions=False, with_negatives=False, **model_kwargs):
     def job(spark: SparkSession, sf_dir: str) -> DataFrame:
-        data = ImpressionData(spark, sf_dir, with_history, with_sessions)
-        model = fit(model_name, data.spec, data.part("train"), data.part("validation"))
+        data = ImpressionData(spark, sf_dir, with_history, with_sessions, with_negatives=with_negatives)
+        model = fit(model_name, data.spec, data.part("train"), data.part("validation"), model_kwargs=model_kwargs)
         scores = _scores(model, data.part("test"), "imp_id", "click")
         out = shared_dir(spark, f"{model_name}-impression-scores")
         scores.write.parquet(out)
@@ -297,4 +304,5 @@ def _impression_job(model_name, with_history=False, with_sessions=False):
 impression_ctr_model = _impression_job("deepfm")
 ctr_din = _impression_job("din", with_history=True)
 ctr_dien = _impression_job("dien", with_history=True)
+ctr_dien_negatives = _impression_job("dien", with_history=True, with_negatives=True, use_negsampling=True)
 ctr_dsin = _impression_job("dsin", with_sessions=True)

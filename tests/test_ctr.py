@@ -125,3 +125,22 @@ def test_oversized_fields_are_hashed_into_range(spark, small_dir):
     assert enc.hashed and all(sizes[SPARSE_FIELDS.index(f)] == 52 for f in enc.hashed)
     ids = enc.encode(raw, "row_id", "label").select(F.posexplode("ids").alias("p", "id"))
     assert all(r.m < sizes[r.p] for r in ids.groupBy("p").agg(F.max("id").alias("m")).collect())
+
+
+def test_interest_evolution_auxiliary_loss():
+    spec = FieldSpec(sparse=["ad", "cat"], vocab=[9, 5], history={"hist_ads": "ad", "hist_categories": "cat"},
+                     negatives={"neg_ads": "hist_ads", "neg_categories": "hist_categories"}, hist_len=4)
+    model = MODELS["dien"](use_negsampling=True)
+    params = model.init(spec)
+    b = _batch(spec, hist=True)
+    rng = np.random.default_rng(2)
+    b["neg_ads"] = rng.integers(1, 9, (6, 4))
+    b["neg_categories"] = rng.integers(1, 5, (6, 4))
+    P, out = _forward(model, params, b, True)
+    assert model.aux_loss is not None and np.isfinite(model.aux_loss.value)
+    loss = _loss(model, out, b["label"]) + model.aux_loss
+    G.backward(loss)
+    assert P["aux.out.W"].grad is not None
+    with pytest.raises(ValueError):
+        MODELS["dien"](use_negsampling=True).declare(FieldSpec(sparse=["ad", "cat"], vocab=[9, 5],
+                                                             history={"hist_ads": "ad", "hist_categories": "cat"}))
