@@ -149,7 +149,7 @@ class Adam:
         p[rows] -= a * mr / (np.sqrt(vr) + self.eps)
 
 
-def train_partition(model, spec, state: dict, batch: dict, epoch: int, seed: int, batch_size: int, lr: float, part: int,
+def train_partition(model, spec, state: dict, chunks, epoch: int, seed: int, batch_size: int, lr: float, part: int,
                     l2_embedding: float = 0.0):
     """Mini-batch Adam over one partition's rows; returns new state, touch counts, loss sum.
 
@@ -162,10 +162,22 @@ def train_partition(model, spec, state: dict, batch: dict, epoch: int, seed: int
     t = state["t"]
     touched = {k: np.zeros(p.shape[0], dtype=np.float32) for k, p in params.items() if k.startswith(("emb:", "lin:", "gen:"))}
     opt = Adam(lr)
-    n = len(batch["label"])
-    order = np.random.default_rng([seed, epoch, part]).permutation(n)
+    n = 0
     loss_sum = 0.0
-    for s in range(0, n, batch_size):
+    for c, batch in enumerate(chunks):
+        rows = len(batch["label"])
+        n += rows
+        # rows arrive as Arrow record batches; each is shuffled with a seeded order
+        order = np.random.default_rng([seed, epoch, part, c]).permutation(rows)
+        chunk_loss, t = _train_chunk(model, batch, order, batch_size, params, m, v, touched, opt, l2_embedding, t)
+        loss_sum += chunk_loss
+    return params, m, v, t - state["t"], touched, loss_sum, n
+
+
+def _train_chunk(model, batch, order, batch_size, params, m, v, touched, opt, l2_embedding, t):
+    """Adam steps over one chunk of rows in ``order``; returns (loss sum, step count)."""
+    loss_sum = 0.0
+    for s in range(0, len(order), batch_size):
         idx = order[s:s + batch_size]
         mb = _slice(batch, idx)
         P, out = _forward(model, params, mb, True)
@@ -194,7 +206,7 @@ def train_partition(model, spec, state: dict, batch: dict, epoch: int, seed: int
                 np.add.at(touched[name], rows, 1.0)
             elif node.grad is not None:
                 opt.dense(params[name], node.grad.astype(G.DT), m[name], v[name], t)
-    return params, m, v, t - state["t"], touched, loss_sum, n
+    return loss_sum, t
 
 
 def _blocks(name: str, arr: np.ndarray):
@@ -373,7 +385,7 @@ def training_partitions(n_rows: int, rows_per_partition: int, max_partitions: in
 
 def fit(model_name: str, spec: FieldSpec, train: DataFrame, validation: DataFrame | None = None,
         epochs: int = 10, batch_size: int = 256, lr: float = 1e-3, seed: int = 1024,
-        rows_per_partition: int = 25000, max_partitions: int = 256, model_kwargs: dict | None = None,
+        rows_per_partition: int = 25000, max_partitions: int = 4096, model_kwargs: dict | None = None,
         history: list | None = None, l2_embedding: float = 1e-5, keep_best: bool = True) -> ClickModel:
     """Train a click model with iterative parameter mixing; optionally record per-epoch metrics.
 
@@ -408,13 +420,12 @@ def fit(model_name: str, spec: FieldSpec, train: DataFrame, validation: DataFram
             from pyspark import TaskContext
             name, kw_, spec_, st = pickle.loads(bc.value)
             mdl = MODELS[name](**kw_)
-            rbs = [rb for rb in batches if rb.num_rows]
-            if not rbs:
-                return
-            b = to_batch(pa.Table.from_batches(rbs), spec_)
+            chunks = (to_batch(pa.Table.from_batches([rb]), spec_) for rb in batches if rb.num_rows)
             part = TaskContext.get().partitionId()
-            new, m, v, steps, touched, loss_sum, n = train_partition(mdl, spec_, st, b, epoch, seed, batch_size, lr, part,
+            new, m, v, steps, touched, loss_sum, n = train_partition(mdl, spec_, st, chunks, epoch, seed, batch_size, lr, part,
                                                                              l2_embedding)
+            if n == 0:
+                return
             yield _records(st, new, m, v, touched, n, steps, loss_sum)
 
         changes = data.mapInArrow(fn, MERGED_SCHEMA)
