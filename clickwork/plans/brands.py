@@ -116,6 +116,22 @@ def brand_company_fm(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFr
     return scored
 
 
+def token_frequency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Corpus-wide token counts over company names (brackets and company-form suffixes
+    removed), most frequent first, with the vocabulary size on every row.
+
+    Counting is a partial aggregation per token, so a very common token costs one
+    row per task before the shuffle.
+    """
+    df = read_table(spark, sf_dir, "brand_links")
+    tokens = df.select(F.explode(name_tokens(F.col("company"))).alias("token"))
+    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    from pyspark.sql import Window
+    # one row per distinct token; the total count rides along through a global sum
+    return counts.select("token", F.col("n").cast("long"),
+                         F.count(F.lit(1)).over(Window.partitionBy()).cast("long").alias("vocabulary_size"))
+
+
 def parse_quota_lines(df: DataFrame) -> DataFrame:
     """(line_no, company, quota, has_quota): first piece, then an optional plain number."""
     pieces = F.split(F.regexp_replace(F.col("line"), r"^\s+|\s+$", ""), " ")

@@ -139,3 +139,20 @@ def test_approx_roc_auc_close_to_exact(spark, small_dir):
     exact = roc_auc(scored, "label", "score").first().auc
     est = display.approx_roc_auc(spark, small_dir).first().auc_estimate
     assert abs(est - exact) <= 0.005
+
+
+def test_token_frequency_matches_python_count(spark, small_dir):
+    import os
+    import re
+    from collections import Counter
+    import duckdb
+    from clickwork.plans import brands
+    got = {r.token: r.n for r in brands.token_frequency(spark, small_dir).collect()}
+    names = [r[0] for r in duckdb.sql(f"select company from '{os.path.join(small_dir, 'brand_links.parquet')}'").fetchall()]
+    want = Counter()
+    for name in names:
+        text = re.sub(r"[()\[\]{}（）【】［］｛｝〔〕<>《》]", " ", name)
+        text = re.sub("有限责任公司|有限公司|公司", " ", text).lower()
+        for tok in re.findall(r"[一-鿿]|[^\W一-鿿]+", text):
+            want[tok] += 1
+    assert got == dict(want)
