@@ -23,6 +23,8 @@ from clickwork.session import default_parallelism, ensure_checkpoint_dir
 
 _RANGE = "__range"
 SAMPLE_PER_RANGE = 32
+# below this many rows one range (one task) is cheaper than sampling cut points
+SINGLE_RANGE_ROWS = 200_000
 
 
 def _cols(order: Sequence) -> list[Column]:
@@ -87,7 +89,7 @@ def running_totals(df: DataFrame, order: Sequence, values: Mapping[str, Column],
     order_cols = _cols(order)
     parts = num_ranges or default_parallelism(df.sparkSession)
     names = list(values)
-    if bucket is None and parts > 1:
+    if bucket is None and parts > 1 and df.count() > SINGLE_RANGE_ROWS:
         # the input is read by the count, the sample and the main pass: materialise it once
         ensure_checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)

@@ -22,7 +22,7 @@ from clickwork.operators.metrics import log_loss, roc_auc
 from clickwork.operators.splits import split_holdout
 from clickwork.plans.impressions import ad_catalogue, distinct_impressions, impressions
 from clickwork.session import shared_dir
-from clickwork.sources.models import model_folder, exists
+from clickwork.sources.models import latest, model_folder, publish
 from clickwork.sources.tables import DENSE_FIELDS, IMPRESSION_SPARSE_FIELDS, SCHEMAS, SPARSE_FIELDS, read_table
 
 UNKNOWN_ID = 1
@@ -162,11 +162,11 @@ def display_ctr_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     history: list = []
     model, data = train_display(spark, sf_dir, "deepfm", history=history)
-    folder = _display_model_folder(spark, sf_dir)
-    if not exists(folder):
-        model.save(spark, f"{folder}/model")
-        data.encoders.save(spark, f"{folder}/encoders")
-        spark.createDataFrame(history).write.parquet(f"{folder}/history")
+    folder = shared_dir(spark, "display-deepfm")
+    model.save(spark, f"{folder}/model")
+    data.encoders.save(spark, f"{folder}/encoders")
+    spark.createDataFrame(history).write.parquet(f"{folder}/history")
+    publish(spark, _display_model_folder(spark, sf_dir), folder)
     scores = _scores(model, data.part("test"), "row_id", "label")
     out = shared_dir(spark, "display-ctr-test-scores")
     scores.write.parquet(out)
@@ -183,9 +183,10 @@ def ctr_learning_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def display_ctr_batch_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every display row with the saved model and encoders; write the score table."""
-    folder = _display_model_folder(spark, sf_dir)
-    if not exists(folder):
+    registry = _display_model_folder(spark, sf_dir)
+    if latest(spark, registry) is None:
         display_ctr_model(spark, sf_dir)
+    folder = latest(spark, registry)
     model = ClickModel.load(spark, f"{folder}/model")
     enc = Encoders.load(spark, f"{folder}/encoders", SPARSE_FIELDS, DENSE_FIELDS)
     raw = fill_missing(read_table(spark, sf_dir, "display_features"), sparse=SPARSE_FIELDS, dense=DENSE_FIELDS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickwork.operators.ranking import exact_rank
 from clickwork.session import shared_dir
-from clickwork.sources.models import model_folder, save_new
+from clickwork.sources.models import latest, model_folder, publish, save_new
 from clickwork.sources.tables import read_table
 
 
@@ -127,21 +127,19 @@ class FittedFactors:
 
 def fitted_als(spark: SparkSession, sf_dir: str) -> FittedFactors:
     """Fit on all prepared pairs once per input folder; saved without overwriting, then reloaded."""
-    pointer = model_folder(spark, "movie-als", os.path.abspath(sf_dir)) + ".location"
-    if not os.path.exists(pointer):
+    registry = model_folder(spark, "movie-als", os.path.abspath(sf_dir))
+    if latest(spark, registry) is None:
         folder = shared_dir(spark, "movie-als")
         prepared = prepared_ratings(spark, sf_dir)
         id_index(prepared, "user_id", "u").write.parquet(f"{folder}/users")
         id_index(prepared, "item_id", "i").write.parquet(f"{folder}/items")
         users, items = spark.read.parquet(f"{folder}/users"), spark.read.parquet(f"{folder}/items")
         train = prepared.join(users, "user_id").join(items, "item_id").select("u", "i", F.col("rating").cast("float"))
-        saved = save_new(_als().fit(train), f"{folder}/model")
-        os.makedirs(os.path.dirname(pointer), exist_ok=True)
-        with open(pointer, "w") as fh:
-            fh.write(f"{folder}\n{saved}\n")
-    with open(pointer) as fh:
-        folder, saved = fh.read().split()
-    return FittedFactors(ALSModel.load(saved), spark.read.parquet(f"{folder}/users"), spark.read.parquet(f"{folder}/items"))
+        save_new(_als().fit(train), f"{folder}/model")
+        publish(spark, registry, folder)
+    folder = latest(spark, registry)
+    return FittedFactors(ALSModel.load(f"{folder}/model"), spark.read.parquet(f"{folder}/users"),
+                         spark.read.parquet(f"{folder}/items"))
 
 
 def _rank(named: DataFrame, key: str, other: str, k: int) -> DataFrame:
