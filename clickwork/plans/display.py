@@ -95,21 +95,24 @@ GROUP BY row_id
 def encode_display(df: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Fill gaps, index categories by sorted value and min-max scale the counts.
 
-    When ``out_dir`` is given the vocabularies are written there (one folder
-    per field) together with the encoded table, which is read back so the
-    returned DataFrame no longer carries the encoding lineage.
+    When ``out_dir`` is given the vocabularies are written there first (one
+    folder per field) and read back for the encoding, so they are computed
+    once; the encoded table is written too and read back, so the returned
+    DataFrame no longer carries the encoding lineage.
     """
+    spark = df.sparkSession
     filled = fill_missing(df, sparse=SPARSE_FIELDS, dense=DENSE_FIELDS)
     long_df = to_long(filled, "row_id", SPARSE_FIELDS)
     vocab = field_vocabulary(long_df)
+    if out_dir is not None:
+        vocab.write.partitionBy("field").parquet(f"{out_dir}/vocabulary")
+        vocab = spark.read.parquet(f"{out_dir}/vocabulary")
     ids = regroup_ids(apply_vocabulary(long_df, vocab), "row_id", SPARSE_FIELDS)
     state = min_max_state(filled, DENSE_FIELDS)
     dense = filled.select("row_id", "label", *[min_max_scale(F.col(c), *state[c]).alias(c) for c in DENSE_FIELDS])
     encoded = dense.join(ids, "row_id").select("row_id", "label", *[f"{c}_id" for c in SPARSE_FIELDS], *DENSE_FIELDS)
     if out_dir is None:
         return encoded
-    spark = df.sparkSession
-    vocab.write.partitionBy("field").parquet(f"{out_dir}/vocabulary")
     encoded.write.parquet(f"{out_dir}/encoded")
     return spark.read.parquet(f"{out_dir}/encoded")
 
