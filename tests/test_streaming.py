@@ -48,3 +48,23 @@ def test_click_history_state_matches_one_pass(spark, odd_dir, tmp_path):
     a = _rows(jobs.click_histories_stream(spark, src, str(tmp_path / "a")))
     b = _rows(jobs.click_histories_stream(spark, os.path.join(odd_dir, "ad_impressions*.parquet"), str(tmp_path / "b")))
     assert a == b
+
+
+def test_time_jobs_do_not_depend_on_session_time_zone(spark, small_dir):
+    from clickwork.plans import impressions, streams
+
+    def epoch_rows(df):
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c).cast("string").alias(c) for c, t in df.dtypes]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        a = epoch_rows(impressions.impressions_late_arrival_profile(spark, small_dir))
+        c = epoch_rows(streams.impressions_ingest(spark, small_dir))
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        b = epoch_rows(impressions.impressions_late_arrival_profile(spark, small_dir))
+        d = epoch_rows(streams.impressions_ingest(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert a == b and c == d
