@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -246,3 +247,70 @@ def sequence_pool(spark: SparkSession, sf_dir: str, dim: int = 8) -> DataFrame:
     ads = imps.select("ad_id").distinct()
     table = ads.select("ad_id", hashed_vector(dim, "ad|", F.col("ad_id")).alias("vector"))
     return pooled_histories(hist, table, dim)
+
+
+def attention_weights(dim: int = 8, hidden=(80, 40), seed: int = 2024):
+    """A fixed attention network (Glorot-normal weights from ``seed``, zero biases)."""
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    sizes = [4 * 2 * dim, *hidden, 1]
+    return [rng.normal(0.0, (2.0 / (a + b)) ** 0.5, size=(a, b)) for a, b in zip(sizes[:-1], sizes[1:])]
+
+
+def attention_scores(q, k, layers):
+    """Score [q, k, q - k, q * k] with sigmoid hidden layers and a linear output (NumPy)."""
+    import numpy as np
+    x = np.concatenate([q, k, q - k, q * k], axis=1)
+    for w in layers[:-1]:
+        x = 1.0 / (1.0 + np.exp(-(x @ w)))
+    return (x @ layers[-1])[:, 0]
+
+
+def attention_pooled(hist: DataFrame, imps: DataFrame, table: DataFrame, dim: int = 8, seed: int = 2024) -> DataFrame:
+    """Per impression: attention weight of every history ad against the candidate
+    (ad and category vectors concatenated) and the weighted sum of the history vectors.
+
+    Scores are unnormalised and empty histories pool to zeros. Scoring runs in an
+    Arrow-batched pandas UDF; pooling groups at most one history per impression.
+    """
+    import numpy as np
+    from pyspark.sql.functions import pandas_udf
+
+    layers = attention_weights(dim, seed=seed)
+
+    @pandas_udf("double")
+    def score(q: pd.Series, k: pd.Series) -> pd.Series:
+        if len(q) == 0:
+            return pd.Series([], dtype="float64")
+        return pd.Series(attention_scores(np.stack(q.to_numpy()), np.stack(k.to_numpy()), layers))
+
+    cats = imps.groupBy("ad_id").agg(F.min("ad_category").alias("ad_category"))
+    ad_vec = table.select("ad_id", F.col("vector").alias("av"))
+    cat_vec = cats.select("ad_category").distinct().select(
+        "ad_category", hashed_vector(dim, "category|", F.col("ad_category")).alias("cv"))
+
+    def both(df, ad, cat):
+        return (df.join(ad_vec.withColumnRenamed("ad_id", ad), ad, "left")
+                .join(cat_vec.withColumnRenamed("ad_category", cat), cat, "left")
+                .withColumn("__v", F.concat("av", "cv")).drop("av", "cv"))
+
+    cand = both(imps.select("imp_id", F.col("ad_id").alias("c_ad"), F.col("ad_category").alias("c_cat")), "c_ad", "c_cat") \
+        .select("imp_id", F.col("__v").alias("q"))
+    items = hist.select("imp_id", F.posexplode(F.arrays_zip("hist_ads", "hist_categories")).alias("p", "h")).select(
+        "imp_id", "p", F.col("h.hist_ads").alias("h_ad"), F.col("h.hist_categories").alias("h_cat"))
+    items = both(items, "h_ad", "h_cat").join(cand, "imp_id")
+    scored = items.withColumn("w", score(F.col("q"), F.col("__v")))
+    grouped = scored.groupBy("imp_id").agg(F.array_sort(F.collect_list(F.struct("p", "w", "__v"))).alias("__e"))
+    out = hist.select("imp_id", "hist_len").join(grouped, "imp_id", "left")
+    e = F.coalesce(F.col("__e"), F.array().cast(grouped.schema["__e"].dataType))
+    pooled = F.aggregate(e, V.zeros(2 * dim), lambda acc, x: V.vec_add(acc, V.vec_scale(x["__v"], x["w"])))
+    return out.select("imp_id", "hist_len", F.transform(e, lambda x: x["w"]).alias("weights"), pooled.alias("pooled"))
+
+
+def attention_pool(spark: SparkSession, sf_dir: str, dim: int = 8) -> DataFrame:
+    """Click-history ad vectors pooled by a fixed attention network against the candidate ad."""
+    imps = distinct_impressions(impressions(spark, sf_dir))
+    hist = click_histories(imps)
+    ads = imps.select("ad_id").distinct()
+    table = ads.select("ad_id", hashed_vector(dim, "ad|", F.col("ad_id")).alias("vector"))
+    return attention_pooled(hist, imps, table, dim)

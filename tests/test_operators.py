@@ -169,3 +169,25 @@ def test_running_totals_many_ranges(spark, monkeypatch):
         vs = [v for v in range(2000) if v % 37 == g]
         want += [(g, v, i, len(vs)) for i, v in enumerate(vs)]
     assert got == sorted(want)
+
+
+def test_attention_pool_matches_numpy(spark):
+    import numpy as np
+    from clickwork.operators.embeddings import hashed_vector
+    from clickwork.plans.impressions import attention_pooled, attention_scores, attention_weights
+    imps = spark.createDataFrame([(1, 10, 100), (2, 11, 101), (3, 12, 100)], "imp_id long, ad_id long, ad_category long")
+    hist = spark.createDataFrame([(1, [11, 12], [101, 100], 2), (2, [], [], 0), (3, [10], [100], 1)],
+                                 "imp_id long, hist_ads array<bigint>, hist_categories array<bigint>, hist_len int")
+    table = imps.select("ad_id", hashed_vector(8, "ad|", F.col("ad_id")).alias("vector"))
+    got = {r.imp_id: r for r in attention_pooled(hist, imps, table).collect()}
+    vec = {r.ad_id: np.array(r.vector) for r in table.collect()}
+    cat = {r.c: np.array(r.v) for r in spark.createDataFrame([(100,), (101,)], "c long").select(
+        "c", hashed_vector(8, "category|", F.col("c")).alias("v")).collect()}
+    cand = {1: (10, 100), 2: (11, 101), 3: (12, 100)}
+    layers = attention_weights(8)
+    for imp, ads, cats in [(1, [11, 12], [101, 100]), (3, [10], [100])]:
+        q = np.concatenate([vec[cand[imp][0]], cat[cand[imp][1]]])
+        keys = np.stack([np.concatenate([vec[a], cat[c]]) for a, c in zip(ads, cats)])
+        w = attention_scores(np.repeat(q[None, :], len(ads), axis=0), keys, layers)
+        assert np.allclose(got[imp].weights, w) and np.allclose(got[imp].pooled, (w[:, None] * keys).sum(axis=0))
+    assert got[2].weights == [] and got[2].pooled == [0.0] * 16
