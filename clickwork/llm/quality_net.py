@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickwork.llm.words import pieces
 from clickwork.sources.tables import read_table
@@ -179,7 +180,7 @@ def score_documents(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
             scores = pa.array([score_text(p, t) for t in batch.column(text).to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*names, "score"])
     plain = docs.toDF(*names)
-    schema = plain.schema.add("score", "double")
+    schema = T.StructType([*plain.schema, T.StructField("score", T.DoubleType())])
     return plain.mapInArrow(run, schema).toDF(*docs.columns, "score")
 
 
