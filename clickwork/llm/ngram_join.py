@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwork.llm.components import connected_components
+from clickwork.llm.id_filter import only_likely
 from clickwork.llm.prefix_tree import link_sets
 from clickwork.llm.words import pieces, shingle_set
 from clickwork.session import default_parallelism, shared_dir
@@ -38,7 +39,7 @@ from clickwork.sources.tables import read_table
 from xxhash import xxh3_64_intdigest
 
 BATCH_DOCS = 4096
-BLOCK_ITEMS = 1_000_000  # n-grams that one prefix tree holds, except when a single text has more
+BLOCK_ITEMS = 200_000  # n-grams that one prefix tree holds, except when a single text has more
 ANCHORS = 64  # sets of a large family that all its blocks get, which ties the blocks together
 
 _SETS = "doc_id long, n_shingles long, set_id long, batch long, least binary"
@@ -203,7 +204,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     members = spark.read.parquet(f"{folder}/members").withColumn("block", F.expr("pmod(xxhash64(set_id, 1), blocks)"))
 
     def join_blocks(placed: DataFrame, name: str) -> DataFrame:
-        texts = placed.distinct().join(docs, "doc_id").select("family", "block", "other", "set_id", "grp", "text")
+        placed = placed.distinct()
+        texts = placed.join(only_likely(docs, placed, "doc_id"), "doc_id").select(
+            "family", "block", "other", "set_id", "grp", "text")
         _linked(texts, width, percent).write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 

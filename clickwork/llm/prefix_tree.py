@@ -8,12 +8,13 @@ import numpy as np
 
 
 class _Node:
-    __slots__ = ("items", "seen", "children", "longest", "group", "ends")
+    __slots__ = ("items", "seen", "children", "longest", "smallest", "group", "ends")
 
-    def __init__(self, items: list[int], longest: int, group: int):
+    def __init__(self, items: list[int], longest: int, smallest: int, group: int):
         self.items, self.seen = items, frozenset(items)
         self.children: dict[int, _Node] = {}
-        self.longest = longest  # size of the largest set below
+        self.longest = longest  # most items of a set below
+        self.smallest = smallest  # size of the smallest set below, with items that no other set has
         self.group = group  # a member of the only group below, or -1 if there may be several
         self.ends: list[int] = []  # sets that end here
 
@@ -30,7 +31,7 @@ class PrefixTree:
 
     def __init__(self, percent: int, groups: list[int]):
         self.percent = percent
-        self.root = _Node([], 0, -1)
+        self.root = _Node([], 0, 0, -1)
         self.links: list[tuple[int, int]] = []
         first: dict[int, int] = {}
         self.parent = [first.setdefault(g, i) for i, g in enumerate(groups)]
@@ -42,14 +43,14 @@ class PrefixTree:
             i = self.parent[i]
         return i
 
-    def add(self, who: int, items: list[int]) -> None:
-        """``items``: ascending ranks in the order that all sets share."""
-        self.sizes[who] = len(items)
+    def add(self, who: int, items: list[int], size: int) -> None:
+        """``items``: ascending ranks, in the order that all sets share, of those of ``size`` items that others have."""
+        self.sizes[who] = size
         self._probe(who, items)
         self._insert(who, items)
 
     def _probe(self, who: int, items: list[int]) -> None:
-        size, own, mine = len(items), frozenset(items), self.find(who)
+        size, own, mine = self.sizes[who], frozenset(items), self.find(who)
         stack = [(self.root, 0, 0)]
         while stack:
             node, overlap, depth = stack.pop()
@@ -62,23 +63,23 @@ class PrefixTree:
             if node.items:
                 overlap += len(own & node.seen)
                 depth += len(node.items)
-                rest = size - bisect_right(items, node.items[-1])
+                rest = len(items) - bisect_right(items, node.items[-1])
                 most = overlap + min(rest, node.longest - depth)
-                if 100 * most < self.percent * (size + depth - overlap):
+                if 100 * most < self.percent * (size + node.smallest - most):
                     continue
             for other in node.ends:
-                if self.find(other) != mine and 100 * overlap >= self.percent * (size + depth - overlap):
+                if self.find(other) != mine and 100 * overlap >= self.percent * (size + self.sizes[other] - overlap):
                     self.links.append((who, other))
                     self.parent[self.find(other)] = mine
-            likely = node.children.get(items[depth]) if depth < size and overlap == depth else None
+            likely = node.children.get(items[depth]) if depth < len(items) and overlap == depth else None
             stack.extend((c, overlap, depth) for c in node.children.values() if c is not likely)
             if likely:
                 stack.append((likely, overlap, depth))
 
     def _insert(self, who: int, items: list[int]) -> None:
-        node, at, mine = self.root, 0, self.find(who)
+        node, at, mine, size = self.root, 0, self.find(who), self.sizes[who]
         while True:
-            node.longest = max(node.longest, len(items))
+            node.longest, node.smallest = max(node.longest, len(items)), min(node.smallest, size)
             if node.group >= 0 and self.find(node.group) != mine:
                 node.group = -1
             if at == len(items):
@@ -86,7 +87,7 @@ class PrefixTree:
                 return
             child = node.children.get(items[at])
             if child is None:
-                leaf = _Node(items[at:], len(items), mine)
+                leaf = _Node(items[at:], len(items), size, mine)
                 leaf.ends.append(who)
                 node.children[items[at]] = leaf
                 return
@@ -94,7 +95,7 @@ class PrefixTree:
             while same < len(child.items) and at + same < len(items) and child.items[same] == items[at + same]:
                 same += 1
             if same < len(child.items):
-                upper = _Node(child.items[:same], child.longest, child.group)
+                upper = _Node(child.items[:same], child.longest, child.smallest, child.group)
                 child.items = child.items[same:]
                 child.seen = frozenset(child.items)
                 upper.children[child.items[0]] = child
@@ -105,15 +106,28 @@ class PrefixTree:
 def link_sets(sets: list[np.ndarray], groups: list[int], percent: int) -> list[tuple[int, int]]:
     """Pairs of positions that connect all similar sets which ``groups`` doesn't connect yet.
 
-    Items are put into one order, most frequent first, so that alike sets share long beginnings.
+    Sets too few of whose items occur in another set have no partner and are left out first, again and again,
+    since that may leave others alone. Items are put into one order, most frequent first, so that alike sets
+    share long beginnings.
     """
     if len(sets) < 2:
         return []
-    values, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    sizes = np.array([len(s) for s in sets])
+    values, items = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    while True:
+        counts = np.bincount(items, minlength=len(values))
+        shared = counts[items] > 1
+        common = np.bincount(owner[shared], minlength=len(sets))
+        keep = shared & (100 * common >= percent * sizes)[owner]
+        if keep.all():
+            break
+        items, owner = items[keep], owner[keep]
     rank = np.empty(len(values), np.int64)
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(values))
-    ranks = np.split(rank[inverse], np.cumsum([len(s) for s in sets])[:-1])
+    ranks = np.split(rank[items], np.cumsum(np.bincount(owner, minlength=len(sets)))[:-1])
     tree = PrefixTree(percent, groups)
-    for i in sorted(range(len(sets)), key=lambda i: -len(sets[i])):
-        tree.add(i, np.sort(ranks[i]).tolist())
+    for i in sorted(range(len(sets)), key=lambda i: -sizes[i]):
+        if len(ranks[i]):
+            tree.add(i, np.sort(ranks[i]).tolist(), int(sizes[i]))
     return tree.links
