@@ -71,7 +71,7 @@ def count_file_tokens(spark: SparkSession, path: str, separator: int, kind: str
     stitched = found.select(
         "*", F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1)).alias("last"),
         F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("before"),
-        F.last(F.element_at(F.filter("heads", lambda h: h.isNotNull()), -1), ignorenulls=True).over(earlier).alias("open"))
+        F.last(F.try_element_at("heads", F.lit(-1)), ignorenulls=True).over(earlier).alias("open"))
     # the document that is open when a block begins comes first, those that begin in the block follow
     is_last = F.col("start") + BLOCK_BYTES >= F.col("size") * width
     rest = F.greatest(F.col("last"), F.coalesce(F.array_max("ends"), F.lit(-1))) + 1 < F.col("size")
