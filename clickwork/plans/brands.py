@@ -126,10 +126,8 @@ def token_frequency(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = read_table(spark, sf_dir, "brand_links")
     tokens = df.select(F.explode(name_tokens(F.col("company"))).alias("token"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    from pyspark.sql import Window
-    # one row per distinct token; the total count rides along through a global sum
-    return counts.select("token", F.col("n").cast("long"),
-                         F.count(F.lit(1)).over(Window.partitionBy()).cast("long").alias("vocabulary_size"))
+    size = counts.agg(F.count(F.lit(1)).alias("vocabulary_size"))  # one row
+    return counts.join(F.broadcast(size)).select("token", "n", "vocabulary_size").orderBy(F.desc("n"), "token")
 
 
 def parse_quota_lines(df: DataFrame) -> DataFrame:

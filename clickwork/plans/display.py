@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -364,27 +367,23 @@ def approx_quantile_bins(spark: SparkSession, sf_dir: str, n_bins: int = 10) ->
     return df.select("row_id", F.array(*[bins_from_edges(F.col(c), edges[c]) for c in DENSE_FIELDS]).alias("bins"))
 
 
-def binned_auc(scored: DataFrame, label: str = "label", score: str = "score", n_bins: int = 1 << 17,
-               lo: float | None = 0.0, hi: float | None = 1.0) -> DataFrame:
-    """AUC estimated from a fixed histogram of scores: one aggregate, tiny result.
+def binned_auc(scored: DataFrame, label: str = "label", score: str = "score", n_bins: int = 2000) -> DataFrame:
+    """AUC estimated from a histogram of scores with bins of equal weight.
 
-    Pairs that share a bin count half, so the error is at most the share of
-    positive-negative pairs falling in one bin. Probabilities use the fixed
-    range [0, 1]; pass ``lo=None`` to measure the range first.
+    The cuts are approximate percentiles, so crowded scores get narrow bins. Pairs that share a bin count half;
+    a score that fills several bins alone is a tie and is counted half by the exact area too.
     """
-    if lo is None or hi is None:
-        bounds = scored.agg(F.min(score).alias("lo"), F.max(score).alias("hi")).first()
-        lo, hi = bounds["lo"], bounds["hi"]
-        if lo is None:
-            lo, hi = 0.0, 1.0
-    width = (hi - lo) / n_bins if hi > lo else 1.0
-    b = F.least(F.floor((F.col(score) - F.lit(lo)) / F.lit(width)), F.lit(n_bins - 1)).cast("long")
-    hist = scored.groupBy(b.alias("b")).agg(F.sum(F.col(label).cast("long")).alias("pos"),
-                                            F.sum(1 - F.col(label).cast("long")).alias("neg"))
-    from clickwork.operators.ranking import running_totals
-    cum = running_totals(hist, [F.col("b")], {"cneg": F.col("neg")}, num_ranges=1)
-    out = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                  F.sum(F.col("pos") * (F.col("cneg") - F.col("neg") + F.col("neg") / 2.0)).alias("A"))
+    steps = [k / n_bins for k in range(1, n_bins)]
+    cuts = scored.agg(F.percentile_approx(score, steps, 20 * n_bins).alias("cuts")).first()["cuts"] or []
+    # a cut just above each value keeps the value itself with the ones below
+    splits = sorted({math.nextafter(c, math.inf) for c in cuts} | set(cuts))
+    binned = Bucketizer(splits=[-math.inf, *splits, math.inf] if splits else [-math.inf, 0.0, math.inf],
+                        inputCol="__score", outputCol="b").transform(
+        scored.select(F.col(label).cast("long").alias("y"), F.col(score).cast("double").alias("__score")))
+    hist = binned.groupBy("b").agg(F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg"))
+    below = F.coalesce(F.sum("neg").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    out = hist.withColumn("below", below).agg(  # a few thousand rows at most
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2)).alias("A"))
     return out.select((F.col("P") + F.col("N")).cast("long").alias("rows"), F.col("P").cast("long").alias("positives"),
                       F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("A") / (F.col("P") * F.col("N")))
                       .alias("auc_estimate"))

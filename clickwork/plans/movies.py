@@ -142,8 +142,23 @@ def fitted_als(spark: SparkSession, sf_dir: str) -> FittedFactors:
                          spark.read.parquet(f"{folder}/items"))
 
 
+def _with_ties(recommend, k: int, available: int) -> DataFrame:
+    """The k best candidates of every key and all others that equal the last of them.
+
+    The lists are made longer until none ends within a tie.
+    """
+    size = k + 3
+    while True:
+        lists = recommend(min(size, available))
+        score = F.col("recommendations.rating")
+        cut = (F.size(score) >= k) & (F.try_element_at(score, F.lit(k)) == F.try_element_at(score, F.lit(-1)))
+        if size >= available or not lists.where(cut).head(1):
+            return lists
+        size *= 4
+
+
 def _rank(named: DataFrame, key: str, other: str, k: int) -> DataFrame:
-    """Rank a key's (at most k + 3) candidates by score, ties by smaller id; keep k."""
+    """Rank a key's candidates by score, ties by smaller id; keep k."""
     w = Window.partitionBy(key).orderBy(F.desc("score"), F.asc(other))
     return named.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
@@ -164,8 +179,7 @@ def movie_recommendations(spark: SparkSession, sf_dir: str, k: int = 5) -> DataF
     prepared_ratings(spark, sf_dir).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"),
         F.count_distinct("item_id").alias("items")).write.parquet(report)
-    # a few spare candidates so ties at the cut are broken by item id
-    named = _named_recs(fit.model.recommendForAllUsers(k + 3), "u", "i", fit.users, fit.items, "user_id", "item_id")
+    named = _named_recs(_with_ties(fit.model.recommendForAllUsers, k, fit.items.count()), "u", "i", fit.users, fit.items, "user_id", "item_id")
     recs = _rank(named, "user_id", "item_id", k)
     titles = movies(spark, sf_dir).select(F.col("item_id"), F.trim(F.col("title")).alias("title"))
     out = recs.join(titles, "item_id", "left").select("user_id", "rank", "item_id", "title", "score")
@@ -177,7 +191,7 @@ def movie_recommendations(spark: SparkSession, sf_dir: str, k: int = 5) -> DataF
 def movie_top_users(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
     """For every item, the five users predicted to rate it highest."""
     fit = fitted_als(spark, sf_dir)
-    named = _named_recs(fit.model.recommendForAllItems(k + 3), "i", "u", fit.items, fit.users, "item_id", "user_id")
+    named = _named_recs(_with_ties(fit.model.recommendForAllItems, k, fit.users.count()), "i", "u", fit.items, fit.users, "item_id", "user_id")
     recs = _rank(named, "item_id", "user_id", k)
     return recs.select("item_id", "rank", "user_id", "score")
 

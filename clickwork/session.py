@@ -33,11 +33,13 @@ def build_session(master: str = "local[8]", app: str = "clickwork",
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for checkpoints and stored tables.
 
-    It lives under the cluster's ``spark.checkpoint.dir`` when that is set, so
-    every executor sees it and it survives executor loss. Only when the setting
-    is absent (a local run) is a temporary folder created and registered.
+    It lives under the cluster's ``spark.checkpoint.dir``, so every executor
+    sees it and it survives executor loss. A local run without that setting gets
+    a temporary folder; on a cluster its absence is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and not spark.sparkContext.master.startswith(("local[", "local-")) and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         base = tempfile.mkdtemp(prefix="clickwork-")
         spark.conf.set("spark.checkpoint.dir", base)

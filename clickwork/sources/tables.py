@@ -54,6 +54,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("device_model", S), ("device_conn_type", I), ("bid_floor", D)),
     "display_features": _schema(
         ("row_id", L), ("label", I), *[(c, D) for c in DENSE_FIELDS], *[(c, S) for c in SPARSE_FIELDS]),
+    "display_clicks": _schema(
+        ("row_id", L), ("label", I), *[(c, D) for c in DENSE_FIELDS], *[(c, S) for c in SPARSE_FIELDS]),
     "ratings": _schema(("user_id", L), ("item_id", L), ("rating", D), ("rated_at", TS)),
     "movies": _schema(("item_id", L), ("title", S), ("genres", S), ("release_date", S)),
     "web_pages": _schema(

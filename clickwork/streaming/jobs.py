@@ -28,7 +28,13 @@ def _run(query) -> None:
 
 def utc_hour_text(ts) -> F.Column:
     """YYMMDDHH of a timestamp in UTC, whatever the session time zone."""
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), "yyMMddHH")
+    hour = F.pmod(F.floor(F.unix_micros(ts) / 3_600_000_000), F.lit(24)).cast("string")
+    return F.concat(F.date_format(utc_date(ts), "yyMMdd"), F.lpad(hour, 2, "0"))
+
+
+def utc_date(ts) -> F.Column:
+    """Date of a timestamp in UTC, counted from the epoch, so that no local clock change matters."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
 
 
 def rejection_reason(df: DataFrame) -> F.Column:
@@ -45,7 +51,7 @@ def ingest(spark: SparkSession, source: str, out: str) -> DataFrame:
     bad = stream.where(F.col("reason").isNotNull())
     good = stream.where(F.col("reason").isNull()).drop("reason")
     clean = good.dropDuplicates(["imp_id"]).withColumn(
-        "event_date", F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("event_ts"))))
+        "event_date", utc_date(F.col("event_ts")))
     q1 = (clean.writeStream.format("parquet").option("path", f"{out}/clean").partitionBy("event_date")
           .option("checkpointLocation", f"{out}/_checkpoints/clean").trigger(availableNow=True).start())
     q2 = (bad.writeStream.format("parquet").option("path", f"{out}/quarantine")
@@ -141,8 +147,8 @@ def _history_update(max_len: int):
 
 def click_histories_stream(spark: SparkSession, source: str, out: str, max_len: int = 16) -> DataFrame:
     """Per-user state: the latest clicked ads by event time, total clicks and last click time."""
-    clicks = (impression_stream(spark, source).dropDuplicates(["imp_id"])
-              .where(F.col("user_id").isNotNull() & (F.col("click") == 1))
+    clicks = (impression_stream(spark, source).where(F.col("user_id").isNotNull() & (F.col("click") == 1))
+              .dropDuplicates(["imp_id"])
               .select("user_id", "imp_id", "event_ts", "ad_id", "ad_category"))
     rows = clicks.groupBy("user_id").applyInPandasWithState(
         _history_update(max_len), HISTORY_OUT, HISTORY_STATE, "update", GroupStateTimeout.NoTimeout)

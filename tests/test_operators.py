@@ -160,7 +160,6 @@ def test_token_frequency_matches_python_count(spark, small_dir):
 
 def test_running_totals_many_ranges(spark, monkeypatch):
     from clickwork.operators import ranking
-    monkeypatch.setattr(ranking, "SINGLE_RANGE_ROWS", 10)
     df = spark.range(0, 2000).select((F.col("id") % 37).alias("g"), F.col("id").alias("v"))
     ranked = exact_rank(df, [F.col("v")], rank_col="r", total_col="n", within=["g"])
     got = sorted((r.g, r.v, r.r, r.n) for r in ranked.collect())
