@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwork.llm.words import pieces, window_hashes, word_hashes
+from clickwork.session import shared_dir
 from clickwork.sources.tables import read_table
 
 MIN_WORDS, REPEAT_PERCENT, WINDOW = 10, 20, 5
@@ -67,9 +68,11 @@ def judge_documents(docs: DataFrame, host: str = "source", limit: float = HOST_L
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, counts.T.copy())],
                                              ["doc_id", "host", *_COUNTS])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col(host).cast("string"), F.lit("")),
-                       F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, host string, " + ", ".join(f"{c} long" for c in _COUNTS)).withColumn("base_failed", failed)
+    folder = shared_dir(docs.sparkSession, "text-counts")  # so that the host rates don't read the texts again
+    docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col(host).cast("string"), F.lit("")),
+                F.col("text").cast("string")).mapInArrow(
+        run, "doc_id long, host string, " + ", ".join(f"{c} long" for c in _COUNTS)).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder).withColumn("base_failed", failed)
     return rows.join(host_rates(rows), "host").withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") < limit)) \
         .select("doc_id", *_COUNTS, "base_failed", "kept", "host_rate")
 

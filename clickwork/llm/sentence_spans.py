@@ -1,9 +1,10 @@
 """Remove passages that already occurred, sentence by sentence.
 
-Every run of ``RUN`` consecutive sentences is hashed. A run that occurs more than
-once stays where it is first, in the order of doc_id and place; elsewhere its
-sentences are removed. Short runs are left alone: phrases such as a greeting
-repeat without being copies.
+From every sentence on, the shortest run of at least ``RUN`` sentences and
+``MIN_WORDS`` words is hashed. A run that occurs more than once stays where it is
+first, in the order of doc_id and place; elsewhere its sentences are removed.
+A sentence of ``LONG`` words is a run by itself. Shorter passages are left alone:
+phrases such as a greeting repeat without being copies.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from clickwork.llm.words import pieces, split_words, window_hashes
 from clickwork.session import shared_dir
 from clickwork.sources.tables import read_table
 
-RUN, MIN_WORDS = 2, 12
+RUN, MIN_WORDS, LONG = 2, 12, 40
 
 _END = re.compile(r"[.!?…。！？]+[\"'»”’)]*\s+|[。！？]+|\n\s*")
 
@@ -34,8 +35,16 @@ def split_sentences(text: str) -> list[str]:
     return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
+def run_lengths(words: list[int], run: int, min_words: int) -> np.ndarray:
+    """Sentences in the run that begins with each sentence, given their words; 0 where the text ends before."""
+    total, start = np.cumsum([0, *words]), np.arange(len(words))
+    ends = np.maximum(start + run, np.searchsorted(total, total[:-1] + min_words))
+    ends = np.where(np.array(words, np.int64) >= LONG, start + 1, ends)
+    return np.where(ends <= len(words), ends - start, 0)
+
+
 def run_hashes(text: str | None, run: int = RUN, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first sentences of all runs with enough words. Case and white space don't matter.
+    """Hashes and first sentences of all runs. Case and white space don't matter.
 
     Sentences without words are passed over, so an empty line within a copy doesn't hide it.
     """
@@ -43,10 +52,12 @@ def run_hashes(text: str | None, run: int = RUN, min_words: int = MIN_WORDS) ->
     places = np.array([i for i, w in enumerate(words) if w], np.int64)
     words = [w for w in words if w]
     hashes = np.fromiter((xxh3_64_intdigest(b" ".join(w)) for w in words), np.uint64, len(words))
-    total = np.cumsum([0, *map(len, words)])
-    found = window_hashes(hashes, run)
-    keep = total[run:] - total[:-run] >= min_words if len(found) else np.empty(0, bool)
-    return found[keep], places[:len(found)][keep]
+    lengths = run_lengths([len(w) for w in words], run, min_words)
+    found = np.zeros(len(lengths), np.uint64)
+    for n in np.unique(lengths[lengths > 0]):  # few, as every sentence has a word
+        at = np.flatnonzero(lengths == n)
+        found[at] = window_hashes(hashes, int(n))[at]
+    return found[lengths > 0], places[lengths > 0]
 
 
 def _as_runs(run: int, min_words: int):
@@ -64,7 +75,7 @@ def _as_runs(run: int, min_words: int):
     return make
 
 
-def _without(run: int):
+def _without(run: int, min_words: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             texts, counts = [], []
@@ -72,9 +83,11 @@ def _without(run: int):
                 gone = 0
                 if text and starts:
                     sentences = split_sentences(text)
-                    filled = [i for i, s in enumerate(sentences) if split_words(s)]
+                    words = [len(split_words(s)) for s in sentences]
+                    filled = [i for i, n in enumerate(words) if n]
+                    lengths = run_lengths([words[i] for i in filled], run, min_words)
                     order = {i: n for n, i in enumerate(filled)}
-                    drop = {i for start in starts for i in filled[order[start]:order[start] + run]}
+                    drop = {i for at in map(order.__getitem__, starts) for i in filled[at:at + lengths[at]]}
                     text, gone = "".join(s for i, s in enumerate(sentences) if i not in drop), len(drop)
                 texts.append(text)
                 counts.append(gone)
@@ -101,7 +114,7 @@ def remove_repeated_sentences(docs: DataFrame, run: int = RUN, min_words: int =
     later = runs.join(repeated, "hash").where(place != F.col("first"))
     starts = later.groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
     return docs.join(starts, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
-        _without(run), "doc_id long, text string, n_removed int")
+        _without(run, min_words), "doc_id long, text string, n_removed int")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from clickwork.session import shared_dir
 from clickwork.sources.tables import read_table
 
 BLOCK_TOKENS = 50_000
+MOST_BLOCKS = 100_000  # of one source, whose blocks are put in order together; larger sources have larger blocks
 SLOTS = 1000
 GRID = 16  # exponents that one pass over the sources tries
 
@@ -91,13 +92,14 @@ def mix_sources(docs: DataFrame, budget: int | None = None, evenness: float = 0.
     weights = shares.withColumn("weight", F.pow("share", F.lit(x)))
     scale = weights.agg(F.sum("weight")).first()[0] or 1.0
     plan = weights.select("__source", "size", (F.col("weight") / scale * budget).alias("quota"),
-                          F.ceil(F.col("size") / BLOCK_TOKENS).alias("blocks"))
+                          F.least(F.ceil(F.col("size") / BLOCK_TOKENS), F.lit(MOST_BLOCKS)).alias("blocks"))
     return _read_in_blocks(rows, counts, plan, cut, seed).select(*names, "n_tokens", "epoch", "slot")
 
 
 def _read_in_blocks(rows: DataFrame, counts: DataFrame, plan: DataFrame, cut: F.Column, seed: int) -> DataFrame:
     """Choose blocks pass by pass; of the block in which a quota ends only the first texts."""
-    blocks = counts.join(plan, "__source").withColumn("__block", cut).groupBy("__source", "__block", "size", "quota").agg(F.sum("n_tokens").alias("tokens"))
+    blocks = counts.join(plan, "__source").withColumn("__block", cut) \
+        .groupBy("__source", "__block", "size", "quota").agg(F.sum("n_tokens").alias("tokens"))
     passes = blocks.withColumn("epoch", F.explode(F.expr("sequence(0, cast(ceil(quota / size) as int) - 1)")))
     order = Window.partitionBy("__source", "epoch").orderBy(F.xxhash64(F.lit(seed), "epoch", "__block"), "__block")
     start = F.col("epoch") * F.col("size") + F.sum("tokens").over(order) - F.col("tokens")

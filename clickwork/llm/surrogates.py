@@ -37,7 +37,7 @@ _FINDERS: list[tuple[str, Callable[[str], bool], re.Pattern]] = [
         r"([^\s\"',;]{6,})")),
     ("ip", lambda t: True, re.compile(
         r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)")),
-    ("card", lambda t: True, re.compile(r"(?<![\d-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])")),
+    ("card", lambda t: True, re.compile(r"(?<![\d-])[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])")),
     ("social", lambda t: "-" in t, re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])")),
     ("phone", lambda t: True, re.compile(
         r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3}(?=[ .-]\d{3}[ .-]\d{4}))"
@@ -101,13 +101,18 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
-    """``(start, end, kind)`` of the values to replace, in order, without overlaps; earlier kinds go first."""
+    """``(start, end, kind)`` of the values to replace, in order, without overlaps; earlier kinds go first.
+
+    A long number is a card number only if its check digit is right; others are order numbers and the like.
+    """
     found: list[tuple[int, int, str]] = []
     digits = _DIGIT.search(text) is not None
     for kind, possible, form in _FINDERS:
         if (digits or kind not in _NEEDS_DIGITS) and possible(text):
             for m in form.finditer(text):
                 start, end = m.span(m.lastindex or 0)
+                if kind == "card" and not _valid_card(m[0]):
+                    continue
                 if all(end <= a or start >= b for a, b, _ in found):
                     found.append((start, end, kind))
     return sorted(found)
