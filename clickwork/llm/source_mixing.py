@@ -22,7 +22,7 @@ from clickwork.session import shared_dir
 from clickwork.sources.tables import read_table
 
 BLOCK_TOKENS = 50_000
-MOST_BLOCKS = 100_000  # of one source, whose blocks are put in order together; larger sources have larger blocks
+MOST_BLOCKS = 1 << 17  # of one source, whose blocks are put in order together; larger sources have larger blocks
 SLOTS = 1000
 GRID = 16  # exponents that one pass over the sources tries
 
@@ -77,7 +77,6 @@ def mix_sources(docs: DataFrame, budget: int | None = None, evenness: float = 0.
     key = F.coalesce(F.col("source").cast("string"), F.lit(""))
     rows = docs.withColumns({"n_tokens": token_count(F.col("text")), "__source": key,
                              "__hash": F.xxhash64(F.lit(seed), "doc_id", "text")})
-    cut = F.pmod(F.shiftrightunsigned("__hash", 20), F.col("blocks"))
 
     folder = shared_dir(docs.sparkSession, "token-counts")
     rows.select("__source", "__hash", "n_tokens").write.parquet(folder)  # so that plans don't read the texts again
@@ -91,15 +90,24 @@ def mix_sources(docs: DataFrame, budget: int | None = None, evenness: float = 0.
     x = _exponent(shares, evenness, max_passes * total / budget if budget else float("inf"))
     weights = shares.withColumn("weight", F.pow("share", F.lit(x)))
     scale = weights.agg(F.sum("weight")).first()[0] or 1.0
+    cells = min(MOST_BLOCKS, 1 << math.ceil(math.log2(max(1.0, total / BLOCK_TOKENS))))
+    wanted = F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(F.lit(1.0), F.col("size") / BLOCK_TOKENS))))
     plan = weights.select("__source", "size", (F.col("weight") / scale * budget).alias("quota"),
-                          F.least(F.ceil(F.col("size") / BLOCK_TOKENS), F.lit(MOST_BLOCKS)).alias("blocks"))
-    return _read_in_blocks(rows, counts, plan, cut, seed).select(*names, "n_tokens", "epoch", "slot")
+                          F.least(wanted, F.lit(cells)).cast("long").alias("blocks"))
+    cell = F.pmod(F.shiftrightunsigned("__hash", 20), F.lit(cells))
+    return _read_in_blocks(rows.withColumn("__cell", cell), counts.withColumn("__cell", cell), plan, seed).select(
+        *names, "n_tokens", "epoch", "slot")
 
 
-def _read_in_blocks(rows: DataFrame, counts: DataFrame, plan: DataFrame, cut: F.Column, seed: int) -> DataFrame:
-    """Choose blocks pass by pass; of the block in which a quota ends only the first texts."""
-    blocks = counts.join(plan, "__source").withColumn("__block", cut) \
-        .groupBy("__source", "__block", "size", "quota").agg(F.sum("n_tokens").alias("tokens"))
+def _read_in_blocks(rows: DataFrame, counts: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """Choose blocks pass by pass; of the block in which a quota ends only the first texts.
+
+    Texts are counted in hash cells before anything is dealt out by source, so a source of any size sends few
+    rows. The numbers of cells and blocks are powers of two, so every cell lies in one block.
+    """
+    cells = counts.groupBy("__source", "__cell").agg(F.sum("n_tokens").alias("tokens")).join(plan, "__source") \
+        .withColumn("__block", F.pmod("__cell", "blocks"))
+    blocks = cells.groupBy("__source", "__block", "size", "quota").agg(F.sum("tokens").alias("tokens"))
     passes = blocks.withColumn("epoch", F.explode(F.expr("sequence(0, cast(ceil(quota / size) as int) - 1)")))
     order = Window.partitionBy("__source", "epoch").orderBy(F.xxhash64(F.lit(seed), "epoch", "__block"), "__block")
     start = F.col("epoch") * F.col("size") + F.sum("tokens").over(order) - F.col("tokens")
@@ -107,8 +115,8 @@ def _read_in_blocks(rows: DataFrame, counts: DataFrame, plan: DataFrame, cut: F.
         "__source", "__block", "epoch", F.least(F.lit(SLOTS - 1), F.floor(F.col("start") / F.col("quota") * SLOTS))
         .cast("int").alias("slot"),
         F.when(F.col("start") + F.col("tokens") > F.col("quota"), F.col("quota") - F.col("start")).alias("room"))
-    placed = rows.join(plan.select("__source", "blocks"), "__source").withColumn("__block", cut).drop("blocks")
-    read = placed.join(chosen, ["__source", "__block"])
+    chosen = cells.select("__source", "__block", "__cell").join(chosen, ["__source", "__block"])
+    read = rows.join(chosen, ["__source", "__cell"])
     whole = read.where("room is null")
     inside = Window.partitionBy("__source", "__block", "epoch").orderBy("__hash").rowsBetween(
         Window.unboundedPreceding, -1)
