@@ -10,47 +10,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwork.operators.encoding import bins_from_edges, exact_edges, fill_missing
-from clickwork.operators.metrics import log_loss, roc_auc
+from clickwork.operators.metrics import log_loss, log_loss_expr, roc_auc
 from clickwork.operators.ranking import exact_rank
 from clickwork.operators.splits import split_holdout
+from clickwork.operators.tuning import fit_trials, stacked_predictions
 from clickwork.session import shared_dir
 from clickwork.sources.delimited import write_headered_csv
 from clickwork.sources.tables import DENSE_FIELDS, SPARSE_FIELDS, read_table
 
 
-def binned_ctr_logistic(spark: SparkSession, sf_dir: str, n_bins: int = 10, seed: int = 42) -> DataFrame:
-    """Logistic regression on one-hot deciles of the 13 counts; per-split metrics.
+ITERATIONS = 30
 
-    Bins and the one-hot encoder are fitted on the training split only. The
-    optimiser's loss after every iteration and the held-out AUC are written
-    beside the result as the learning history.
-    """
+
+def _binned_rows(spark: SparkSession, sf_dir: str, n_bins: int, seed: int) -> DataFrame:
+    """``split, label, features``: one-hot deciles of the 13 counts; bins and encoder are fitted on train only."""
     df = fill_missing(read_table(spark, sf_dir, "display_features").select("row_id", "label", *DENSE_FIELDS),
                       dense=DENSE_FIELDS)
     split = split_holdout(df, "row_id", 0.2, 0.0, seed=seed).cache()
-    train = split.where(F.col("split") == "train")
-    edges = exact_edges(train, "row_id", DENSE_FIELDS, n_bins)
-    binned = split.select("row_id", "label", "split",
-                          *[bins_from_edges(F.col(c), edges[c]).alias(f"{c}_bin") for c in DENSE_FIELDS])
+    edges = exact_edges(split.where("split = 'train'"), "row_id", DENSE_FIELDS, n_bins)
     bin_cols = [f"{c}_bin" for c in DENSE_FIELDS]
+    binned = split.select("label", "split", *[bins_from_edges(F.col(c), edges[c]).alias(f"{c}_bin") for c in DENSE_FIELDS])
     pipe = Pipeline(stages=[
         OneHotEncoder(inputCols=bin_cols, outputCols=[f"{c}_vec" for c in bin_cols], dropLast=False, handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_vec" for c in bin_cols], outputCol="features"),
-        LogisticRegression(regParam=0.0, fitIntercept=True, standardization=False, maxIter=100,
-                           labelCol="label", featuresCol="features")])
-    btrain = binned.where(F.col("split") == "train")
-    model = pipe.fit(btrain)
-    scored = model.transform(binned).select("split", "label", vector_to_array("probability")[1].alias("score")).cache()
-    auc = roc_auc(scored, "label", "score", ["split"])
-    ll = log_loss(scored, "label", "score", ["split"])
-    out = auc.join(ll, "split").select("split", F.col("rows").cast("long"), F.col("positives").cast("long"),
-                                       "auc", "log_loss")
-    history = model.stages[-1].summary.objectiveHistory
-    test_auc = {r["split"]: r["auc"] for r in auc.collect()}.get("test")
-    path = shared_dir(spark, "binned-ctr-history")
-    spark.createDataFrame([(i + 1, float(h), test_auc if i == len(history) - 1 else None) for i, h in enumerate(history)],
-                          "iteration int, train_loss double, test_auc double").write.parquet(path)
-    return out
+        VectorAssembler(inputCols=[f"{c}_vec" for c in bin_cols], outputCol="features")])
+    return pipe.fit(binned.where("split = 'train'")).transform(binned).select("split", "label", "features").cache()
+
+
+def _regression(iterations: int) -> LogisticRegression:
+    return LogisticRegression(regParam=0.0, fitIntercept=True, standardization=False, maxIter=iterations)
+
+
+def learning_curve(rows: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+    """``iteration, train_loss, test_loss, test_auc`` with the weights held after each iteration.
+
+    The optimiser takes the same steps whatever its limit, so a fit that stops after k iterations has the weights
+    of the k-th. The fits run side by side on the cached rows; there are fewer rows if the fit converges sooner.
+    """
+    train = rows.where("split = 'train'")
+    done = max(1, _regression(iterations).fit(train).summary.totalIterations)
+    fits = fit_trials(lambda p: _regression(p["iterations"]), [{"iterations": k + 1} for k in range(done)], train)
+    scored = stacked_predictions(fits, rows, ["split", "label", vector_to_array("probability")[1].alias("score")])
+    scored = scored.withColumnRenamed("trial_no", "iteration").cache()
+    loss = log_loss_expr(F.col("label"), F.col("score"))
+    losses = scored.groupBy("iteration").agg(*[
+        F.avg(F.when(F.col("split") == name, loss)).alias(f"{name}_loss") for name in ("train", "test")])
+    areas = roc_auc(scored.where("split = 'test'"), "label", "score", ["iteration"])
+    return losses.join(areas.select("iteration", F.col("auc").alias("test_auc")), "iteration", "left")
+
+
+def binned_ctr_learning_curve(spark: SparkSession, sf_dir: str, iterations: int = ITERATIONS) -> DataFrame:
+    """Losses and held-out ROC area after every iteration of the binned click regression."""
+    return learning_curve(_binned_rows(spark, sf_dir, 10, 42), iterations)
+
+
+def binned_ctr_logistic(spark: SparkSession, sf_dir: str, n_bins: int = 10, seed: int = 42) -> DataFrame:
+    """Logistic regression on one-hot deciles of the 13 counts; per-split metrics.
+
+    The learning curve is written to the shared folder beside the result.
+    """
+    rows = _binned_rows(spark, sf_dir, n_bins, seed)
+    learning_curve(rows).write.parquet(shared_dir(spark, "binned-ctr-history"))
+    model = _regression(ITERATIONS).fit(rows.where("split = 'train'"))
+    scored = model.transform(rows).select("split", "label", vector_to_array("probability")[1].alias("score")).cache()
+    return roc_auc(scored, "label", "score", ["split"]).join(log_loss(scored, "label", "score", ["split"]), "split").select(
+        "split", F.col("rows").cast("long"), F.col("positives").cast("long"), "auc", "log_loss")
 
 
 SAMPLE_COLUMNS = ["label", *DENSE_FIELDS, *SPARSE_FIELDS]

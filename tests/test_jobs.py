@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwork.operators.metrics import roc_auc
-from clickwork.plans import brands, clicks, display, movies, pages
+from clickwork.plans import binned, brands, clicks, display, movies, pages
 from clickwork.session import shared_dir
 from clickwork.sources.tables import read_table
 from clickwork.streaming import jobs
@@ -97,3 +97,48 @@ def test_page_files(spark, tmp_path):
         (tmp_path / f"{k}.tsv").write_text(head + "\n" + "\t".join(f'"{c}"' for c in cells) + "\n", encoding="utf-8")
     rows = sorted(pages.load_page_files(spark, str(tmp_path)).collect(), key=lambda r: r["urlid"])
     assert [tuple(r) for r in rows] == [("a b c", 1, "x\\y", 2.5, 1), (None, 2, " é ", None, None)]
+
+
+def test_learning_curve_measures_every_iteration(spark, small_dir):
+    curve = [tuple(r) for r in binned.binned_ctr_learning_curve(spark, small_dir, 6).orderBy("iteration").collect()]
+    assert [r[0] for r in curve] == list(range(1, 7)) and all(0 <= r[3] <= 1 and r[2] > 0 for r in curve)
+    losses = [r[1] for r in curve]
+    assert len(set(losses)) == 6 and losses == sorted(losses, reverse=True)
+    early = binned.binned_ctr_learning_curve(spark, small_dir, 2).orderBy("iteration").collect()
+    assert [r["train_loss"] for r in early] == pytest.approx(losses[:2], abs=1e-9)
+
+
+@pytest.mark.parametrize("with_mean", [False, True])
+def test_standardized_features_equal_direct_ones(spark, small_dir, with_mean):
+    raw = {r["urlid"]: r["features"] for r in pages.page_feature_table(spark, small_dir).where("label is not null").collect()}
+    got = {r["urlid"]: r["scaled"] for r in pages.page_standardized_features(spark, small_dir, with_mean).collect()}
+    x = np.array([raw[k] for k in sorted(raw)])
+    spread = x.std(axis=0, ddof=1)
+    want = np.where(spread > 0, (x - with_mean * x.mean(axis=0)) / np.where(spread > 0, spread, 1), 0)
+    assert sorted(got) == sorted(raw)
+    np.testing.assert_allclose(np.array([got[k] for k in sorted(got)]), want, atol=1e-9)
+
+
+def _half_sum(y, predicted):
+    return (np.mean(predicted[y == 1]) + 1 - np.mean(predicted[y == 0])) / 2
+
+
+def test_naive_bayes_equals_its_closed_form(spark, small_dir):
+    data = pages.PageData(spark, small_dir, clamp=True)
+    part = {}
+    for name in ("train", "validation", "test"):
+        rows = data.part(name).collect()
+        part[name] = np.array([r["features"].toArray() for r in rows]), np.array([r["label"] for r in rows])
+    x, y = part["train"]
+    trials = pages.page_naive_bayes_classifier(spark, small_dir).orderBy("trial_no").collect()
+    for t in trials:
+        s = t["smoothing"]
+        sums = np.array([x[y == c].sum(axis=0) for c in (0, 1)]) + s
+        weights = np.log(sums / sums.sum(axis=1, keepdims=True))
+        prior = np.log(np.array([np.sum(y == c) for c in (0, 1)]) + s)
+        for name, value in (("validation", t["auc"]), ("test", t["test_auc"])):
+            if value is not None:
+                features, label = part[name]
+                assert value == pytest.approx(_half_sum(label, (features @ weights.T + prior).argmax(axis=1)))
+    best = max(range(len(trials)), key=lambda i: trials[i]["auc"] or -1)
+    assert [t["chosen"] for t in trials] == [i == best for i in range(len(trials))]
