@@ -105,12 +105,13 @@ def remove_repeated_sentences(docs: DataFrame, run: int = RUN, min_words: int =
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     folder = shared_dir(docs.sparkSession, "sentence-runs")
     (docs.where("doc_id is not null").mapInArrow(_as_runs(run, min_words), "hash long, doc_id long, at int")
-     .write.parquet(folder))
-    runs = docs.sparkSession.read.parquet(folder)
+     .write.parquet(f"{folder}/runs"))
+    runs = docs.sparkSession.read.parquet(f"{folder}/runs")
     place = F.struct("doc_id", "at")
     # partial sums shrink a passage that very many documents share to one row per task
-    repeated = (runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where("first <> last").select("hash", "first"))
+    (runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+     .where("first <> last").select("hash", "first").write.parquet(f"{folder}/repeated"))
+    repeated = docs.sparkSession.read.parquet(f"{folder}/repeated")  # a table, so that the join can split a hot passage
     later = runs.join(repeated, "hash").where(place != F.col("first"))
     starts = later.groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
     return docs.join(starts, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
