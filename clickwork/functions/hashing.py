@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def unit_hash(*parts) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(TWO_POW_32)
 
 
+def unit_hash_of(text: str) -> float:
+    """:func:`unit_hash` of one Python string."""
+    return int(hashlib.md5(text.encode()).hexdigest()[:8], 16) / TWO_POW_32
+
+
 def key_hash(seed, *parts) -> Column:
     """A 60-bit non-negative integer hash of ``seed:parts`` (first 15 MD5 hex digits)."""
     digest = F.md5(_text(str(seed), ":", *parts))

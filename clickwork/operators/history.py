@@ -122,3 +122,33 @@ def earlier_sessions(imps: DataFrame, max_sessions: int = 5, max_items: int = 10
     known = joined.select("imp_id", items.alias("sessions"))
     anonymous = imps.where(F.col("user_id").isNull()).select("imp_id", F.array().cast("array<array<bigint>>").alias("sessions"))
     return known.unionByName(anonymous).withColumn("sess_count", F.size("sessions").cast("int"))
+
+
+def prior_counts(events: DataFrame, fields: dict[str, str], key: str = "imp_id") -> DataFrame:
+    """Rows known before each event that share a value with it: ``<name>_shown`` and ``<name>_clicks``.
+
+    ``fields`` maps a name to a column; ``key`` is unique. A row counts from the moment at which it has both happened
+    and arrived, and only for events strictly later than that. Every row enters one time line for each value twice: as
+    an arrival that adds to the running sums, and as a question that reads them; at equal times questions come first.
+    The time lines are cut into ranges, so a value that a third of all rows share is still spread over many tasks.
+    A null value gives null counts.
+    """
+    happened = F.unix_micros("event_ts")
+    known = F.greatest(happened, F.unix_micros("received_at"))
+    clicked = (F.coalesce(F.col("click"), F.lit(0)) == 1).cast("long")
+    names = F.array(*[F.struct(F.lit(name).alias("name"), F.col(column).cast("string").alias("value"))
+                      for name, column in fields.items()])
+    moments = F.array(
+        F.struct(happened.alias("at"), F.lit(0).alias("arrival"), F.lit(0).cast("long").alias("clicked")),
+        F.struct(known.alias("at"), F.lit(1).alias("arrival"), clicked.alias("clicked")))
+    line = events.select(key, "event_ts", "received_at", "click", F.inline(names)) \
+        .where(F.col("value").isNotNull()).select(key, "name", "value", F.inline(moments))
+    sums = running_totals(line, ["name", "value", "at", "arrival", key],
+                          {"shown": F.col("arrival").cast("long"), "clicks": F.col("clicked")})
+    # the first moment of a value is always a question, so its sums are what came before the value
+    start = sums.groupBy("name", "value").agg(F.min("shown").alias("__s"), F.min("clicks").alias("__c"))
+    asked = sums.where(F.col("arrival") == 0).join(start, ["name", "value"])
+    counts = asked.groupBy(key).agg(*[
+        F.max(F.when(F.col("name") == name, F.col(total) - F.col(base))).alias(f"{name}_{total}")
+        for name in fields for total, base in (("shown", "__s"), ("clicks", "__c"))])
+    return events.select(key).join(counts, key, "left")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwork.functions import vectors as V
-from clickwork.functions.hashing import hash_bucket as hash_bucket_col, unit_hash
+from clickwork.functions.hashing import hash_bucket as hash_bucket_col, unit_hash, unit_hash_of
 from clickwork.operators.embeddings import (attach_vectors, hashed_vector, init_embedding_table,
-                                            row_vectors, standin_table)
+                                            pair_kernel_products, row_vectors, standin_table)
 from clickwork.operators.encoding import (approx_edges, bins_from_edges, field_cardinality, field_vocabulary,
                                           fill_missing, min_max_scale, min_max_state, to_long, apply_vocabulary,
                                           regroup_ids)
@@ -307,7 +308,23 @@ def pairwise_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pairs.select("row_id", "field_i", "field_j", "inner")
 
 
-_DIMS = list(range(1, EMBED_DIM + 1))
+def standin_kernels(fields: int = len(SPARSE_FIELDS), dim: int = EMBED_DIM, shape: str = "matrix") -> np.ndarray:
+    """Fixed kernels K[a][b] = u('k|i|j|a|b') - 0.5 for every pair i < j of fields.
+
+    ``shape`` is ``matrix``, ``diagonal`` (only a = b) or ``number`` (only a = b = 0).
+    """
+    cells = {"matrix": [(a, b) for a in range(dim) for b in range(dim)], "diagonal": [(a, a) for a in range(dim)],
+             "number": [(0, 0)]}[shape]
+    flat = np.array([[unit_hash_of(f"k|{i}|{j}|{a}|{b}") - 0.5 for a, b in cells]
+                     for i in range(1, fields + 1) for j in range(i + 1, fields + 1)])
+    return {"matrix": flat.reshape(-1, dim, dim), "diagonal": flat, "number": flat[:, 0]}[shape]
+
+
+def pairwise_kernel_products(spark: SparkSession, sf_dir: str, shape: str = "matrix") -> DataFrame:
+    """Component-wise and kernel-weighted products of every pair of field embeddings, as lists for each row."""
+    rv = display_row_vectors(display_table(spark, sf_dir))
+    return pair_kernel_products(rv, "row_id", standin_kernels(shape=shape))
+
 
 BI_INTERACTION_SQL = f"""
 WITH {_LONG_SQL},

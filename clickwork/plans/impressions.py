@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from clickwork.functions import vectors as V
 from clickwork.operators.embeddings import hashed_vector
 from clickwork.operators.encoding import field_vocabulary, to_long
-from clickwork.operators.history import (click_histories, earlier_sessions, session_summaries, sessionize)
+from clickwork.operators.history import (click_histories, earlier_sessions, prior_counts, session_summaries,
+                                          sessionize)
 from clickwork.operators.ranking import exact_rank
 from clickwork.operators.splits import split_weighted
 from clickwork.functions.hashing import key_hash
@@ -199,6 +200,31 @@ FROM d LEFT JOIN per USING (imp_id)
 """
 
 
+PRIOR_FIELDS = {"ad": "ad_id", "site": "site_id", "user": "user_id"}
+
+
+def impression_prior_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often the ad, site and user of each impression had been shown and clicked by then.
+
+    Only impressions that had arrived before it count, as a model in production would know no others.
+    """
+    return prior_counts(distinct_impressions(impressions(spark, sf_dir)), PRIOR_FIELDS)
+
+
+def _prior_clicks_sql() -> str:
+    counts = ", ".join(
+        f"""CASE WHEN x.{c} IS NOT NULL THEN (SELECT count(*) FROM d p WHERE p.{c} = x.{c} AND p.known < x.event_ts) END AS {n}_shown,
+       CASE WHEN x.{c} IS NOT NULL THEN (SELECT count(*) FROM d p WHERE p.{c} = x.{c} AND p.known < x.event_ts AND p.click = 1) END AS {n}_clicks"""
+        for n, c in PRIOR_FIELDS.items())
+    return f"""
+WITH d AS (SELECT DISTINCT imp_id, ad_id, site_id, user_id, click, event_ts, greatest(event_ts, received_at) AS known FROM ad_impressions)
+SELECT imp_id, {counts} FROM d x
+"""
+
+
+PRIOR_CLICKS_SQL = _prior_clicks_sql()
+
+
 def ad_catalogue(imps: DataFrame) -> DataFrame:
     """Distinct ads with their category and a dense 0-based index."""
     ads = imps.groupBy("ad_id").agg(F.min("ad_category").alias("ad_category"))
