@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwork.operators.ranking import exact_rank
+from clickwork.operators.tuning import choose, fit_trials, stacked_predictions
 from clickwork.session import shared_dir
-from clickwork.sources.models import latest, model_folder, publish, save_new
+from clickwork.sources.models import latest, model_folder, publish, table_fingerprint
 from clickwork.sources.tables import read_table
 
 
@@ -104,8 +103,8 @@ SELECT user_id, item_id, m.r AS rating, m.t AS rated_at, item_id IN (SELECT item
 """
 
 
-def _als() -> ALS:
-    return ALS(rank=10, maxIter=10, regParam=0.01, userCol="u", itemCol="i", ratingCol="rating",
+def _als(rank: int = 10, regularisation: float = 0.01) -> ALS:
+    return ALS(rank=rank, maxIter=10, regParam=regularisation, userCol="u", itemCol="i", ratingCol="rating",
                seed=42, coldStartStrategy="nan", nonnegative=False)
 
 
@@ -126,8 +125,8 @@ class FittedFactors:
 
 
 def fitted_als(spark: SparkSession, sf_dir: str) -> FittedFactors:
-    """Fit on all prepared pairs once per input folder; saved without overwriting, then reloaded."""
-    registry = model_folder(spark, "movie-als", os.path.abspath(sf_dir))
+    """Fit on all prepared pairs once per state of the table; saved without overwriting, then reloaded."""
+    registry = model_folder(spark, "movie-als", table_fingerprint(ratings(spark, sf_dir)))
     if latest(spark, registry) is None:
         folder = shared_dir(spark, "movie-als")
         prepared = prepared_ratings(spark, sf_dir)
@@ -135,7 +134,7 @@ def fitted_als(spark: SparkSession, sf_dir: str) -> FittedFactors:
         id_index(prepared, "item_id", "i").write.parquet(f"{folder}/items")
         users, items = spark.read.parquet(f"{folder}/users"), spark.read.parquet(f"{folder}/items")
         train = prepared.join(users, "user_id").join(items, "item_id").select("u", "i", F.col("rating").cast("float"))
-        save_new(_als().fit(train), f"{folder}/model")
+        _als().fit(train).write().save(f"{folder}/model")
         publish(spark, registry, folder)
     folder = latest(spark, registry)
     return FittedFactors(ALSModel.load(f"{folder}/model"), spark.read.parquet(f"{folder}/users"),
@@ -204,3 +203,56 @@ def movie_rating_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pred.select("user_id", "item_id", "rating",
                        F.col("prediction").cast("double").alias("prediction"),
                        (F.col("prediction").cast("double") - F.col("rating")).alias("error"))
+
+
+FACTOR_GRID = [{"rank": k, "regularisation": r} for k in (5, 10, 20) for r in (0.01, 0.1, 1.0)]
+
+
+def ratings_by_time(prepared: DataFrame) -> DataFrame:
+    """``part``: the earliest 80% of the ratings are train, the next 10% validation, the latest 10% test."""
+    timed = prepared.withColumn("__at", F.unix_micros("rated_at"))
+    ranked = exact_rank(timed, ["__at", "user_id", "item_id"], rank_col="__r", total_col="__n")
+    before = lambda tenths: F.col("__r") < F.floor(F.col("__n") * tenths / 10)
+    part = F.when(before(8), "train").when(before(9), "validation").otherwise("test")
+    return ranked.select("user_id", "item_id", "rating", part.alias("part"))
+
+
+def movie_factor_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Nine factorisations fitted on earlier ratings and judged on later ones, as they would be used.
+
+    The chosen one is saved with its id indexes. Ratings of users or items without an earlier rating are predicted as
+    the mean earlier rating, which is also the baseline.
+    """
+    folder = shared_dir(spark, "movie-tuning")
+    ratings_by_time(prepared_ratings(spark, sf_dir)).write.parquet(f"{folder}/ratings")
+    rows = spark.read.parquet(f"{folder}/ratings")
+    train = rows.where("part = 'train'")
+    for column, index in (("user_id", "u"), ("item_id", "i")):
+        id_index(train, column, index).write.parquet(f"{folder}/{column}")
+    indexed = rows
+    for column, index in (("user_id", "u"), ("item_id", "i")):
+        ids = spark.read.parquet(f"{folder}/{column}")
+        indexed = indexed.join(ids, column, "left").withColumn(index, F.coalesce(index, F.lit(-1)))
+    indexed = indexed.select("u", "i", F.col("rating").cast("float").alias("rating"), "part").cache()
+    mean = train.agg(F.avg("rating")).first()[0]
+    fits = fit_trials(lambda p: _als(**p), FACTOR_GRID, indexed.where("part = 'train'").drop("part"), parallelism=4)
+
+    def squared_error(prediction):
+        known = F.when(~F.isnan(prediction), prediction.cast("double"))
+        return F.pow(F.coalesce(known, F.lit(mean)) - F.col("rating"), 2)
+
+    judged = stacked_predictions(fits, indexed.where("part = 'validation'"),
+                                 [squared_error(F.col("prediction")).alias("error")])
+    errors = {r["trial_no"]: r["rmse"] for r in judged.groupBy("trial_no").agg(F.sqrt(F.avg("error")).alias("rmse")).collect()}
+    trials = [{**p, "rmse": errors.get(i + 1)} for i, p in enumerate(FACTOR_GRID)]
+    best = choose(trials, "rmse", higher_is_better=False)
+    fits[best][1].write().save(f"{folder}/model")
+    test = fits[best][1].transform(indexed.where("part = 'test'")).agg(
+        F.sqrt(F.avg(squared_error(F.col("prediction")))).alias("chosen"),
+        F.sqrt(F.avg(F.pow(F.lit(mean) - F.col("rating"), 2))).alias("baseline")).first()
+    indexed.unpersist()
+    return spark.createDataFrame(
+        [(i + 1, t["rank"], t["regularisation"], t["rmse"], i == best, test["chosen"] if i == best else None, test["baseline"])
+         for i, t in enumerate(trials)],
+        "trial_no int, rank int, regularisation double, validation_rmse double, chosen boolean, test_rmse double, "
+        "baseline_rmse double")

@@ -27,8 +27,14 @@ def read_headered(spark: SparkSession, path: str, sep: str = "\t", drop_quotes:
 
 
 def read_click_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headered CSV with a declared schema; an empty cell is missing."""
-    return spark.read.schema(schema).option("header", True).option("nullValue", "").csv(path)
+    """Headered CSV with a declared schema; an empty cell is missing.
+
+    Reading fails if a file's header differs from the schema.
+    """
+    rows = (spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("escape", '"')
+            .option("nullValue", "").csv(path))
+    return rows.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                         else F.col(f.name) for f in schema])
 
 
 def read_ragged(spark: SparkSession, path: str, names: Sequence[str], sep: str = " ") -> DataFrame:
@@ -45,4 +51,21 @@ def write_headered_csv(df: DataFrame, path: str, header: Sequence[str]) -> None:
     if len(header) != len(df.columns):
         raise ValueError(f"header has {len(header)} names but rows have {len(df.columns)} fields")
     out = df.toDF(*header)
-    out.write.option("header", True).option("nullValue", "").option("emptyValue", "").csv(path)
+    (out.write.option("header", True).option("nullValue", "").option("emptyValue", "").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def import_click_log(spark: SparkSession, path: str, schema: T.StructType, folder: str, sep: str = "\t") -> DataFrame:
+    """Turn headerless lines into headered CSV files and return these as a typed table.
+
+    ``folder`` receives ``log`` (the CSV files) and ``quarantine`` (lines with another number of cells than the schema
+    has columns, unchanged). Cells are split by ``sep`` alone: quotes, commas and outer spaces belong to the values. An
+    empty cell is null, and so is a cell that is no number in a column of numbers.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    cells = F.split("value", f"\\Q{sep}\\E", -1)
+    complete = F.size(cells) == len(schema)
+    lines.where(~complete).write.text(f"{folder}/quarantine")
+    write_headered_csv(lines.where(complete).select(*[cells[i].alias(n) for i, n in enumerate(schema.names)]),
+                       f"{folder}/log", schema.names)
+    return read_click_log(spark, f"{folder}/log", schema)

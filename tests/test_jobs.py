@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwork.operators.metrics import roc_auc
+from clickwork.operators.embeddings import pair_kernel_products
 from clickwork.plans import binned, brands, clicks, display, movies, pages
 from clickwork.session import shared_dir
+from clickwork.sources.delimited import import_click_log, read_click_log
 from clickwork.sources.tables import read_table
 from clickwork.streaming import jobs
 
@@ -142,3 +144,55 @@ def test_naive_bayes_equals_its_closed_form(spark, small_dir):
                 assert value == pytest.approx(_half_sum(label, (features @ weights.T + prior).argmax(axis=1)))
     best = max(range(len(trials)), key=lambda i: trials[i]["auc"] or -1)
     assert [t["chosen"] for t in trials] == [i == best for i in range(len(trials))]
+
+
+def test_log_import_keeps_text_and_sets_broken_lines_aside(spark, tmp_path):
+    (tmp_path / "raw.txt").write_text('1\t2.5\ta "b", c\n2\tNaN\t x\\ \n3\t\t\n4\t1\n5\t1\tx\ty\n6\tno\t"q"\n', encoding="utf-8")
+    schema = "id long, x double, t string"
+    got = import_click_log(spark, str(tmp_path / "raw.txt"), spark.createDataFrame([], schema).schema, str(tmp_path / "out"))
+    rows = {r["id"]: (r["x"], r["t"]) for r in got.collect()}
+    assert math.isnan(rows.pop(2)[0]) and got.where("id = 2").first()["t"] == " x\\ "
+    assert rows == {1: (2.5, 'a "b", c'), 3: (None, None), 6: (None, '"q"')}
+    assert sorted(r["value"] for r in spark.read.text(str(tmp_path / "out" / "quarantine")).collect()) == ["4\t1", "5\t1\tx\ty"]
+    other = spark.createDataFrame([], "id long, y double, t string").schema
+    with pytest.raises(Exception, match="header"):
+        read_click_log(spark, str(tmp_path / "out" / "log"), other).collect()
+
+
+def test_pair_kernels(spark, small_dir):
+    two = spark.createDataFrame([(7, [[1.0, 2.0], [3.0, 4.0]])], "row_id long, vectors array<array<double>>")
+    for kernel, want in (([[[1, 0], [1, 1]]], 15), ([[1, 2]], 19), ([2], 22)):
+        row = pair_kernel_products(two, "row_id", np.array(kernel, dtype=float)).first()
+        assert (row["row_id"], row["elementwise"], row["kernel"]) == (7, [[3.0, 8.0]], [want])
+    got = {r["row_id"]: np.array(r["elementwise"]) for r in display.pairwise_kernel_products(spark, small_dir).collect()}
+    pooled = display.bi_interaction(spark, small_dir).collect()
+    assert len(pooled) == len(got)
+    for r in pooled:
+        np.testing.assert_allclose(got[r["row_id"]].sum(axis=0), r["vector"], atol=1e-9)
+
+
+def test_factor_tuning_judges_later_ratings(spark, small_dir):
+    trials = movies.movie_factor_tuning(spark, small_dir).orderBy("trial_no").collect()
+    assert [(t["rank"], t["regularisation"]) for t in trials] == [(k, r) for k in (5, 10, 20) for r in (0.01, 0.1, 1.0)]
+    best = min(trials, key=lambda t: t["validation_rmse"])
+    assert [t["chosen"] for t in trials] == [t is best for t in trials]
+    latest = sorted(((r["rated_at"], r["user_id"], r["item_id"], r["rating"])
+                     for r in movies.prepared_ratings(spark, small_dir).collect()))
+    ratings = np.array([r[3] for r in latest])
+    n = len(ratings)
+    baseline = np.sqrt(np.mean((ratings[9 * n // 10:] - ratings[:8 * n // 10].mean()) ** 2))
+    assert best["test_rmse"] > 0 and {round(t["baseline_rmse"], 9) for t in trials} == {round(float(baseline), 9)}
+
+
+def test_backtest_trains_on_what_had_arrived(spark, small_dir):
+    log = {r["imp_id"]: r for r in read_table(spark, small_dir, "ad_impressions").select(
+        "imp_id", "click", F.unix_micros("event_ts").alias("at"), F.unix_micros("received_at").alias("got")).collect()}.values()
+    days = {r["day"]: r for r in clicks.impression_ctr_backtest(spark, small_dir, buckets=1024).collect()}
+    assert days
+    for day, row in days.items():
+        start = (day.toordinal() - 719163) * clicks.MICROS_PER_DAY
+        train = [r["click"] == 1 for r in log if max(r["at"], r["got"]) < start]
+        test = np.array([r["click"] == 1 for r in log if start <= r["at"] < start + clicks.MICROS_PER_DAY])
+        assert (row["train_rows"], row["test_rows"], row["clicks"]) == (len(train), len(test), test.sum())
+        p = np.mean(train)
+        assert row["baseline_loss"] == pytest.approx(-np.where(test, np.log(p), np.log(1 - p)).mean())
