@@ -45,6 +45,11 @@ def to_long(df: DataFrame, key: str | Sequence[str], fields: Sequence[str], keep
     return df.select(*keys, *keep, F.inline(entries))
 
 
+def field_values(long_df: DataFrame) -> DataFrame:
+    """Every distinct (field, value); for tables that need no ids."""
+    return long_df.select("field", "value").distinct()
+
+
 def field_vocabulary(long_df: DataFrame, start: int = 0, with_counts: bool = True) -> DataFrame:
     """Per field, every distinct value with ``id`` = start + its rank in byte order.
 
@@ -71,19 +76,15 @@ def field_cardinality(vocab: DataFrame, fields: Sequence[str]) -> DataFrame:
                          F.coalesce(F.sum("cardinality").over(w), F.lit(0)).cast("long").alias("offset"))
 
 
-def apply_vocabulary(long_df: DataFrame, vocab: DataFrame, unknown_id: int | None = None) -> DataFrame:
-    """Attach ``id`` to long rows; values missing from the vocabulary get ``unknown_id``."""
-    v = vocab.select("field", "value", "id")
-    joined = long_df.join(v, ["field", "value"], "left")
-    if unknown_id is not None:
-        joined = joined.withColumn("id", F.coalesce(F.col("id"), F.lit(unknown_id).cast("long")))
-    return joined
+def attach_ids(df: DataFrame, vocab: DataFrame, fields: Sequence[str], suffix: str = "_id") -> DataFrame:
+    """Add ``<field>_id`` for every field by joining the wide rows to each field's part of a stored vocabulary.
 
-
-def regroup_ids(long_ids: DataFrame, key: str, fields: Sequence[str], suffix: str = "_id") -> DataFrame:
-    """Long (key, field, id) back to one row per key with a column per field."""
-    aggs = [F.max(F.when(F.col("field") == f, F.col("id"))).alias(f"{f}{suffix}") for f in fields]
-    return long_ids.groupBy(key).agg(*aggs)
+    Spark broadcasts the parts that are small, so only fields with very many values shuffle the rows.
+    """
+    for f in fields:
+        part = vocab.where(F.col("field") == f).select(F.col("value").alias(f"__{f}"), F.col("id").alias(f"{f}{suffix}"))
+        df = df.join(part, F.col(f) == F.col(f"__{f}"), "left").drop(f"__{f}")
+    return df
 
 
 def min_max_state(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from clickwork.operators.encoding import bins_from_edges, exact_edges, fill_missing
 from clickwork.operators.metrics import log_loss, log_loss_expr, roc_auc
-from clickwork.operators.ranking import exact_rank
 from clickwork.operators.splits import split_holdout
 from clickwork.operators.tuning import fit_trials, stacked_predictions
 from clickwork.session import shared_dir
@@ -84,9 +83,10 @@ def display_log_sample_split(spark: SparkSession, sf_dir: str, train_rows: int =
     """The first rows by row_id as a training sample and the next ones as a test
     sample, each written as headered CSV; returns what each file holds."""
     df = read_table(spark, sf_dir, "display_features")
-    ranked = exact_rank(df, [F.col("row_id")], rank_col="__r", total_col=None)
-    sample = F.when(F.col("__r") < train_rows, F.lit("train")).when(F.col("__r") < train_rows + test_rows, F.lit("test"))
-    tagged = ranked.withColumn("sample", sample).where(F.col("sample").isNotNull()).cache()
+    ids = df.select("row_id").orderBy("row_id")
+    last = [ids.limit(n).agg(F.max("row_id")).first()[0] for n in (train_rows, train_rows + test_rows)]
+    sample = F.when(F.col("row_id") <= F.lit(last[0]), F.lit("train")).otherwise(F.lit("test"))
+    tagged = df.where(F.col("row_id") <= F.lit(last[1])).withColumn("sample", sample).cache()
     out = shared_dir(spark, "display-samples")
     for name in ("train", "test"):
         part = tagged.where(F.col("sample") == name).orderBy("row_id").select(*SAMPLE_COLUMNS)

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from clickwork.functions import vectors as V
 from clickwork.functions.hashing import hash_bucket as hash_bucket_col, unit_hash, unit_hash_of
 from clickwork.operators.embeddings import (attach_vectors, hashed_vector, init_embedding_table,
-                                            pair_kernel_products, row_vectors, standin_table)
-from clickwork.operators.encoding import (approx_edges, bins_from_edges, field_cardinality, field_vocabulary,
-                                          fill_missing, min_max_scale, min_max_state, to_long, apply_vocabulary,
-                                          regroup_ids)
+                                            pair_kernel_products, pooled_interactions, row_vectors, standin_table)
+from clickwork.operators.encoding import (approx_edges, attach_ids, bins_from_edges, field_cardinality, field_values,
+                                          field_vocabulary, fill_missing, min_max_scale, min_max_state, to_long)
 from clickwork.operators.splits import split_holdout
 from clickwork.session import shared_dir
 from clickwork.sources.tables import DENSE_FIELDS, SPARSE_FIELDS, read_table
@@ -36,6 +35,16 @@ def display_vocabulary(df: DataFrame, start: int = 0) -> DataFrame:
     return field_vocabulary(filled_long(df), start=start)
 
 
+def stored_vocabulary(filled: DataFrame, folder: str) -> DataFrame:
+    """Write the vocabularies of the categorical fields, one folder per field, and read them back.
+
+    Each file holds up to a million values of one field.
+    """
+    vocab = field_vocabulary(to_long(filled, "row_id", SPARSE_FIELDS))
+    vocab.repartition("field", F.floor(F.col("id") / 1_000_000)).write.partitionBy("field").parquet(folder)
+    return filled.sparkSession.read.parquet(folder)
+
+
 # ---------------------------------------------------------------- cardinality
 
 def display_field_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,17 +74,12 @@ FROM f JOIN card USING (field)
 
 def display_one_hot_indices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sorted global one-hot positions (offset + id per field) of each row's values."""
-    df = display_table(spark, sf_dir)
-    long_df = filled_long(df)
-    vocab = field_vocabulary(long_df)
-    card = field_cardinality(vocab, SPARSE_FIELDS)
-    # 26 rows: the total width rides along with every field's offset
-    offsets = card.select("field", "offset", F.sum("cardinality").over(Window.partitionBy()).alias("width"))
-    coded = apply_vocabulary(long_df, vocab).join(F.broadcast(offsets), "field")
-    grouped = coded.groupBy("row_id").agg(
-        F.array_sort(F.collect_list(F.col("offset") + F.col("id"))).alias("indices"),
-        F.first("width").cast("long").alias("width"))
-    return grouped
+    rows = fill_missing(display_table(spark, sf_dir).select("row_id", *SPARSE_FIELDS), sparse=SPARSE_FIELDS)
+    vocab = stored_vocabulary(rows, shared_dir(spark, "display-vocabulary"))
+    card = field_cardinality(vocab, SPARSE_FIELDS).orderBy("position").collect()  # one row per field
+    places = [F.col(f"{c['field']}_id") + F.lit(c["offset"]) for c in card]
+    width = F.lit(sum(c["cardinality"] for c in card)).cast("long")
+    return attach_ids(rows, vocab, SPARSE_FIELDS).select("row_id", F.array(*places).alias("indices"), width.alias("width"))
 
 
 ONE_HOT_INDICES_SQL = f"""
@@ -96,29 +100,18 @@ GROUP BY row_id
 
 # ------------------------------------------------------------ feature encoding
 
-def encode_display(df: DataFrame, out_dir: str | None = None) -> DataFrame:
+def encode_display(df: DataFrame, out_dir: str) -> DataFrame:
     """Fill gaps, index categories by sorted value and min-max scale the counts.
 
-    When ``out_dir`` is given the vocabularies are written there first (one
-    folder per field) and read back for the encoding, so they are computed
-    once; the encoded table is written too and read back, so the returned
-    DataFrame no longer carries the encoding lineage.
+    ``out_dir`` receives the vocabularies and the encoded table, which is read back.
     """
-    spark = df.sparkSession
     filled = fill_missing(df, sparse=SPARSE_FIELDS, dense=DENSE_FIELDS)
-    long_df = to_long(filled, "row_id", SPARSE_FIELDS)
-    vocab = field_vocabulary(long_df)
-    if out_dir is not None:
-        vocab.write.partitionBy("field").parquet(f"{out_dir}/vocabulary")
-        vocab = spark.read.parquet(f"{out_dir}/vocabulary")
-    ids = regroup_ids(apply_vocabulary(long_df, vocab), "row_id", SPARSE_FIELDS)
+    vocab = stored_vocabulary(filled, f"{out_dir}/vocabulary")
     state = min_max_state(filled, DENSE_FIELDS)
-    dense = filled.select("row_id", "label", *[min_max_scale(F.col(c), *state[c]).alias(c) for c in DENSE_FIELDS])
-    encoded = dense.join(ids, "row_id").select("row_id", "label", *[f"{c}_id" for c in SPARSE_FIELDS], *DENSE_FIELDS)
-    if out_dir is None:
-        return encoded
+    encoded = attach_ids(filled, vocab, SPARSE_FIELDS).select(
+        "row_id", "label", *[f"{c}_id" for c in SPARSE_FIELDS], *[min_max_scale(F.col(c), *state[c]).alias(c) for c in DENSE_FIELDS])
     encoded.write.parquet(f"{out_dir}/encoded")
-    return spark.read.parquet(f"{out_dir}/encoded")
+    return df.sparkSession.read.parquet(f"{out_dir}/encoded")
 
 
 def display_feature_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -183,12 +176,12 @@ def hash_bucket(spark: SparkSession, sf_dir: str, num_buckets: int = 1_000_000,
 
 def display_embedding_standin(df: DataFrame) -> DataFrame:
     """The fixed width-8 table e(f, v)_j = u('e|f|v|j') - 0.5 over the log's values."""
-    return standin_table(display_vocabulary(df), "e", EMBED_DIM)
+    return standin_table(field_values(filled_long(df)), "e", EMBED_DIM)
 
 
 def display_row_vectors(df: DataFrame) -> DataFrame:
     long_df = filled_long(df)
-    table = standin_table(field_vocabulary(long_df, with_counts=False), "e", EMBED_DIM)
+    table = standin_table(field_values(long_df), "e", EMBED_DIM)
     return row_vectors(attach_vectors(long_df, table), "row_id")
 
 
@@ -196,7 +189,7 @@ def embedding_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row's categorical values joined to their embedding vectors (long form)."""
     df = display_table(spark, sf_dir)
     long_df = filled_long(df)
-    table = standin_table(field_vocabulary(long_df, with_counts=False), "e", EMBED_DIM)
+    table = standin_table(field_values(long_df), "e", EMBED_DIM)
     return attach_vectors(long_df, table).select("row_id", "field", "position", "vector")
 
 
@@ -247,7 +240,7 @@ SELECT row_id, field, list_transform({_dense_vec_sql()}, lambda w: w * x) AS vec
 
 def linear_weights(df: DataFrame) -> DataFrame:
     """Stand-in per-value weights w(f, v) = u('w|f|v') - 0.5 over the log's values."""
-    vocab = display_vocabulary(df).select("field", "value")
+    vocab = field_values(filled_long(df))
     return vocab.select("field", "value", (unit_hash("w|", F.col("field"), "|", F.col("value")) - F.lit(0.5)).alias("weight"))
 
 
@@ -291,14 +284,12 @@ SELECT row_id, ds + ws AS logit, 1.0 / (1.0 + exp(-(ds + ws))) AS probability FR
 
 def bi_interaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pooled pairwise interaction vector 0.5((sum e)^2 - sum e^2) per row."""
-    rv = display_row_vectors(display_table(spark, sf_dir))
-    return rv.select("row_id", V.bi_interaction(F.col("vectors"), EMBED_DIM).alias("vector"))
+    return pooled_interactions(embedding_lookup(spark, sf_dir), "row_id", EMBED_DIM)
 
 
 def fm_interaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Factorisation-machine pair term: sum of inner products over field pairs."""
-    rv = display_row_vectors(display_table(spark, sf_dir))
-    return rv.select("row_id", V.fm_term(F.col("vectors"), EMBED_DIM).alias("fm"))
+    return bi_interaction(spark, sf_dir).select("row_id", V.vec_total(F.col("vector")).alias("fm"))
 
 
 def pairwise_products(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -418,5 +409,5 @@ def approx_roc_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
 def init_embeddings(spark: SparkSession, sf_dir: str, embedding_size: int | str = 8,
                     init_std: float = 1e-4, seed: int = 1024) -> DataFrame:
     """Initial embedding table: a reproducible N(0, init_std) vector per field value."""
-    vocab = display_vocabulary(display_table(spark, sf_dir)).select("field", "value")
+    vocab = field_values(filled_long(display_table(spark, sf_dir)))
     return init_embedding_table(vocab, embedding_size, init_std, seed)
