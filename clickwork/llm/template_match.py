@@ -2,7 +2,8 @@
 
 Texts are compared as templates: numbers, quantities, units and names become
 typed placeholders. Windows of ``WIDTH`` template words are hashed and joined
-with those of the benchmark. What stood in the placeholders decides the rest: in
+with those of the benchmark. So are windows of the plain words, whatever their
+case: text in capitals or full of numbers is found as well. What stood in the placeholders decides the rest: in
 a copy with new parameters every old value has one new value wherever it occurs,
 while a chance match of templates mixes them up.
 """
@@ -40,6 +41,9 @@ zero one two three four five six seven eight nine ten eleven twelve thirteen fou
 eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
 """.split())
 
+#: Units that are more often ordinary words; they don't make a window poor in text.
+_COMMON_UNITS = np.array([xxh3_64_intdigest(u) >> 4 for u in ("a", "in", "s", "second")], np.uint64)
+
 _WORD, _NUMBER, _UNIT, _QUANTITY, _NAME = range(5)
 _EDGES = ".,;:!?\"'()[]{}«»“”„‘’¿¡"
 _QUANTITY_FORM = re.compile(r"[+\-$€£]?\d[\d.,:/]*([^\d\W]*|[%°$€£]\w?)")
@@ -66,47 +70,60 @@ class _Codes(dict):
         return code
 
 
-def template(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the template words, and of the values in placeholders (0 elsewhere).
+def readings(text: str | None, codes: _Codes) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the template words, and of the values in placeholders (0 elsewhere), in three readings.
 
-    A name is a capitalised word that doesn't begin a sentence.
+    The first has placeholders for numbers, units and names, where a name is a capitalised word that doesn't
+    begin a sentence. The second takes names as words, since capitals mean nothing in a title or a text in
+    capitals. The third has no placeholders.
     """
     words = text.split() if text else []
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     kind = (code >> np.uint64(2)).astype(np.int64) & 3
     inside = ~np.r_[True, (code[:-1] & np.uint64(1)) == 1][:len(code)]
-    kind[(kind == _WORD) & inside & (code & np.uint64(2) > 0)] = _NAME
+    named = np.where((kind == _WORD) & inside & (code & np.uint64(2) > 0), _NAME, kind)
     value = code >> np.uint64(4)
-    return np.where(kind > 0, _PLACEHOLDERS[kind], value), np.where(kind > 0, value, np.uint64(0))
+    return [(np.where(k > 0, _PLACEHOLDERS[k], value), np.where(k > 0, value, np.uint64(0)))
+            for k in (named, kind, np.zeros_like(kind))]
+
+
+def _tells_enough(values: np.ndarray) -> bool:
+    """Whether a window is more than placeholders, which would say nothing about the text."""
+    return np.count_nonzero(values) - np.count_nonzero(np.isin(values, _COMMON_UNITS)) <= WIDTH // 2
 
 
 def _windows(known: np.ndarray | None):
-    """Rows ``id, hash, at, slots`` of the windows; only those whose bit is set in ``known``, if given."""
+    """Rows ``id, hash, at, slots, named`` of the windows that tell enough; or, given ``known``, of those whose bit is set.
+
+    ``named`` marks windows of the first reading. Later readings add only windows that differ from it.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _Codes()
         bits = None if known is None else np.unpackbits(known.value, bitorder="little")
         for batch in pieces(batches):
-            ids, hashes, places, slots = [], [], [], []
+            ids, hashes, places, slots, named = [], [], [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words, values = template(text, codes)
-                h = window_hashes(words, WIDTH)
-                if bits is not None:
-                    at = np.flatnonzero(bits[(h >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)])
-                else:
-                    at = np.arange(len(h))
-                # windows of little more than placeholders say nothing about the text
-                at = [int(i) for i in at if np.count_nonzero(values[i:i + WIDTH]) <= WIDTH // 2]
-                ids += [key] * len(at)
-                hashes += h[at].view(np.int64).tolist() if at else []
-                places += at
-                slots += [values[i:i + WIDTH].view(np.int64).tolist() for i in at]
+                before = None
+                for words, values in readings(text, codes):
+                    h = window_hashes(words, WIDTH)
+                    fresh = np.ones(len(h), bool) if before is None else h != before
+                    if bits is not None:
+                        at = np.flatnonzero(fresh & (bits[(h >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)] > 0)).tolist()
+                    else:
+                        at = [i for i in np.flatnonzero(fresh).tolist() if _tells_enough(values[i:i + WIDTH])]
+                    ids += [key] * len(at)
+                    hashes += h[at].view(np.int64).tolist() if at else []
+                    places += at
+                    slots += [values[i:i + WIDTH].view(np.int64).tolist() for i in at]
+                    named += [before is None] * len(at)
+                    before = h
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(hashes, pa.int64()), pa.array(places, pa.int32()),
-                 pa.array(slots, pa.list_(pa.int64()))], ["id", "hash", "at", "slots"])
+                 pa.array(slots, pa.list_(pa.int64())), pa.array(named, pa.bool_())], ["id", "hash", "at", "slots", "named"])
     return run
 
 
-_SCHEMA = "id long, hash long, at int, slots array<long>"
+_SCHEMA = "id long, hash long, at int, slots array<long>, named boolean"
 
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:
@@ -125,8 +142,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, matched_words, item_words, same_values``: benchmark items that documents contain.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are
-    ignored. A document contains an item if they share ``MATCHED_WORDS`` template words in windows at one
-    distance, or all windows of a shorter item, and the values in the placeholders correspond one to one.
+    ignored. A document contains an item if they share ``MATCHED_WORDS`` words or template words in windows at
+    one distance, or all windows of a shorter item, and the values in the placeholders correspond one to one.
     ``same_values`` is false for copies with changed values. Repeated rows count once. Null texts, and items
     of fewer than ``WIDTH`` words, match nothing.
     """
@@ -135,20 +152,24 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.where("item_id is not null").mapInArrow(_windows(None), _SCHEMA).distinct()
     known = spark.sparkContext.broadcast(_bitmap(items))
     found = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-             .mapInArrow(_windows(known), _SCHEMA).distinct())
-    items = items.select("hash", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("old"))
+             .mapInArrow(_windows(known), _SCHEMA).drop("named").distinct())
+    items = items.select("hash", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("old"), "named")
+    template_at = F.when(F.col("named"), F.col("item_at"))
     lengths = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"),
+                                           F.countDistinct(template_at).alias("templates"),
                                            (F.max("item_at") + WIDTH).alias("item_words"))
     pairs = found.join(items, "hash").withColumnRenamed("id", "doc_id")
     swaps = F.filter(F.arrays_zip("old", "slots"), lambda x: x["old"] != 0)
     aligned = pairs.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.countDistinct("item_at").alias("matched"),
+        F.countDistinct("item_at").alias("matched"), F.countDistinct(template_at).alias("matched_templates"),
         F.array_distinct(F.flatten(F.collect_set(swaps))).alias("swaps"))
     olds, news = F.array_distinct(F.col("swaps.old")), F.array_distinct(F.col("swaps.slots"))
     one_to_one = (F.size(olds) == F.size("swaps")) & (F.size(news) == F.size("swaps"))
     same = ~F.exists("swaps", lambda x: x["old"] != x["slots"])
-    return (aligned.where(one_to_one).join(lengths, "item_id")
-            .where(F.col("matched") >= F.least("windows", F.lit(MATCHED_WORDS - WIDTH + 1)))
+    needed = F.lit(MATCHED_WORDS - WIDTH + 1)
+    enough = ((F.col("matched") >= F.least("windows", needed))
+              | (F.col("matched_templates") > 0) & (F.col("matched_templates") >= F.least("templates", needed)))
+    return (aligned.where(one_to_one).join(lengths, "item_id").where(enough)
             .groupBy("doc_id", "item_id", "item_words")
             .agg((F.max("matched") + WIDTH - 1).cast("int").alias("matched_words"), F.max(same).alias("same_values"))
             .select("doc_id", "item_id", "matched_words", "item_words", "same_values"))
