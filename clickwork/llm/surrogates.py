@@ -100,6 +100,20 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
     return out
 
 
+def _free_matches(form: re.Pattern, text: str, taken: list[tuple[int, int, str]], start: int, stop: int) -> Iterator[re.Match]:
+    """Matches whose value lies outside ``taken``. One that runs into a taken place is sought again before and after it."""
+    while m := form.search(text, start, stop):
+        a, b = m.span(m.lastindex or 0)
+        hit = min(((x, y) for x, y, _ in taken if a < y and x < b), default=None)
+        if hit is None:
+            yield m
+            start = m.end()
+        else:
+            if m.start() < hit[0]:
+                yield from _free_matches(form, text, taken, m.start(), hit[0])
+            start = hit[1]
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of the values to replace, in order, without overlaps; earlier kinds go first.
 
@@ -109,12 +123,8 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     digits = _DIGIT.search(text) is not None
     for kind, possible, form in _FINDERS:
         if (digits or kind not in _NEEDS_DIGITS) and possible(text):
-            for m in form.finditer(text):
-                start, end = m.span(m.lastindex or 0)
-                if kind == "card" and not _valid_card(m[0]):
-                    continue
-                if all(end <= a or start >= b for a, b, _ in found):
-                    found.append((start, end, kind))
+            found += [(*m.span(m.lastindex or 0), kind) for m in _free_matches(form, text, found, 0, len(text))
+                      if kind != "card" or _valid_card(m[0])]
     return sorted(found)
 
 
