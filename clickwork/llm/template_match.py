@@ -3,9 +3,10 @@
 Texts are compared as templates: numbers, quantities, units and names become
 typed placeholders. Windows of ``WIDTH`` template words are hashed and joined
 with those of the benchmark. So are windows of the plain words, whatever their
-case: text in capitals or full of numbers is found as well. What stood in the placeholders decides the rest: in
-a copy with new parameters every old value has one new value wherever it occurs,
-while a chance match of templates mixes them up.
+case: text in capitals or full of numbers is found as well. Enough windows with their own values prove a copy.
+Otherwise what stood in the placeholders decides: in a copy with new parameters
+nearly every old value has one new value wherever it occurs, while a chance match
+of templates mixes them up.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from clickwork.sources.tables import read_table
 
 WIDTH = 8
 MATCHED_WORDS = 13  # template words that a document and an item must have in common
+MIXED_VALUES = 0.2  # part of the placeholders that may break the one-to-one map of values; one always may
 BITMAP_BITS = 24  # of the filter that spares documents without any match the join
 REMEMBERED_WORDS = 300_000
 
@@ -143,7 +145,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are
     ignored. A document contains an item if they share ``MATCHED_WORDS`` words or template words in windows at
-    one distance, or all windows of a shorter item, and the values in the placeholders correspond one to one.
+    one distance, or all windows of a shorter item, and either so many windows have the same values, or the values in the
+    placeholders correspond one to one but for ``MIXED_VALUES``.
     ``same_values`` is false for copies with changed values. Repeated rows count once. Null texts, and items
     of fewer than ``WIDTH`` words, match nothing.
     """
@@ -160,16 +163,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                            (F.max("item_at") + WIDTH).alias("item_words"))
     pairs = found.join(items, "hash").withColumnRenamed("id", "doc_id")
     swaps = F.filter(F.arrays_zip("old", "slots"), lambda x: x["old"] != 0)
+    places = F.filter(F.transform("old", lambda x, i: F.when(x != 0, F.col("item_at") + i)), lambda x: x.isNotNull())
     aligned = pairs.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.countDistinct("item_at").alias("matched"), F.countDistinct(template_at).alias("matched_templates"),
+        F.countDistinct(F.when(F.col("old") == F.col("slots"), F.col("item_at"))).alias("unchanged"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(places)))).alias("placeholders"),
         F.array_distinct(F.flatten(F.collect_set(swaps))).alias("swaps"))
     olds, news = F.array_distinct(F.col("swaps.old")), F.array_distinct(F.col("swaps.slots"))
-    one_to_one = (F.size(olds) == F.size("swaps")) & (F.size(news) == F.size("swaps"))
+    mixed = F.size("swaps") - F.least(F.size(olds), F.size(news))
     same = ~F.exists("swaps", lambda x: x["old"] != x["slots"])
     needed = F.lit(MATCHED_WORDS - WIDTH + 1)
     enough = ((F.col("matched") >= F.least("windows", needed))
               | (F.col("matched_templates") > 0) & (F.col("matched_templates") >= F.least("templates", needed)))
-    return (aligned.where(one_to_one).join(lengths, "item_id").where(enough)
+    copied = ((F.col("unchanged") >= F.least("windows", needed))
+              | (mixed <= F.greatest(F.lit(1), F.col("placeholders") * MIXED_VALUES)))
+    return (aligned.join(lengths, "item_id").where(enough & copied)
             .groupBy("doc_id", "item_id", "item_words")
             .agg((F.max("matched") + WIDTH - 1).cast("int").alias("matched_words"), F.max(same).alias("same_values"))
             .select("doc_id", "item_id", "matched_words", "item_words", "same_values"))
