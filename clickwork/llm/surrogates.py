@@ -4,6 +4,7 @@ Every found value is put through a keyed permutation of the values of its form:
 digits become digits, small letters small letters, vowels of a name vowels of the
 same script. So a phone number stays one, a valid card number stays valid, and a
 name keeps its script, its case and its ending, which often tells the gender.
+Names are recognised after a form of address, and then wherever the text repeats them.
 
 The permutation needs no table of replacements. One value has the same surrogate
 in every document, so mentions still refer to each other, and two values never
@@ -43,10 +44,11 @@ _FINDERS: list[tuple[str, Callable[[str], bool], re.Pattern]] = [
         r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3}(?=[ .-]\d{3}[ .-]\d{4}))"
         r"(?:[ .-]?\d{2,4}){2,4}(?![\w-])")),
     ("name", lambda t: any(title in t for title in TITLES), re.compile(
-        rf"\b(?:{'|'.join(TITLES)})\b\.?[ \t]+({_NAME}(?:[ \t]+{_NAME}){{0,2}})")),
+        rf"\b(?:(?:{'|'.join(TITLES)})\b\.?[ \t]+)+({_NAME}(?:[ \t]+{_NAME}){{0,2}})")),
 ]
 _NEEDS_DIGITS = {"key", "ip", "card", "social", "phone"}
 _DIGIT = re.compile(r"\d")
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 _PLAIN = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 _HEX = ["0123456789abcdef"]
@@ -82,10 +84,17 @@ def _valid_card(text: str) -> bool:
     return sum(digits[::2] + [d * 2 - 9 * (d > 4) for d in digits[1::2]]) % 10 == 0
 
 
+def _name_word(key: bytes, word: str) -> str:
+    """The surrogate of one word of a name; in capitals it is the same one in capitals."""
+    shouted = len(word) > 1 and word.isupper()
+    out = _permute(key, "name", word.capitalize() if shouted else word, _SOUNDS, fixed=int(len(word) > 3))
+    return "".join(c.upper() if len(c.upper()) == 1 else c for c in out) if shouted else out
+
+
 def surrogate(key: bytes, kind: str, value: str) -> str:
     """The replacement for a value. Names are replaced word by word, so a surname alone still fits the full name."""
     if kind == "name":
-        return re.sub(r"[^\W\d_]+", lambda m: _permute(key, kind, m[0], _SOUNDS, fixed=int(len(m[0]) > 3)), value)
+        return _LETTERS.sub(lambda m: _name_word(key, m[0]), value)
     if kind == "email":
         user, _, host = value.partition("@")
         name, _, top = host.rpartition(".")
@@ -125,6 +134,13 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         if (digits or kind not in _NEEDS_DIGITS) and possible(text):
             found += [(*m.span(m.lastindex or 0), kind) for m in _free_matches(form, text, found, 0, len(text))
                       if kind != "card" or _valid_card(m[0])]
+    names = {w for a, b, kind in found if kind == "name" for w in _LETTERS.findall(text[a:b])}
+    names = {w for w in names if len(w) > 1 and w[0].isupper() and w not in TITLES}
+    if names:
+        spellings = names | {w.upper() for w in names} | {w.capitalize() for w in names}
+        taken = sorted(found)
+        gaps = zip([0, *(b for _, b, _ in taken)], [*(a for a, _, _ in taken), len(text)])
+        found += [(*m.span(), "name") for a, b in gaps for m in _LETTERS.finditer(text, a, b) if m[0] in spellings]
     return sorted(found)
 
 
