@@ -1,15 +1,11 @@
 """Global ranks and running sums without funnelling data into one task.
 
-An unpartitioned window runs in a single task. Instead the sort key is cut
-into contiguous ranges by a deterministic bucket expression, each range
-computes its local running values in parallel, and a tiny table of per-range
-totals (one row per range) supplies the offsets, broadcast back to every row.
-
-The bucket must be a pure, monotone function of the sort key so that the
-range totals and the local sums, which are computed by separate shuffles,
-agree exactly. Either the caller supplies one (a uniform hash key maps
-straight to a bucket by its leading bits) or cut points are sampled once,
-sorted by Spark and fixed as literals.
+An unpartitioned window runs in a single task. Instead the rows are sorted into
+contiguous ranges and stored, each with its range and its place there. A small
+table with one row per range then supplies what comes before it. The rows are
+stored once, so every later step sees the same ranges, and the plan is the same
+for any number of them. Adaptive execution merges small ranges, so a small table
+has only one.
 """
 
 from __future__ import annotations
@@ -19,122 +15,69 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwork.session import default_parallelism, ensure_checkpoint_dir
+from clickwork.session import shared_dir
 
-_RANGE = "__range"
-SAMPLE_PER_RANGE = 32
+_AT, _RANGE = "__at", "__range"
+_PLACE_BITS = 33  # monotonically_increasing_id keeps the place in the partition in the lower bits
 
 
 def _cols(order: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def _literal(value) -> Column:
-    if hasattr(value, "asDict"):
-        return F.struct(*[_literal(v).alias(k) for k, v in value.asDict().items()])
-    return F.lit(value)
+def _sorted_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The stored rows in ``order``, with their range and their 0-based place in it."""
+    folder = shared_dir(df.sparkSession, "ranges")
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn(_AT, F.monotonically_increasing_id()).write.parquet(folder))
+    stored = df.sparkSession.read.parquet(folder)
+    return stored.withColumn(_RANGE, F.shiftright(_AT, _PLACE_BITS)).withColumn(
+        _AT, F.col(_AT).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)))
 
 
-def sampled_bucket(df: DataFrame, order: Sequence, num_ranges: int) -> Column:
-    """A bucket expression from cut points sampled out of the sort key.
-
-    A count and a small sample (about 32 keys per range) are the only data
-    that reach the driver. Balance depends on the sample; correctness does not.
-    """
-    order_cols = _cols(order)
-    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_cols)])
-    if num_ranges <= 1:
-        return F.lit(0)
-    n = df.count()
-    if n == 0:
-        return F.lit(0)
-    fraction = min(1.0, SAMPLE_PER_RANGE * num_ranges / n)
-    sample = df.select(key.alias("k")).sample(fraction=fraction, seed=17).orderBy("k").collect()
-    keys = [r["k"] for r in sample]
-    if len(keys) < 2:
-        return F.lit(0)
-    step = len(keys) / num_ranges
-    cuts = []
-    for i in range(1, num_ranges):
-        cand = keys[min(len(keys) - 1, int(i * step))]
-        if not cuts or cand != cuts[-1]:
-            cuts.append(cand)
-    return _search(key, [_literal(c) for c in cuts], 0, len(cuts))
-
-
-def _search(key: Column, cuts: list[Column], lo: int, hi: int) -> Column:
-    """Number of cuts strictly below ``key`` among cuts[lo:hi], as a balanced CASE tree."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key > cuts[mid], _search(key, cuts, mid + 1, hi)).otherwise(_search(key, cuts, lo, mid))
-
-
-def hash_bucket_of(h: Column, bits: int, num_ranges: int) -> Column:
-    """Range of a uniform non-negative ``bits``-bit hash: proportional to its value."""
-    return F.least((h.cast("double") * F.lit(num_ranges / float(1 << bits))).cast("int"), F.lit(num_ranges - 1))
+def _before(totals: DataFrame, names: Sequence[str], with_totals: bool) -> DataFrame:
+    """Per range, the sums over all earlier ranges, and over all ranges if wanted."""
+    # one row per range: these small windows run in one task by design
+    earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    sums = [F.coalesce(F.sum(f"__t_{k}").over(earlier), F.lit(0)).alias(f"__o_{k}") for k in names]
+    if with_totals:
+        sums += [F.sum(f"__t_{k}").over(Window.partitionBy()).alias(f"{k}__total") for k in names]
+    return F.broadcast(totals.select(_RANGE, *sums))
 
 
 def running_totals(df: DataFrame, order: Sequence, values: Mapping[str, Column],
-                   num_ranges: int | None = None, with_grand_total: bool = False,
-                   bucket: Column | None = None) -> DataFrame:
+                   with_grand_total: bool = False) -> DataFrame:
     """Add, for each name in ``values``, the inclusive running sum in ``order``.
 
-    ``order`` (ascending) must be a total order, so end it with a unique key;
-    ``bucket``, if given, must be non-decreasing along that order. With
+    ``order`` (ascending) must be a total order, so end it with a unique key. With
     ``with_grand_total`` a column ``<name>__total`` holds the sum over all rows.
     """
-    order_cols = _cols(order)
-    parts = num_ranges or default_parallelism(df.sparkSession)
     names = list(values)
-    if bucket is None and parts > 1:
-        # the input is read by the count, the sample and the main pass: materialise it once
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-        bucket = sampled_bucket(df, order_cols, parts)
-    elif bucket is None:
-        bucket = F.lit(0)
-    base = df.select("*", *[values[k].alias(f"__v_{k}") for k in names]).withColumn(_RANGE, bucket)
-    frame = Window.partitionBy(_RANGE).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = base.select("*", *[F.sum(f"__v_{k}").over(frame).alias(f"__l_{k}") for k in names])
-    totals = base.groupBy(_RANGE).agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in names])
-    # one row per range: these small windows run in one task by design
-    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    offset_cols = [F.coalesce(F.sum(f"__t_{k}").over(before), F.lit(0)).alias(f"__o_{k}") for k in names]
-    if with_grand_total:
-        offset_cols += [F.sum(f"__t_{k}").over(everything).alias(f"{k}__total") for k in names]
-    offsets = totals.select(_RANGE, *offset_cols)
-    joined = local.join(F.broadcast(offsets), _RANGE)
-    out = [F.col(c) for c in df.columns]
-    out += [(F.col(f"__l_{k}") + F.col(f"__o_{k}")).alias(k) for k in names]
-    if with_grand_total:
-        out += [F.col(f"{k}__total") for k in names]
-    return joined.select(*out)
-
-
-def exact_rank(df: DataFrame, order: Sequence, rank_col: str = "rank0",
-               total_col: str | None = "n_total", num_ranges: int | None = None,
-               within: Sequence[str] = (), bucket: Column | None = None) -> DataFrame:
+    rows = _sorted_ranges(df.select("*", *[values[k].alias(f"__v_{k}") for k in names]), _cols(order))
+    frame = Window.partitionBy(_RANGE).orderBy(_AT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.select("*", *[F.sum(f"__v_{k}").over(frame).alias(f"__l_{k}") for k in names])
+    totals = rows.groupBy(_RANGE).agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in names])
+    return local.join(_before(totals, names, with_grand_total), _RANGE).select(
+        *df.columns, *[(F.col(f"__l_{k}") + F.col(f"__o_{k}")).alias(k) for k in names],
+        *[f"{k}__total" for k in names if with_grand_total])
+
+
+def exact_rank(df: DataFrame, order: Sequence, rank_col: str = "rank0", total_col: str | None = "n_total",
+               within: Sequence[str] = ()) -> DataFrame:
     """Add a 0-based consecutive rank in ``order`` (a total order) and the row count.
 
     With ``within``, ranks and counts restart for every group of those columns;
     the groups are ranked together, so one large group is still spread over
-    many tasks.
+    many tasks. Null forms a group of its own.
     """
-    within = list(within)
-    full_order = [F.col(c) for c in within] + _cols(order)
-    ranked = running_totals(df, full_order, {rank_col: F.lit(1).cast("long")}, num_ranges,
-                            with_grand_total=total_col is not None and not within, bucket=bucket)
-    ranked = ranked.withColumn(rank_col, F.col(rank_col) - 1)
-    if not within:
-        if total_col is not None:
-            ranked = ranked.withColumnRenamed(f"{rank_col}__total", total_col)
-        return ranked
-    starts = ranked.groupBy(*within).agg(F.min(rank_col).alias("__start"), F.count(F.lit(1)).alias("__count"))
-    ranked = ranked.join(starts, within).withColumn(rank_col, F.col(rank_col) - F.col("__start"))
-    if total_col is not None:
-        ranked = ranked.withColumnRenamed("__count", total_col)
-    else:
-        ranked = ranked.drop("__count")
-    return ranked.drop("__start")
+    rows = _sorted_ranges(df, [*_cols(within), *_cols(order)])
+    totals = rows.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("__t_n"))
+    ranked = rows.join(_before(totals, ["n"], total_col is not None and not within), _RANGE).withColumn(
+        _AT, F.col(_AT) + F.col("__o_n"))
+    total = [F.col("n__total").alias(total_col)] if total_col else []
+    if within:
+        groups = ranked.groupBy(*[F.col(c).alias(f"__w{i}") for i, c in enumerate(within)]).agg(
+            F.min(_AT).alias("__start"), F.count(F.lit(1)).alias("n__total"))
+        same = [F.col(c).eqNullSafe(F.col(f"__w{i}")) for i, c in enumerate(within)]
+        ranked = ranked.join(groups, same).withColumn(_AT, F.col(_AT) - F.col("__start"))
+    return ranked.select(*df.columns, F.col(_AT).alias(rank_col), *total)

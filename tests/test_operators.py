@@ -8,7 +8,7 @@ from clickwork.functions import vectors as V
 from clickwork.functions.cleaning import clamp_negative, sentinel_to_zero
 from clickwork.operators.encoding import bins_from_edges, exact_edges, min_max_scale, min_max_state
 from clickwork.operators.metrics import coverage_at_lowest_threshold, hard_label_auc, precision_recall_curve, roc_auc
-from clickwork.operators.ranking import exact_rank
+from clickwork.operators.ranking import exact_rank, running_totals
 from clickwork.operators.splits import assign_folds, split_holdout
 from clickwork.operators.stats import merge_summaries, partial_summaries, summary_table
 
@@ -158,8 +158,7 @@ def test_token_frequency_matches_python_count(spark, small_dir):
     assert got == dict(want)
 
 
-def test_running_totals_many_ranges(spark, monkeypatch):
-    from clickwork.operators import ranking
+def test_ranks_over_many_ranges(spark):
     df = spark.range(0, 2000).select((F.col("id") % 37).alias("g"), F.col("id").alias("v"))
     ranked = exact_rank(df, [F.col("v")], rank_col="r", total_col="n", within=["g"])
     got = sorted((r.g, r.v, r.r, r.n) for r in ranked.collect())
@@ -170,6 +169,29 @@ def test_running_totals_many_ranges(spark, monkeypatch):
     assert got == sorted(want)
 
 
+def test_running_totals_plan_does_not_grow_with_partitions(spark):
+    df = spark.range(0, 3000).select(F.col("id").alias("v"))
+    sizes, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for n in (3, 300):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            sums = running_totals(df, ["v"], {"s": F.col("v"), "n": F.lit(1)}, with_grand_total=True)
+            assert sums.where("s <> v * (v + 1) / 2 or n <> v + 1 or s__total <> 4498500").count() == 0
+            sizes.append(len(sums._jdf.queryExecution().optimizedPlan().toString().split("\n")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sizes[0] == sizes[1]
+
+
+def test_rank_of_nulls_and_of_no_rows(spark):
+    df = spark.createDataFrame([(None, 2), (None, 1), ("a", 1)], "g string, v int")
+    got = {(r.g, r.v): (r.r, r.n) for r in exact_rank(df, ["v"], "r", "n", within=["g"]).collect()}
+    assert got == {(None, 1): (0, 2), (None, 2): (1, 2), ("a", 1): (0, 1)}
+    assert exact_rank(df.limit(0), ["v"], "r", "n").count() == 0
+
+
 def test_attention_pool_matches_numpy(spark):
     import numpy as np
     from clickwork.operators.embeddings import hashed_vector
