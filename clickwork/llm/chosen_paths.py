@@ -32,12 +32,14 @@ from clickwork.sources.tables import read_table
 
 TOKENS = 64
 TREES = 10
-DEPTHS = (3, 8, 20, 50)  # levels at which nodes are counted
-NODE_SETS = 32  # sets of a node that are compared exhaustively
+DEPTHS = (3, 6, 10, 16, 24)  # levels at which nodes are counted
+FEW_SETS = 16  # nodes of so many sets are compared exhaustively,
+NODE_SETS, NODE_ITEMS = 1024, 2_000_000  # and larger ones that stay within these limits
 ALIKE_TOKENS = 3  # sets that agree in the first tokens are linked first
 
 _NO_ID = -2**63  # stands for a null doc_id
 _SETS = "doc_id long, n_shingles long, set_id long, tokens binary"
+_PLACED = "set_id long, node long"
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 2**31, TOKENS, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, TOKENS, np.uint32)
@@ -74,7 +76,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, ids = [], []
         for set_id, tokens in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             head = tokens[:4 * ALIKE_TOKENS]
-            if last is None or head != last[1] or size == NODE_SETS:
+            if last is None or head != last[1] or size == FEW_SETS:
                 group += 1
                 if last is not None and head == last[1]:
                     groups.append(group)
@@ -83,7 +85,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             groups.append(group)
             ids.append(set_id)
             last, size = (set_id, head), size + 1
-        yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(ids, pa.int64())], ["node", "set_id"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(groups, pa.int64())], ["set_id", "node"])
 
 
 def descend(tokens: np.ndarray, rows: np.ndarray, nodes: np.ndarray, levels: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,68 +101,75 @@ def descend(tokens: np.ndarray, rows: np.ndarray, nodes: np.ndarray, levels: int
     return rows, nodes
 
 
-def _from_roots(levels: int, percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roots = scramble(np.arange(1, TREES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        for batch in pieces(batches, 4096):
-            n = batch.num_rows
-            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(n, TOKENS)
-            rows, nodes = descend(tokens, np.tile(np.arange(n), TREES), np.repeat(roots, n), levels, percent)
-            kept = batch.select(["set_id", "grp"]).take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(nodes.view(np.int64))], ["set_id", "grp", "node"])
-    return run
+def _descend(depth: int, deeper: int, percent: int):
+    """From the nodes at ``depth``, or at 0 from the roots of all trees, to those at ``deeper``."""
+    roots = scramble(np.arange(1, TREES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
-
-def _further_down(levels: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 4096):
             n = batch.num_rows
             tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(n, TOKENS)
-            rows, nodes = descend(tokens, np.arange(n), np.asarray(batch.column("node")).view(np.uint64), levels, percent)
-            kept = batch.select(["set_id", "grp"]).take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(nodes.view(np.int64))], ["set_id", "grp", "node"])
+            if depth:
+                rows, nodes = np.arange(n), np.asarray(batch.column("node")).view(np.uint64)
+            else:
+                rows, nodes = np.tile(np.arange(n), TREES), np.repeat(roots, n)
+            rows, nodes = descend(tokens, rows, nodes, deeper - depth, percent)
+            yield pa.RecordBatch.from_arrays([batch.column("set_id").take(pa.array(rows)), pa.array(nodes.view(np.int64))],
+                                             ["set_id", "node"])
     return run
 
 
-def linked_pairs(sets: list[np.ndarray], groups: list[int], percent: int) -> list[tuple[int, int]]:
-    """Compares all sets of different groups; a pair that is similar enough joins its groups."""
+def common_items(sets: list[np.ndarray]) -> np.ndarray:
+    """How many items each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, items, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts[items] > 1
+    owner, items = owner[shared], np.unique(items[shared], return_inverse=True)[1]
+    order, both = np.argsort(items), np.zeros((len(sets), len(sets)), np.int64)
+    owner, items = owner[order], items[order]
+    for first in range(0, int(items[-1]) + 1 if len(items) else 0, 4096):
+        part = slice(*np.searchsorted(items, (first, first + 4096)))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[part], items[part] - first] = 1
+        both += (held @ held.T).astype(np.int64)
+    return both
+
+
+def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Compares all sets with each other; returns as many similar pairs as it takes to connect all similar sets."""
     if len(sets) < 2:
         return []
-    found, group = [], np.unique(groups, return_inverse=True)[1]
-    values, items = np.unique(np.concatenate(sets), return_inverse=True)
-    sizes = np.array([len(s) for s in sets])
-    items = np.split(items, np.cumsum(sizes)[:-1])
-    for i in range(len(sets)):
-        own = np.zeros(len(values), bool)
-        own[items[i]] = True
-        for j in range(i):
-            if group[i] != group[j] and 100 * min(sizes[i], sizes[j]) >= percent * max(sizes[i], sizes[j]):
-                both = int(np.count_nonzero(own[items[j]]))
-                if 100 * both >= percent * (int(sizes[i] + sizes[j]) - both):
-                    found.append((i, j))
-                    group[group == group[j]] = group[i]
-    return found
+    both, sizes, links = common_items(sets), np.array([len(s) for s in sets]), []
+    similar, new = 100 * both >= percent * (sizes[:, None] + sizes - both), np.ones(len(sets), bool)
+    for start in range(len(sets)):
+        reached = [start] if new[start] else []
+        new[start] = False
+        for i in reached:
+            others = np.flatnonzero(similar[i] & new)
+            new[others] = False
+            reached += others.tolist()
+            links += [(i, j) for j in others.tolist()]
+    return links
 
 
 def _compare(width: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        ids, groups, sets = [], [], []
-        for set_id, grp, text in zip(*(table.column(c).to_pylist() for c in ("set_id", "grp", "text"))):
+        ids, sets = [], []
+        for set_id, text in zip(*(table.column(c).to_pylist() for c in ("set_id", "text"))):
             items = shingle_set(text, width)
             if _set_id(items) == set_id:  # else another text under a repeated doc_id
                 ids.append(set_id)
-                groups.append(grp)
                 sets.append(items)
-        links = linked_pairs(sets, groups, percent)
+        links = linked_pairs(sets, percent)
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
     return run
 
 
 def _open_nodes(placed: DataFrame) -> DataFrame:
-    """Size of each node that holds sets of several groups; of nodes with the same sets only one."""
+    """The nodes that hold sets of several groups; of nodes with the same sets only one."""
     nodes = placed.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.bit_xor("set_id").alias("sets"),
                                        F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
-    return nodes.groupBy("size", "sets").agg(F.min("node").alias("node"))
+    return nodes.groupBy("size", "sets").agg(F.min("node").alias("node")).select("node")
 
 
 def path_groups(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
@@ -180,38 +189,39 @@ def path_groups(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame
 
     def confirmed(placed: DataFrame, name: str) -> DataFrame:
         """Links between the sets of each node, found on the full sets."""
-        placed = stored(placed.join(firsts.select("set_id", "doc_id"), "set_id"), f"{name}-placed")
-        texts = placed.join(only_likely(docs, placed, "doc_id"), "doc_id").select("node", "set_id", "grp", "text")
+        texts = placed.join(only_likely(docs, placed, "doc_id"), "doc_id").select("node", "set_id", "text")
         return stored(texts.groupBy("node").applyInArrow(_compare(width, percent), "a long, b long"), f"{name}-links")
 
     all_sets = stored(docs.mapInArrow(_as_sets(width), _SETS), "sets")
     firsts = stored(all_sets.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("tokens").alias("tokens")), "distinct")
-
-    alike = stored(firsts.select("set_id", "tokens").repartitionByRange("tokens", "set_id").sortWithinPartitions("tokens", "set_id")
-                   .mapInArrow(_neighbours, "node long, set_id long"), "alike").withColumn("grp", F.col("set_id"))
-    links = confirmed(alike.join(_open_nodes(alike).select("node"), "node"), "alike")
-
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
-    grouped = stored(firsts.join(groups, "set_id", "left").select(
-        "set_id", F.coalesce("root", "set_id").alias("grp"), "tokens"), "grouped")
-    placed = stored(grouped.mapInArrow(_from_roots(DEPTHS[0], percent), "set_id long, grp long, node long"), f"depth-{DEPTHS[0]}")
-    for depth, deeper in zip(DEPTHS, [*DEPTHS[1:], None]):
+        F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n"), F.any_value("tokens").alias("tokens")), "distinct")
+    links = spark.createDataFrame([], "a long, b long")
+
+    placed = stored(firsts.select("set_id", "tokens").repartitionByRange("tokens", "set_id").sortWithinPartitions("tokens", "set_id")
+                    .mapInArrow(_neighbours, _PLACED), "alike")
+    for depth in (0, *DEPTHS):
+        if depth:
+            start = firsts.select("set_id", "tokens") if depth == DEPTHS[0] else large.join(firsts.select("set_id", "tokens"), "set_id")
+            placed = stored(start.mapInArrow(_descend(above, depth, percent), _PLACED), f"depth-{depth}")
+        above = depth
+        groups = connected_components(links).withColumnRenamed("node", "set_id")
+        placed = placed.join(groups, "set_id", "left").withColumn("grp", F.coalesce("root", "set_id"))
         nodes = stored(_open_nodes(placed), f"nodes-{depth}")
-        placed = only_likely(placed, nodes, "node").join(nodes.select("node", "size"), "node")
-        links = links.union(confirmed(placed.where(F.col("size") <= NODE_SETS).drop("size"), f"depth-{depth}"))
-        large = placed.where(F.col("size") > NODE_SETS)
-        if not nodes.where(F.col("size") > NODE_SETS).head(1):
+        placed = stored(only_likely(placed, nodes, "node").join(nodes, "node").join(
+            firsts.select("set_id", "doc_id", "n"), "set_id").select("node", "set_id", "doc_id", "n"), f"open-{depth}")
+        sizes = placed.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("items"))
+        fits = (F.col("size") <= FEW_SETS) | ((F.col("size") <= NODE_SETS) & (F.col("items") <= NODE_ITEMS))
+        placed = stored(placed.join(sizes, "node").withColumn("fits", fits), f"sized-{depth}")
+        links = links.union(confirmed(placed.where("fits"), f"depth-{depth}"))
+        large = placed.where("not fits").select("node", "set_id", "doc_id", "size")
+        if depth and not large.head(1):
             break
-        if deeper:
-            placed = stored(large.join(grouped.select("set_id", "tokens"), "set_id").mapInArrow(
-                _further_down(deeper - depth, percent), "set_id long, grp long, node long"), f"depth-{deeper}")
-        else:  # sets with the same tokens throughout: every two blocks of the node meet
-            blocks = F.ceil(2 * F.col("size") / NODE_SETS)
-            own = F.pmod(F.xxhash64("set_id"), blocks)
-            meet = large.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-            meet = meet.withColumn("node", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")))
-            links = links.union(confirmed(meet.select("node", "set_id", "grp"), "blocks"))
+    else:  # sets with much the same tokens throughout: every two blocks of a node meet
+        blocks = F.ceil(2 * F.col("size") / FEW_SETS)
+        meet = large.withColumn("own", F.pmod(F.xxhash64("set_id"), blocks)).withColumn(
+            "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        meet = meet.withColumn("node", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")))
+        links = links.union(confirmed(meet, "blocks"))
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     classes = firsts.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

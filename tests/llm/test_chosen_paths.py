@@ -7,10 +7,11 @@ from clickwork.llm import chosen_paths
 from test_near_duplicates import family, groups_by_all_pairs, word_set
 
 
-@pytest.mark.parametrize("node_sets,depths", [(32, (3, 8, 20, 50)), (4, (1, 2))])
-def test_groups_equal_all_pairs(documents, monkeypatch, odd_texts, node_sets, depths):
+@pytest.mark.parametrize("few_sets,depths", [(16, chosen_paths.DEPTHS), (4, (1, 2))])
+def test_groups_equal_all_pairs(documents, monkeypatch, odd_texts, few_sets, depths):
     """In the second case large nodes branch on, and at last are compared block by block."""
-    monkeypatch.setattr(chosen_paths, "NODE_SETS", node_sets)
+    monkeypatch.setattr(chosen_paths, "FEW_SETS", few_sets)
+    monkeypatch.setattr(chosen_paths, "NODE_ITEMS", 2_000_000 if few_sets == 16 else 1000)
     monkeypatch.setattr(chosen_paths, "DEPTHS", depths)
     rng = random.Random(8)
     texts = odd_texts + family(rng, 90) + family(rng, 40, words=60, edits=2) + family(rng, 5, words=12, edits=1)
