@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwork.operators.ranking import exact_rank
+from clickwork.operators.top_products import top_products
 from clickwork.operators.tuning import choose, fit_trials, stacked_predictions
 from clickwork.session import shared_dir
 from clickwork.sources.models import latest, model_folder, publish, table_fingerprint
@@ -141,34 +142,11 @@ def fitted_als(spark: SparkSession, sf_dir: str) -> FittedFactors:
                          spark.read.parquet(f"{folder}/items"))
 
 
-def _with_ties(recommend, k: int, available: int) -> DataFrame:
-    """The k best candidates of every key and all others that equal the last of them.
-
-    The lists are made longer until none ends within a tie.
-    """
-    size = k + 3
-    while True:
-        lists = recommend(min(size, available))
-        score = F.col("recommendations.rating")
-        cut = (F.size(score) >= k) & (F.try_element_at(score, F.lit(k)) == F.try_element_at(score, F.lit(-1)))
-        if size >= available or not lists.where(cut).head(1):
-            return lists
-        size *= 4
-
-
-def _rank(named: DataFrame, key: str, other: str, k: int) -> DataFrame:
-    """Rank a key's candidates by score, ties by smaller id; keep k."""
-    w = Window.partitionBy(key).orderBy(F.desc("score"), F.asc(other))
-    return named.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-
-
-def _named_recs(recs: DataFrame, key_ix: str, other_ix: str, keys: DataFrame, others: DataFrame,
-                key: str, other: str) -> DataFrame:
-    """Map index-based recommendation arrays back to ids."""
-    exploded = recs.select(key_ix, F.explode("recommendations").alias("r")).select(
-        key_ix, F.col(f"r.{other_ix}").alias(other_ix), F.col("r.rating").cast("double").alias("score"))
-    named = exploded.join(keys, key_ix).join(others, other_ix).select(key, other, "score")
-    return named
+def _best(fit: FittedFactors, keys: DataFrame, key: str, key_ix: str, others: DataFrame, other: str, other_ix: str, k: int) -> DataFrame:
+    """``key, rank, other, score`` of the k highest predicted ratings of every key; ids ascend with their index."""
+    factors = {"u": fit.model.userFactors, "i": fit.model.itemFactors}
+    best = top_products(factors[key_ix], factors[other_ix], k)
+    return best.join(keys, F.col("id") == F.col(key_ix)).join(others, F.col("other") == F.col(other_ix)).select(key, "rank", other, "score")
 
 
 def movie_recommendations(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
@@ -178,8 +156,7 @@ def movie_recommendations(spark: SparkSession, sf_dir: str, k: int = 5) -> DataF
     prepared_ratings(spark, sf_dir).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"),
         F.count_distinct("item_id").alias("items")).write.parquet(report)
-    named = _named_recs(_with_ties(fit.model.recommendForAllUsers, k, fit.items.count()), "u", "i", fit.users, fit.items, "user_id", "item_id")
-    recs = _rank(named, "user_id", "item_id", k)
+    recs = _best(fit, fit.users, "user_id", "u", fit.items, "item_id", "i", k)
     titles = movies(spark, sf_dir).select(F.col("item_id"), F.trim(F.col("title")).alias("title"))
     out = recs.join(titles, "item_id", "left").select("user_id", "rank", "item_id", "title", "score")
     path = shared_dir(spark, "movie-recommendations")
@@ -190,9 +167,7 @@ def movie_recommendations(spark: SparkSession, sf_dir: str, k: int = 5) -> DataF
 def movie_top_users(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
     """For every item, the five users predicted to rate it highest."""
     fit = fitted_als(spark, sf_dir)
-    named = _named_recs(_with_ties(fit.model.recommendForAllItems, k, fit.users.count()), "i", "u", fit.items, fit.users, "item_id", "user_id")
-    recs = _rank(named, "item_id", "user_id", k)
-    return recs.select("item_id", "rank", "user_id", "score")
+    return _best(fit, fit.items, "item_id", "i", fit.users, "user_id", "u", k)
 
 
 def movie_rating_predict(spark: SparkSession, sf_dir: str) -> DataFrame:

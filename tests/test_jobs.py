@@ -51,18 +51,6 @@ def test_binned_area_is_close_for_crowded_scores(spark):
     assert display.binned_auc(df).first()["auc_estimate"] == pytest.approx(exact, abs=0.005)
 
 
-def test_recommendations_break_any_number_of_ties_by_id(spark):
-    class Model:
-        def lists(self, n):
-            best = [(i, 5.0 if i == 99 else 1.0) for i in [99, *range(98, -1, -1)]][:n]
-            return spark.createDataFrame([(0, best)], "u int, recommendations array<struct<i: int, rating: float>>")
-    lists = movies._with_ties(Model().lists, 5, 100)
-    rows = lists.select(F.lit(0).alias("user_id"), F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.i").alias("item_id"), F.col("r.rating").alias("score"))
-    got = movies._rank(rows, "user_id", "item_id", 5).orderBy("rank").collect()
-    assert [r["item_id"] for r in got] == [99, 0, 1, 2, 3]
-
-
 def test_recommendations_are_the_best_factor_products(spark, small_dir):
     fit = movies.fitted_als(spark, small_dir)
     users = {r["id"]: np.array(r["features"]) for r in fit.model.userFactors.collect()}
@@ -74,6 +62,14 @@ def test_recommendations_are_the_best_factor_products(spark, small_dir):
     for u, vector in list(users.items())[:20]:
         best = sorted((float(vector @ v) for v in items.values()), reverse=True)[:5]
         assert [s for _, s in sorted(got[ids[u]])] == pytest.approx(best, abs=1e-4)
+    item_ids, by_item = {r["i"]: r["item_id"] for r in fit.items.collect()}, {}
+    for r in movies.movie_top_users(spark, small_dir).collect():
+        by_item.setdefault(r["item_id"], []).append((r["rank"], r["score"], r["user_id"]))
+    assert len(by_item) == len(items)
+    for i, vector in list(items.items())[:20]:
+        best = sorted((float(vector @ v) for v in users.values()), reverse=True)[:5]
+        assert [s for _, s, _ in sorted(by_item[item_ids[i]])] == pytest.approx(best, abs=1e-4)
+        assert len({u for *_, u in by_item[item_ids[i]]}) == 5
     pairs = movies.movie_rating_predict(spark, small_dir)
     assert pairs.where(F.abs(F.col("prediction") - F.col("rating") - F.col("error")) > 1e-9).count() == 0
 
