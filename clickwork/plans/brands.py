@@ -15,6 +15,7 @@ from clickwork.functions.hashing import unit_hash
 from clickwork.functions.text import name_tokens
 from clickwork.operators.metrics import (accuracy, confusion_matrix, hard_label_auc, precision_recall_curve, rmse,
                                          roc_auc)
+from clickwork.operators.segmentation import cut_names, learn_words
 from clickwork.operators.splits import assign_folds, split_holdout
 from clickwork.session import shared_dir
 from clickwork.sources.tables import read_in_file_order, read_table
@@ -193,3 +194,11 @@ def company_quota_classifier(spark: SparkSession, sf_dir: str, k: int = 3, C: fl
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+def company_name_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every distinct company name cut into its words. The learned word list is written beside it."""
+    names = read_table(spark, sf_dir, "brand_links").select(F.col("company").alias("name"))
+    folder = shared_dir(spark, "company-words")
+    learn_words(names).write.parquet(folder)
+    return cut_names(names, spark.read.parquet(folder)).withColumnRenamed("name", "company")
