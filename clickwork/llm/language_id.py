@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwork.llm.quality_net import held_out
+from clickwork.llm.quality_net import held_out, text_window
 from clickwork.llm.words import pieces
 from clickwork.sources.tables import read_table
 
@@ -26,7 +26,11 @@ TRAIN_DOCS, TRAIN_BYTES = 1500, 2048
 RIGHT_SHARE = 0.99  # of the accepted answers
 MAX_LANGUAGES = 1000
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # also finds characters such as ½ and Ⅷ
+
+
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
 
 
 def subwords(data: np.ndarray) -> np.ndarray:
@@ -62,7 +66,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, probability, and whether the answer can be relied on; ``und`` for a text without letters."""
-        if not text or not self.names or not _LETTER.search(text):
+        if not text or not self.names or not has_letter(text):
             return "und", 0.0, False
         p = _softmax(self.logits(text) / self.heat)
         best = int(p.argmax())
@@ -112,7 +116,10 @@ def _calibrate(model: LanguageModel, texts: list[str], wanted: np.ndarray) -> No
 
 
 def training_sample(docs: DataFrame, size: int = TRAIN_DOCS) -> tuple[list[str], list[str]]:
-    """Up to ``size`` texts of each language outside the held-out part, by a hash of the id; their first 16 KB."""
+    """Up to ``size`` texts of each language outside the held-out part, by a hash of the id.
+
+    Of a long text comes a window of 16 KB, which begins anywhere in it.
+    """
     known = docs.where("lang is not null and text is not null and doc_id is not null").where(~held_out())
     groups = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
     if len(groups) > MAX_LANGUAGES:
@@ -122,7 +129,7 @@ def training_sample(docs: DataFrame, size: int = TRAIN_DOCS) -> tuple[list[str],
     for g in groups:
         shares = F.when(F.col("lang") == g["lang"], min(1.0, 1.5 * size / g["count"] + 50 / g["count"])).otherwise(shares)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    few = known.select("doc_id", "lang", F.substring("text", 1, 16384).alias("text"), place.alias("place"))
+    few = known.select("doc_id", "lang", text_window(16384).alias("text"), place.alias("place"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id", "text"))
     rows = few.where(F.col("place") < shares).withColumn("rank", rank).where(F.col("rank") <= size) \
         .orderBy("place", "doc_id").collect()

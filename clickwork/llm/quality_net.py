@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,18 +150,24 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def text_window(size: int) -> Column:
+    """So many characters of ``text``, from a place that a hash of the id chooses."""
+    places = F.greatest(F.length("text") - size, F.lit(0)) + 1
+    return F.col("text").substr(F.pmod(F.xxhash64("doc_id", F.lit("window")), places).cast("int") + 1, F.lit(size))
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, size: int = TRAIN_DOCS) -> tuple[list[str], list[int]]:
     """Up to ``size`` labelled texts outside the held-out part, half of each label, chosen by a hash of the id.
 
-    The classes are evened out because poor texts are rare. Long texts come as
-    their first 64 KB; scoring always reads whole texts.
+    The classes are evened out because poor texts are rare. Of a long text comes a window of 64 KB, which begins
+    anywhere in it; scoring always reads whole texts.
     """
     own = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").where(~held_out())
     chosen = None
     for label in (0, 1):
         part = own.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size // 2)
         chosen = part if chosen is None else chosen.union(part)
-    rows = (docs.select("doc_id", F.substring("text", 1, 65536).alias("text")).where("text is not null")
+    rows = (docs.select("doc_id", text_window(65536).alias("text")).where("text is not null")
             .join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(size).collect())
     return [r["text"] for r in rows], [r["quality"] for r in rows]
 

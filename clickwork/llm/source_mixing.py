@@ -114,14 +114,14 @@ def _read_in_blocks(rows: DataFrame, counts: DataFrame, plan: DataFrame, seed: i
     chosen = passes.withColumn("start", start).where("start < quota").select(
         "__source", "__block", "epoch", F.least(F.lit(SLOTS - 1), F.floor(F.col("start") / F.col("quota") * SLOTS))
         .cast("int").alias("slot"),
-        F.when(F.col("start") + F.col("tokens") > F.col("quota"), F.col("quota") - F.col("start")).alias("room"))
+        F.when(F.col("start") + F.col("tokens") > F.col("quota"), F.col("quota") - F.col("start")).alias("__room"))
     chosen = cells.select("__source", "__block", "__cell").join(chosen, ["__source", "__block"])
     read = rows.join(chosen, ["__source", "__cell"])
-    whole = read.where("room is null")
+    whole = read.where("__room is null")
     inside = Window.partitionBy("__source", "__block", "epoch").orderBy("__hash").rowsBetween(
         Window.unboundedPreceding, -1)
-    last = read.where("room is not null").withColumn("before", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
-    return whole.unionByName(last.where("before < room").drop("before"))
+    last = read.where("__room is not null").withColumn("__before", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
+    return whole.unionByName(last.where("__before < __room").drop("__before"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from clickwork.llm.words import pieces, window_hashes
 from clickwork.sources.tables import read_table
 
 WIDTH = 8
+SHORTEST = 4  # words of an item
 MATCHED_WORDS = 13  # template words that a document and an item must have in common
 MIXED_VALUES = 0.2  # part of the placeholders that may break the one-to-one map of values; one always may
 BITMAP_BITS = 24  # of the filter that spares documents without any match the join
@@ -94,16 +95,17 @@ def _tells_enough(values: np.ndarray) -> bool:
     return np.count_nonzero(values) - np.count_nonzero(np.isin(values, _COMMON_UNITS)) <= WIDTH // 2
 
 
-def _windows(known: np.ndarray | None):
-    """Rows ``id, hash, at, slots, named`` of the windows that tell enough; or, given ``known``, of those whose bit is set.
+def _windows(known: np.ndarray | None, short: tuple[int, ...] = ()):
+    """Rows ``id, hash, at, slots, named, width`` of the windows that tell enough; or, given ``known``, of those whose bit is set.
 
-    ``named`` marks windows of the first reading. Later readings add only windows that differ from it.
+    ``named`` marks windows of the first reading. Later readings add only windows that differ from it. An item
+    shorter than a window is a window of its own length, of plain words; ``short`` has the lengths to look for.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _Codes()
         bits = None if known is None else np.unpackbits(known.value, bitorder="little")
         for batch in pieces(batches):
-            ids, hashes, places, slots, named = [], [], [], [], []
+            ids, hashes, places, slots, named, widths = [], [], [], [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 before = None
                 for words, values in readings(text, codes):
@@ -118,14 +120,27 @@ def _windows(known: np.ndarray | None):
                     places += at
                     slots += [values[i:i + WIDTH].view(np.int64).tolist() for i in at]
                     named += [before is None] * len(at)
+                    widths += [WIDTH] * len(at)
                     before = h
+                for width in short if bits is not None else [len(words)] if SHORTEST <= len(words) < WIDTH else []:
+                    h = window_hashes(words, width)
+                    if bits is not None:
+                        h = h[bits[(h >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)] > 0]
+                    for one in np.unique(h).view(np.int64).tolist():
+                        ids.append(key)
+                        hashes.append(one)
+                        places.append(0)
+                        slots.append([])
+                        named.append(False)
+                        widths.append(width)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(hashes, pa.int64()), pa.array(places, pa.int32()),
-                 pa.array(slots, pa.list_(pa.int64())), pa.array(named, pa.bool_())], ["id", "hash", "at", "slots", "named"])
+                 pa.array(slots, pa.list_(pa.int64())), pa.array(named, pa.bool_()), pa.array(widths, pa.int32())],
+                ["id", "hash", "at", "slots", "named", "width"])
     return run
 
 
-_SCHEMA = "id long, hash long, at int, slots array<long>, named boolean"
+_SCHEMA = "id long, hash long, at int, slots array<long>, named boolean, width int"
 
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:
@@ -147,20 +162,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ignored. A document contains an item if they share ``MATCHED_WORDS`` words or template words in windows at
     one distance, or all windows of a shorter item, and either so many windows have the same values, or the values in the
     placeholders correspond one to one but for ``MIXED_VALUES``.
-    ``same_values`` is false for copies with changed values. Repeated rows count once. Null texts, and items
-    of fewer than ``WIDTH`` words, match nothing.
+    ``same_values`` is false for copies with changed values. Repeated rows count once. An item of fewer
+    than ``WIDTH`` words matches documents that have its words in a row; one of fewer than ``SHORTEST`` is ordinary
+    language and matches nothing, like a null text.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     items = items.where("item_id is not null").mapInArrow(_windows(None), _SCHEMA).distinct()
     known = spark.sparkContext.broadcast(_bitmap(items))
+    short = tuple(r["width"] for r in items.where(F.col("width") < WIDTH).select("width").distinct().collect())
     found = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-             .mapInArrow(_windows(known), _SCHEMA).drop("named").distinct())
-    items = items.select("hash", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("old"), "named")
+             .mapInArrow(_windows(known, short), _SCHEMA).drop("named", "width").distinct())
+    items = items.select("hash", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("old"), "named", "width")
     template_at = F.when(F.col("named"), F.col("item_at"))
     lengths = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"),
                                            F.countDistinct(template_at).alias("templates"),
-                                           (F.max("item_at") + WIDTH).alias("item_words"))
+                                           (F.max("item_at") + F.max("width")).alias("item_words"),
+                                           F.max("width").alias("item_width"))
     pairs = found.join(items, "hash").withColumnRenamed("id", "doc_id")
     swaps = F.filter(F.arrays_zip("old", "slots"), lambda x: x["old"] != 0)
     places = F.filter(F.transform("old", lambda x, i: F.when(x != 0, F.col("item_at") + i)), lambda x: x.isNotNull())
@@ -178,8 +196,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     copied = ((F.col("unchanged") >= F.least("windows", needed))
               | (mixed <= F.greatest(F.lit(1), F.col("placeholders") * MIXED_VALUES)))
     return (aligned.join(lengths, "item_id").where(enough & copied)
-            .groupBy("doc_id", "item_id", "item_words")
-            .agg((F.max("matched") + WIDTH - 1).cast("int").alias("matched_words"), F.max(same).alias("same_values"))
+            .groupBy("doc_id", "item_id", "item_words", "item_width")
+            .agg((F.max("matched") + F.col("item_width") - 1).cast("int").alias("matched_words"), F.max(same).alias("same_values"))
             .select("doc_id", "item_id", "matched_words", "item_words", "same_values"))
 
 
