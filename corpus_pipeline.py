@@ -16,7 +16,9 @@ from clickwork.sources.tables import read_table
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality network rejects. It learns from the labels of the documents at hand."""
     model = quality_net.fit(*quality_net.training_sample(docs, read_table(spark, sf_dir, "labels")))
-    return quality_net.score_documents(docs, model).where(f"score >= {quality_net.THRESHOLD}").select(docs.columns)
+    aside = {"score": "__score"}  # a column of that name stays as it is
+    scored = quality_net.score_documents(docs.withColumnsRenamed(aside), model).where(f"score >= {quality_net.THRESHOLD}")
+    return scored.drop("score").withColumnsRenamed({"__score": "score"}).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
