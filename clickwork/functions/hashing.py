@@ -54,13 +54,13 @@ def key_hash_sql(seed, expr: str) -> str:
 def hash_bucket(field: str, value: Column, num_buckets: int, mask_zero: bool = False) -> Column:
     """Map a (field, value) pair into ``[0, num_buckets)`` with a 64-bit string hash.
 
-    With ``mask_zero``, a value reading as numeric zero maps to 0 and every
-    other value to ``[1, num_buckets)``.
+    With ``mask_zero``, a written zero such as ``0`` or ``-0.00`` maps to 0 and
+    every other value to ``[1, num_buckets)``.
     """
     text = value.cast("string")
     h = F.xxhash64(F.lit(field), text)
     if not mask_zero:
         return F.pmod(h, F.lit(num_buckets)).cast("bigint")
-    is_zero = F.trim(text).try_cast("double") == 0.0
+    is_zero = F.trim(text).rlike(r"^[+-]?(0+(\.0*)?|\.0+)$")
     return F.when(F.coalesce(is_zero, F.lit(False)), F.lit(0).cast("bigint")) \
         .otherwise((F.pmod(h, F.lit(num_buckets - 1)) + 1).cast("bigint"))

@@ -212,3 +212,20 @@ def test_attention_pool_matches_numpy(spark):
         w = attention_scores(np.repeat(q[None, :], len(ads), axis=0), keys, layers)
         assert np.allclose(got[imp].weights, w) and np.allclose(got[imp].pooled, (w[:, None] * keys).sum(axis=0))
     assert got[2].weights == [] and got[2].pooled == [0.0] * 16
+
+
+def test_hash_buckets_with_and_without_a_place_for_zero(spark, small_dir):
+    from clickwork.functions.hashing import hash_bucket
+    values = ["0", "0.0", "-0.", "+00.00", ".0", " 0 ", "0e16817d", "0d", "0f", "", ".", "10", "0x0", "-1", None]
+    df = spark.createDataFrame([(v,) for v in values * 2], "v string")
+    zero = {r.v: r.b for r in df.select("v", hash_bucket("c1", F.col("v"), 50, mask_zero=True).alias("b")).collect()}
+    assert all((zero[v] == 0) == (v in values[:6]) and 0 <= zero[v] < 50 for v in values)
+    from clickwork.plans import display
+    rows = display.hash_bucket(spark, small_dir, num_buckets=1000).collect()
+    again = {r.row_id: r.buckets for r in display.hash_bucket(spark, small_dir, num_buckets=1000).repartition(7).collect()}
+    table = {r.row_id: r for r in display.display_table(spark, small_dir).collect()}
+    seen = {}
+    for r in rows:
+        assert len(r.buckets) == 26 and again[r.row_id] == r.buckets
+        for i, b in enumerate(r.buckets, 1):
+            assert 0 <= b < 1000 and seen.setdefault((i, table[r.row_id][f"c{i}"] or "-1"), b) == b
