@@ -81,27 +81,38 @@ def token_counts(tokens_df: DataFrame, row_key: str, vocab: list[str] | None = N
     return vocab, CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="words")
 
 
+FM_STEPS = (0.01, 0.03, 0.1)  # step sizes that are tried
+
+
 def brand_company_fm(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:
     """Factorisation machine over company-name word counts and a brand one-hot.
 
+    The step size is the one with the least error on a part of the training rows.
     Side tables (RMSE, ROC area, coverage at the lowest positive threshold and
     the precision-recall curve on test rows) are written to the shared folder.
     """
     df = brand_links(spark, sf_dir)
     df = df.withColumn("__key", F.concat_ws("|", "brand", "company", "_file", F.col("_row_index").cast("string")))
     df = df.withColumn("tokens", name_tokens(F.col("company")))
-    df = split_holdout(df, "__key", 0.2, 0.0, seed=seed).cache()
-    train, test = df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
-    # vocabulary sizes are bounded by the distinct words of the training names
-    vocab, cv = token_counts(train, "__key")
-    pipe = Pipeline(stages=[
-        cv, StringIndexer(inputCol="brand", outputCol="brand_ix", handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCol="brand_ix", outputCol="brand_vec", dropLast=False, handleInvalid="keep"),
-        VectorAssembler(inputCols=["words", "brand_vec"], outputCol="features"),
-        FMRegressor(featuresCol="features", labelCol="label", factorSize=10, regParam=0.002, solver="gd",
-                    maxIter=50, stepSize=0.01, initStd=0.01, miniBatchFraction=1.0, seed=seed)])
-    model = pipe.fit(train)
-    scored = model.transform(test).select("brand", "company", "label", F.col("prediction").alias("score"))
+    df = split_holdout(df, "__key", 0.2, 0.2, seed=seed).cache()
+    train, test = df.where("split <> 'test'"), df.where("split = 'test'")
+
+    def fitted(rows: DataFrame, step: float):
+        # vocabulary sizes are bounded by the distinct words of the training names
+        return Pipeline(stages=[
+            token_counts(rows, "__key")[1],
+            StringIndexer(inputCol="brand", outputCol="brand_ix", handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCol="brand_ix", outputCol="brand_vec", dropLast=False, handleInvalid="keep"),
+            VectorAssembler(inputCols=["words", "brand_vec"], outputCol="features"),
+            FMRegressor(featuresCol="features", labelCol="label", factorSize=10, regParam=0.002, solver="adamW",
+                        maxIter=50, stepSize=step, initStd=0.01, miniBatchFraction=1.0, seed=seed)]).fit(rows)
+
+    def error(step: float) -> float:
+        judged = fitted(df.where("split = 'train'"), step).transform(df.where("split = 'validation'"))
+        row = rmse(judged, "label", "prediction").first()
+        return row["rmse"] if row and row["rmse"] is not None else 0.0
+    step = min(FM_STEPS, key=error)
+    scored = fitted(train, step).transform(test).select("brand", "company", "label", F.col("prediction").alias("score"))
     out = shared_dir(spark, "brand-fm")
     scored.write.parquet(f"{out}/scores")
     scored = spark.read.parquet(f"{out}/scores")

@@ -80,6 +80,13 @@ def test_token_frequency_is_sorted_and_complete(spark, small_dir):
     assert {r["vocabulary_size"] for r in rows} == {len(rows)}
 
 
+def test_brand_model_ranks_better_than_chance(spark, small_dir):
+    scored = brands.brand_company_fm(spark, small_dir.replace("sf0.001", "sf0.1")).cache()
+    assert roc_auc(scored, "label", "score").first()["auc"] > 0.5
+    assert scored.where("score is null or isnan(score)").count() == 0
+    assert scored.groupBy("brand", "company").agg(F.countDistinct("score").alias("n")).where("n > 1").count() == 0
+
+
 def test_hashed_click_model(spark, small_dir):
     scored = clicks.display_ctr_hashed(spark, small_dir, buckets=256, iterations=(5, 10)).collect()
     n = read_table(spark, small_dir, "display_clicks").count()
@@ -192,3 +199,9 @@ def test_backtest_trains_on_what_had_arrived(spark, small_dir):
         assert (row["train_rows"], row["test_rows"], row["clicks"]) == (len(train), len(test), test.sum())
         p = np.mean(train)
         assert row["baseline_loss"] == pytest.approx(-np.where(test, np.log(p), np.log(1 - p)).mean())
+
+
+def test_mixed_click_model_scores_every_test_row(spark, small_dir):
+    scored = clicks.display_ctr_regions(spark, small_dir, regions=2).collect()
+    n = read_table(spark, small_dir, "display_features").count()
+    assert len(scored) == math.ceil(0.2 * n) and all(0 <= r["score"] <= 1 for r in scored)
