@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickwork.operators.metrics import roc_auc
+from clickwork.operators.metrics import log_loss, roc_auc
 from clickwork.operators.embeddings import pair_kernel_products
 from clickwork.plans import binned, brands, clicks, display, movies, pages
 from clickwork.session import shared_dir
@@ -205,3 +205,16 @@ def test_mixed_click_model_scores_every_test_row(spark, small_dir):
     scored = clicks.display_ctr_regions(spark, small_dir, regions=2).collect()
     n = read_table(spark, small_dir, "display_features").count()
     assert len(scored) == math.ceil(0.2 * n) and all(0 <= r["score"] <= 1 for r in scored)
+
+
+def test_binned_regression_ends_at_the_weights_of_another_optimiser(spark, small_dir):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    rows = binned._binned_rows(spark, small_dir, 10, 42).where("split = 'train'")
+    steps = binned.fit_regression(rows, 131)
+    ours = log_loss(binned._scored(rows, steps[-1:]), "label", "score").first()[0]
+    hot = F.transform(F.sequence(F.lit(1), F.lit(130)), lambda i: F.array_contains("places", i).cast("double"))
+    vectors = rows.select("label", array_to_vector(hot).alias("features"))
+    other = LogisticRegression(maxIter=200, tol=1e-9, standardization=False).fit(vectors).transform(vectors)
+    theirs = log_loss(other.select("label", vector_to_array("probability")[1].alias("score")), "label", "score").first()[0]
+    assert ours == pytest.approx(theirs, abs=2e-4) and len(steps) < 30
