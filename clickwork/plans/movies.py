@@ -6,6 +6,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickwork.operators.fold_in import fold_in
 from clickwork.operators.ranking import exact_rank
 from clickwork.operators.top_products import top_products
 from clickwork.operators.tuning import choose, fit_trials, stacked_predictions
@@ -180,6 +181,32 @@ def movie_rating_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
                        (F.col("prediction").cast("double") - F.col("rating")).alias("error"))
 
 
+def movie_recommendations_refresh(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
+    """The k best movies for everyone with one of the latest 20% of ratings, newcomers included, without a new factorisation.
+
+    Items keep the vectors that were fitted on the old ratings. Each of these users gets a new vector from all own
+    ratings; both tables are written to the shared folder. Users who rated only items without a vector are left out.
+    """
+    folder, rank, regularisation = shared_dir(spark, "movie-refresh"), 10, 0.01
+    ratings_by_time(prepared_ratings(spark, sf_dir)).write.parquet(f"{folder}/ratings")
+    rated = spark.read.parquet(f"{folder}/ratings")
+    old = rated.where("part = 'train'")
+    for column, index in (("user_id", "u"), ("item_id", "i")):
+        id_index(old, column, index).write.parquet(f"{folder}/{column}")
+    users, items = spark.read.parquet(f"{folder}/user_id"), spark.read.parquet(f"{folder}/item_id")
+    model = _als(rank, regularisation).fit(
+        old.join(users, "user_id").join(items, "item_id").select("u", "i", F.col("rating").cast("float")))
+    model.itemFactors.join(items, F.col("id") == F.col("i")).select("i", "item_id", "features").write.parquet(f"{folder}/items")
+    vectors = spark.read.parquet(f"{folder}/items")
+    active = rated.join(rated.where("part <> 'train'").select("user_id").distinct(), "user_id", "left_semi")
+    fold_in(active.select(F.col("user_id").alias("id"), F.col("item_id").alias("other"), "rating"),
+            vectors.select(F.col("item_id").alias("other"), "features"), rank, regularisation).write.parquet(f"{folder}/users")
+    best = top_products(spark.read.parquet(f"{folder}/users"), vectors.select(F.col("i").alias("id"), "features"), k)
+    titles = movies(spark, sf_dir).select("item_id", F.trim("title").alias("title"))
+    return best.join(items, F.col("other") == F.col("i")).join(titles, "item_id", "left").select(
+        F.col("id").alias("user_id"), "rank", "item_id", "title", "score")
+
+
 FACTOR_GRID = [{"rank": k, "regularisation": r} for k in (5, 10, 20) for r in (0.01, 0.1, 1.0)]
 
 
