@@ -114,14 +114,14 @@ def _as_runs(run: int, min_words: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             ids, hashes, places = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_id, text, sign in zip(*(column.to_pylist() for column in batch.columns)):
                 found, at = run_hashes(text, run, min_words)
                 ids.append(np.full(len(found), doc_id, np.int64))
                 hashes.append(found)
-                places.append(at)
+                places.append((np.int64(sign) << 32) + at)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate([np.empty(0, np.int64), *ids])),
-                 pa.array(np.concatenate(places).astype(np.int32))], ["hash", "doc_id", "at"])
+                 pa.array(np.concatenate(places))], ["hash", "doc_id", "at"])
     return make
 
 
@@ -144,25 +144,27 @@ def remove_repeated_sentences(docs: DataFrame, run: int = RUN, min_words: int =
     """``doc_id, text, n_removed`` for every row of ``docs`` (``doc_id``, ``text``), without repeated passages.
 
     ``n_removed`` counts the sentences that were removed, wholly or in part.
-    Rows with the same doc_id are one document if their texts are equal; don't give different texts one id. A
-    null text stays null. A document that is a copy from end to end becomes empty. Other columns are ignored.
+    Rows with the same doc_id are one document if their texts are equal, and different ones if not. Rows without
+    doc_id and null texts stay as they are. A document that is a copy from end to end becomes empty. Other columns
+    are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("sign", F.hash("text"))
     folder = shared_dir(docs.sparkSession, "sentence-runs")
-    (docs.where("doc_id is not null").mapInArrow(_as_runs(run, min_words), "hash long, doc_id long, at int")
+    (docs.where("doc_id is not null").mapInArrow(_as_runs(run, min_words), "hash long, doc_id long, at long")
      .write.parquet(f"{folder}/runs"))
     runs = docs.sparkSession.read.parquet(f"{folder}/runs")
-    place = F.struct("doc_id", "at")
+    place = F.struct("doc_id", "at")  # the upper half of ``at`` tells apart different texts under one id
     # partial sums shrink a passage that very many documents share to one row per task
     (runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
      .where("first <> last").select("hash", "first").write.parquet(f"{folder}/repeated"))
     repeated = docs.sparkSession.read.parquet(f"{folder}/repeated")  # a table, so that the join can split a hot passage
     # in a text that repeats a few words over and over, stretches that overlap the first one belong to it
-    overlap = ((F.col("doc_id") == F.col("first.doc_id")) & (F.col("at") >= BY_WORD)
+    overlap = ((F.col("doc_id") == F.col("first.doc_id")) & (F.col("at").bitwiseAND(BY_WORD) != 0)
                & (F.col("at") - F.col("first.at") < STRETCH))
     later = runs.join(repeated, "hash").where((place != F.col("first")) & ~overlap)
-    starts = later.groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
-    return docs.join(starts, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    starts = later.groupBy("doc_id", F.shiftright("at", 32).cast("int").alias("sign")).agg(
+        F.collect_set(F.col("at").bitwiseAND(F.lit((1 << 32) - 1))).alias("starts"))
+    return docs.join(starts, ["doc_id", "sign"], "left").select("doc_id", "text", "starts").mapInArrow(
         _without(run, min_words), "doc_id long, text string, n_removed int")
 
 
