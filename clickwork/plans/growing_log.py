@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from clickwork.operators.dictionaries import add_values, dictionary, open_dictionary
 from clickwork.operators.encoding import fill_missing, to_long
+from clickwork.operators.online import WEIGHTS, learn_rows, score_rows
 from clickwork.operators.ranking import exact_rank
 from clickwork.session import shared_dir
-from clickwork.sources.tables import SPARSE_FIELDS, read_table
+from clickwork.sources.parts import StoredParts
+from clickwork.sources.tables import DENSE_FIELDS, SPARSE_FIELDS, read_table
 
 
 def in_batches(log: DataFrame, batches: int) -> DataFrame:
@@ -41,3 +43,29 @@ long AS (UNPIVOT filled ON {", ".join(SPARSE_FIELDS)} INTO NAME field VALUE valu
 v AS (SELECT field, value, min(batch) AS version, count(*)::BIGINT AS count FROM long GROUP BY field, value)
 SELECT field, value, (row_number() OVER (PARTITION BY field ORDER BY version, value) + 1)::BIGINT AS id, version, count FROM v
 """
+
+
+def follow_clicks(log: DataFrame, batches: int, folder: str) -> DataFrame:
+    """``row_id, batch, label, score`` for a log in numbered batches, each scored before the model learns from it.
+
+    Scores and weights are stored after every batch. A call with the same folder goes on after the last stored batch.
+    """
+    spark = log.sparkSession
+    kept = ", ".join(["row_id long", "batch int", "label int", *[f"{c} double" for c in DENSE_FIELDS],
+                      *[f"{c} string" for c in SPARSE_FIELDS], "score double"])
+    scores, weights = StoredParts(spark, f"{folder}/scores", kept), StoredParts(spark, f"{folder}/weights", WEIGHTS)
+    done = weights.folders()
+    for batch in range(1, batches + 1):
+        if str(batch) in done:
+            continue
+        held = weights.read(str(batch - 1)) if batch > 1 else spark.createDataFrame([], WEIGHTS)
+        rows = fill_missing(log.where(F.col("batch") == batch), SPARSE_FIELDS, DENSE_FIELDS)
+        scores.add(str(batch), score_rows(rows, held, "row_id", SPARSE_FIELDS, DENSE_FIELDS))
+        weights.add(str(batch), learn_rows(held, scores.read(str(batch)), "label", SPARSE_FIELDS, DENSE_FIELDS))
+    return scores.read().select("row_id", "batch", "label", "score")
+
+
+def display_ctr_online(spark: SparkSession, sf_dir: str, batches: int = 20) -> DataFrame:
+    """Click probabilities of a linear model that learns as the log grows and never rereads old rows."""
+    log = in_batches(read_table(spark, sf_dir, "display_clicks"), batches)
+    return follow_clicks(log, batches, shared_dir(spark, "online-clicks"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from clickwork.operators.dictionaries import add_values, dictionary, open_dictionary
 from clickwork.operators.fold_in import fold_in
-from clickwork.plans import movies, reach
+from clickwork.plans import growing_log, movies, reach
 from clickwork.session import shared_dir
-from clickwork.sources.tables import read_table
+from clickwork.sources.tables import DENSE_FIELDS, SPARSE_FIELDS, read_table
 
 
 def test_a_dictionary_never_changes_an_id(spark):
@@ -85,3 +85,26 @@ def test_refreshed_recommendations_reach_everyone_with_new_ratings(spark, small_
         best.sort()
         assert [b[0] for b in best] == [1, 2, 3, 4, 5] and [b[1:] for b in best] == sorted(b[1:] for b in best)
         assert {b[2] for b in best} <= known
+
+
+def test_online_scores_equal_a_plain_loop_and_survive_a_restart(spark, small_dir):
+    log = growing_log.in_batches(read_table(spark, small_dir, "display_clicks"), 4)
+    folder = shared_dir(spark, "online")
+    growing_log.follow_clicks(log, 2, folder)
+    got = {r["row_id"]: r for r in growing_log.follow_clicks(log, 4, folder).collect()}
+    rows = sorted(log.collect(), key=lambda r: r["row_id"])
+    assert set(got) == {r["row_id"] for r in rows}
+    weights, curvature = {}, {}
+    for batch in range(1, 5):
+        sums = {}
+        for r in (r for r in rows if r["batch"] == batch):
+            inputs = {(f, r[f] or "-1"): 1.0 for f in SPARSE_FIELDS} | {("bias", ""): 1.0}
+            inputs |= {(f, ""): np.log1p(max(r[f] or 0.0, 0.0)) for f in DENSE_FIELDS}
+            score = 1 / (1 + np.exp(-sum(x * weights.get(k, 0.0) for k, x in inputs.items())))
+            assert got[r["row_id"]]["score"] == pytest.approx(score, abs=1e-9) and got[r["row_id"]]["batch"] == batch
+            for k, x in inputs.items():
+                slope, more = sums.get(k, (0.0, 0.0))
+                sums[k] = slope + (r["label"] - score) * x, more + score * (1 - score) * x * x
+        for k, (slope, more) in sums.items():
+            curvature[k] = curvature.get(k, 10.0) + more
+            weights[k] = weights.get(k, 0.0) + slope / curvature[k] / 5
