@@ -7,45 +7,36 @@ much it has seen (its curvature) and moves less the more that is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwork.operators.encoding import to_long
-
 WEIGHTS = "field string, value string, weight double, curvature double"
 PRIOR = 10.0  # curvature of a value before its first row
 DAMPING = 5.0  # all weights of a row move at once, so each goes only part of the way
-BIAS = "bias"
-
-
-def _counts(dense: Sequence[str]) -> dict[str, Column]:
-    """The inputs that every row has: the bias and the logarithms of the counts."""
-    return {BIAS: F.lit(1.0), **{c: F.log1p(F.greatest(F.col(c), F.lit(0.0))) for c in dense}}
+COUNT = "count"  # field of the weights of the counts; their value is the place of the count
 
 
-def score_rows(rows: DataFrame, weights: DataFrame, key: str, sparse: Sequence[str], dense: Sequence[str]) -> DataFrame:
+def score_rows(rows: DataFrame, weights: DataFrame, key: str) -> DataFrame:
     """Add ``score``, the predicted click probability. ``key`` is unique; values without a weight count 0.
 
-    Categorical fields are text and counts are doubles, both without nulls.
+    ``rows`` has ``values``, an array of ``field, value``, and ``counts``, an array of as many doubles in every row.
     """
-    common = {r["field"]: r["weight"] for r in weights.where(F.col("field").isin(BIAS, *dense)).collect()}  # one row per field
-    total = F.coalesce("__sum", F.lit(0.0))
-    for name, value in _counts(dense).items():
-        total = total + value * F.lit(common.get(name, 0.0))
-    sums = to_long(rows, key, sparse).join(weights, ["field", "value"]).groupBy(key).agg(F.sum("weight").alias("__sum"))
+    common = {int(r["value"]): r["weight"] for r in weights.where(F.col("field") == COUNT).collect()}  # one row per count
+    held = F.lit([common.get(i, 0.0) for i in range(max(common, default=0) + 1)])
+    products = F.zip_with("counts", held, lambda x, w: x * F.coalesce(w, F.lit(0.0)))
+    sums = rows.select(key, F.inline("values")).join(weights, ["field", "value"]).groupBy(key).agg(F.sum("weight").alias("__sum"))
+    total = F.aggregate(products, F.coalesce("__sum", F.lit(0.0)), lambda a, b: a + b)
     # rounded, so that the order of the sum doesn't show
-    score = 1 / (1 + F.exp(-F.round(total, 12)))
-    return rows.join(sums, key, "left").withColumn("score", score).drop("__sum")
+    return rows.join(sums, key, "left").withColumn("score", 1 / (1 + F.exp(-F.round(total, 12)))).drop("__sum")
 
 
-def learn_rows(weights: DataFrame, scored: DataFrame, label: str, sparse: Sequence[str], dense: Sequence[str]) -> DataFrame:
+def learn_rows(weights: DataFrame, scored: DataFrame, label: str) -> DataFrame:
     """The weights after one more batch, which ``score_rows`` has scored with them."""
-    entry = lambda field, value, x: F.struct(F.lit(field).alias("field"), value.alias("value"), x.alias("x"))
-    entries = [entry(f, F.col(f), F.lit(1.0)) for f in sparse] + [entry(f, F.lit(""), x) for f, x in _counts(dense).items()]
+    entry = lambda field, value, x: F.struct(field.alias("field"), value.alias("value"), x.alias("x"))
+    entries = F.concat(F.transform("values", lambda v: entry(v["field"], v["value"], F.lit(1.0))),
+                       F.transform("counts", lambda x, i: entry(F.lit(COUNT), i.cast("string"), x)))
     miss, spread = F.col(label) - F.col("score"), F.col("score") * (1 - F.col("score"))
-    sums = scored.select(miss.alias("miss"), spread.alias("spread"), F.inline(F.array(*entries))).groupBy("field", "value").agg(
+    sums = scored.select(miss.alias("miss"), spread.alias("spread"), F.inline(entries)).groupBy("field", "value").agg(
         F.sum(F.col("miss") * F.col("x")).alias("slope"), F.sum(F.col("spread") * F.col("x") * F.col("x")).alias("more"))
     curvature = F.coalesce("curvature", F.lit(PRIOR)) + F.coalesce("more", F.lit(0.0))
     step = F.coalesce("slope", F.lit(0.0)) / curvature / DAMPING

@@ -10,7 +10,7 @@ from clickwork.operators.encoding import fill_missing, to_long
 from clickwork.operators.online import WEIGHTS, learn_rows, score_rows
 from clickwork.operators.ranking import exact_rank
 from clickwork.session import shared_dir
-from clickwork.sources.parts import StoredParts
+from clickwork.sources.parts import StoredParts, no_rows
 from clickwork.sources.tables import DENSE_FIELDS, SPARSE_FIELDS, read_table
 
 
@@ -30,9 +30,9 @@ def display_vocabulary_growth(spark: SparkSession, sf_dir: str, batches: int = 1
     """
     log = in_batches(read_table(spark, sf_dir, "display_clicks").select("row_id", *SPARSE_FIELDS), batches)
     store = open_dictionary(spark, shared_dir(spark, "display-dictionary"))
+    values = to_long(fill_missing(log, sparse=SPARSE_FIELDS), "batch", SPARSE_FIELDS).select("batch", "field", "value")
     for batch in range(1, batches + 1):
-        rows = fill_missing(log.where(F.col("batch") == batch), sparse=SPARSE_FIELDS)
-        add_values(store, batch, to_long(rows, "row_id", SPARSE_FIELDS).select("field", "value"))
+        add_values(store, batch, values.where(F.col("batch") == batch))
     return dictionary(store)
 
 
@@ -45,23 +45,28 @@ SELECT field, value, (row_number() OVER (PARTITION BY field ORDER BY version, va
 """
 
 
+def click_inputs(log: DataFrame) -> DataFrame:
+    """The log with its categories in ``values``, and in ``counts`` a one for the bias and the logarithms of its counts."""
+    values = [F.struct(F.lit(c).alias("field"), F.coalesce(c, F.lit("-1")).alias("value")) for c in SPARSE_FIELDS]
+    counts = [F.log1p(F.greatest(F.coalesce(c, F.lit(0.0)), F.lit(0.0))) for c in DENSE_FIELDS]
+    return log.select("row_id", "batch", "label", F.array(*values).alias("values"), F.array(F.lit(1.0), *counts).alias("counts"))
+
+
 def follow_clicks(log: DataFrame, batches: int, folder: str) -> DataFrame:
     """``row_id, batch, label, score`` for a log in numbered batches, each scored before the model learns from it.
 
     Scores and weights are stored after every batch. A call with the same folder goes on after the last stored batch.
     """
     spark = log.sparkSession
-    kept = ", ".join(["row_id long", "batch int", "label int", *[f"{c} double" for c in DENSE_FIELDS],
-                      *[f"{c} string" for c in SPARSE_FIELDS], "score double"])
+    kept = "row_id long, batch int, label int, values array<struct<field:string,value:string>>, counts array<double>, score double"
     scores, weights = StoredParts(spark, f"{folder}/scores", kept), StoredParts(spark, f"{folder}/weights", WEIGHTS)
-    done = weights.folders()
+    done, inputs = weights.folders(), click_inputs(log)
     for batch in range(1, batches + 1):
         if str(batch) in done:
             continue
-        held = weights.read(str(batch - 1)) if batch > 1 else spark.createDataFrame([], WEIGHTS)
-        rows = fill_missing(log.where(F.col("batch") == batch), SPARSE_FIELDS, DENSE_FIELDS)
-        scores.add(str(batch), score_rows(rows, held, "row_id", SPARSE_FIELDS, DENSE_FIELDS))
-        weights.add(str(batch), learn_rows(held, scores.read(str(batch)), "label", SPARSE_FIELDS, DENSE_FIELDS))
+        held = weights.read(str(batch - 1)) if batch > 1 else no_rows(spark, WEIGHTS)
+        scores.add(str(batch), score_rows(inputs.where(F.col("batch") == batch), held, "row_id"))
+        weights.add(str(batch), learn_rows(held, scores.read(str(batch)), "label"))
     return scores.read().select("row_id", "batch", "label", "score")
 
 

@@ -11,10 +11,17 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _LIST = "part string, folder string"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, without a Python task."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
+
+
 class StoredParts:
     """A stored table of the given schema, in named parts under ``folder``. One job writes at a time."""
 
@@ -37,7 +44,7 @@ class StoredParts:
         folders = self.folders()
         chosen = [folders[p] for p in parts or folders]
         reader = self.spark.read.schema(self.schema)
-        return reader.parquet(*chosen) if chosen else self.spark.createDataFrame([], self.schema)
+        return reader.parquet(*chosen) if chosen else no_rows(self.spark, self.schema)
 
     def add(self, part: str, rows: DataFrame) -> None:
         """Store a part, unless there is one of that name."""
@@ -45,4 +52,4 @@ class StoredParts:
             return
         folder = f"{self.folder}/rows-{os.urandom(6).hex()}"
         rows.write.parquet(folder)
-        self.spark.createDataFrame([(part, folder)], _LIST).coalesce(1).write.mode("append").json(f"{self.folder}/parts")
+        self.spark.range(1).select(F.lit(part).alias("part"), F.lit(folder).alias("folder")).coalesce(1).write.mode("append").json(f"{self.folder}/parts")
