@@ -62,7 +62,8 @@ def click_histories(imps: DataFrame, max_len: int = 16) -> DataFrame:
     clicks = ranked.where(F.col("click") == 1).select("user_id", F.col("clicks_before").alias("seq"), "ad_id", "ad_category")
     lists = trailing_lists(clicks, "user_id", "seq", ["ad_id", "ad_category"], max_len)
     lists = lists.select(F.col("user_id").alias("__lu"), F.col("target").alias("__lt"), "items")
-    joined = ranked.join(lists, (F.col("user_id") == F.col("__lu")) & (F.col("clicks_before") == F.col("__lt")), "left")
+    # the lists are far larger than the stored rows from which Spark guesses their size, so they must not be broadcast
+    joined = ranked.join(lists.hint("merge"), (F.col("user_id") == F.col("__lu")) & (F.col("clicks_before") == F.col("__lt")), "left")
     items = F.coalesce(F.col("items"), F.array().cast(lists.schema["items"].dataType))
     with_hist = joined.select("imp_id", "user_id",
                               F.transform(items, lambda e: e["ad_id"]).alias("hist_ads"),

@@ -254,25 +254,33 @@ def negative_history(spark: SparkSession, sf_dir: str, seed: int = 7) -> DataFra
     return negative_histories(hist, ad_catalogue(imps), seed)
 
 
+def stored_ad_vectors(imps: DataFrame, dim: int) -> DataFrame:
+    """A fixed vector for every ad, stored, so that Spark knows the table's true size when it plans the lookups."""
+    folder = shared_dir(imps.sparkSession, "ad-vectors")
+    ads = imps.select("ad_id").distinct()
+    ads.select("ad_id", hashed_vector(dim, "ad|", F.col("ad_id")).alias("vector")).write.parquet(folder)
+    return imps.sparkSession.read.parquet(folder)
+
+
 def pooled_histories(hist: DataFrame, table: DataFrame, dim: int = 8) -> DataFrame:
-    """Sum, mean (sum / (len + 1e-8)) and true max of the history's ad vectors."""
-    exploded = hist.select("imp_id", F.posexplode("hist_ads").alias("p", "ad_id"))
-    vecs = exploded.join(table, "ad_id", "left").groupBy("imp_id").agg(F.collect_list("vector").alias("__v"))
-    out = hist.select("imp_id", "hist_len").join(vecs, "imp_id", "left")
-    v = F.coalesce(F.col("__v"), F.array().cast("array<array<double>>"))
-    s = V.vec_sum(v, dim)
-    return out.select("imp_id", "hist_len", s.alias("sum"),
-                      F.transform(s, lambda x: x / (F.col("hist_len") + F.lit(1e-8))).alias("mean"),
-                      V.vec_max(v, dim).alias("max"))
+    """Sum, mean (sum / (len + 1e-8)) and true max of the history's ad vectors.
+
+    The vectors are summed where they are looked up; lists of them would be many times larger than the histories.
+    """
+    exploded = hist.select("imp_id", "hist_len", F.explode_outer("hist_ads").alias("ad_id"))
+    part = [F.col("vector")[j] for j in range(dim)]
+    pooled = exploded.join(table, "ad_id", "left").groupBy("imp_id", "hist_len").agg(
+        *[F.sum(v).alias(f"s{j}") for j, v in enumerate(part)], *[F.max(v).alias(f"m{j}") for j, v in enumerate(part)])
+    total, most = (F.array(*[F.coalesce(f"{c}{j}", F.lit(0.0)) for j in range(dim)]) for c in "sm")
+    return pooled.select("imp_id", "hist_len", total.alias("sum"),
+                         F.transform(total, lambda x: x / (F.col("hist_len") + F.lit(1e-8))).alias("mean"), most.alias("max"))
 
 
 def sequence_pool(spark: SparkSession, sf_dir: str, dim: int = 8) -> DataFrame:
     """Pool each impression's click-history ad vectors into sum, mean and max."""
     imps = distinct_impressions(impressions(spark, sf_dir))
     hist = click_histories(imps)
-    ads = imps.select("ad_id").distinct()
-    table = ads.select("ad_id", hashed_vector(dim, "ad|", F.col("ad_id")).alias("vector"))
-    return pooled_histories(hist, table, dim)
+    return pooled_histories(hist, stored_ad_vectors(imps, dim), dim)
 
 
 def attention_weights(dim: int = 8, hidden=(80, 40), seed: int = 2024):
@@ -320,11 +328,12 @@ def attention_pooled(hist: DataFrame, imps: DataFrame, table: DataFrame, dim: in
                 .join(cat_vec.withColumnRenamed("ad_category", cat), cat, "left")
                 .withColumn("__v", F.concat("av", "cv")).drop("av", "cv"))
 
-    cand = both(imps.select("imp_id", F.col("ad_id").alias("c_ad"), F.col("ad_category").alias("c_cat")), "c_ad", "c_cat") \
-        .select("imp_id", F.col("__v").alias("q"))
-    items = hist.select("imp_id", F.posexplode(F.arrays_zip("hist_ads", "hist_categories")).alias("p", "h")).select(
-        "imp_id", "p", F.col("h.hist_ads").alias("h_ad"), F.col("h.hist_categories").alias("h_cat"))
-    items = both(items, "h_ad", "h_cat").join(cand, "imp_id")
+    # the candidate joins as ids, and vectors are looked up afterwards, so that they needn't be shuffled
+    cand = imps.select("imp_id", F.col("ad_id").alias("c_ad"), F.col("ad_category").alias("c_cat"))
+    items = hist.join(cand, "imp_id").select("imp_id", "c_ad", "c_cat", F.posexplode(
+        F.arrays_zip("hist_ads", "hist_categories")).alias("p", "h")).select(
+        "imp_id", "c_ad", "c_cat", "p", F.col("h.hist_ads").alias("h_ad"), F.col("h.hist_categories").alias("h_cat"))
+    items = both(both(items, "c_ad", "c_cat").withColumnRenamed("__v", "q"), "h_ad", "h_cat")
     scored = items.withColumn("w", score(F.col("q"), F.col("__v")))
     grouped = scored.groupBy("imp_id").agg(F.array_sort(F.collect_list(F.struct("p", "w", "__v"))).alias("__e"))
     out = hist.select("imp_id", "hist_len").join(grouped, "imp_id", "left")
@@ -337,6 +346,4 @@ def attention_pool(spark: SparkSession, sf_dir: str, dim: int = 8) -> DataFrame:
     """Click-history ad vectors pooled by a fixed attention network against the candidate ad."""
     imps = distinct_impressions(impressions(spark, sf_dir))
     hist = click_histories(imps)
-    ads = imps.select("ad_id").distinct()
-    table = ads.select("ad_id", hashed_vector(dim, "ad|", F.col("ad_id")).alias("vector"))
-    return attention_pooled(hist, imps, table, dim)
+    return attention_pooled(hist, imps, stored_ad_vectors(imps, dim), dim)
