@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import heapq
+import itertools
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,10 +15,16 @@ from clickwork.operators.history import session_summaries, sessionize
 from clickwork.sources.tables import SCHEMAS
 
 
-def impression_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The impression log as a stream (files are taken in arrival order)."""
-    return (spark.readStream.schema(SCHEMAS["ad_impressions"]).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source))
+BATCH_BYTES = 1 << 30
+
+
+def impression_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The impression log as a stream (files are taken in arrival order).
+
+    Every micro-batch takes waiting files up to ``batch_bytes``, at least one. Each has a fixed cost for all state
+    partitions, so a log of many small files must not get a micro-batch for each of them.
+    """
+    return spark.readStream.schema(SCHEMAS["ad_impressions"]).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
 def _run(query) -> None:
@@ -43,10 +50,10 @@ def rejection_reason(df: DataFrame) -> F.Column:
             .when(F.col("hour").isNull() | (F.col("hour") != utc_hour_text(F.col("event_ts"))), F.lit("hour differs from event_ts")))
 
 
-def ingest(spark: SparkSession, source: str, out: str) -> DataFrame:
+def ingest(spark: SparkSession, source: str, out: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Validate, quarantine bad rows with a reason, drop redelivered copies, write the
     clean table partitioned by event_date. Re-running resumes from the checkpoint."""
-    stream = impression_stream(spark, source)
+    stream = impression_stream(spark, source, batch_bytes)
     stream = stream.withColumn("reason", rejection_reason(stream))
     bad = stream.where(F.col("reason").isNotNull())
     good = stream.where(F.col("reason").isNull()).drop("reason")
@@ -75,13 +82,13 @@ def latest_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     return log.join(best, [*key, "batch_id"]).drop("batch_id")
 
 
-def hourly_ctr(spark: SparkSession, source: str, out: str) -> DataFrame:
+def hourly_ctr(spark: SparkSession, source: str, out: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Impressions, clicks and click rate per (site, UTC hour), counting each imp_id once.
 
     No watermark: a row is folded into its event hour however late it comes, and
     the changed hourly rows are emitted after every micro-batch.
     """
-    stream = impression_stream(spark, source).dropDuplicates(["imp_id"])
+    stream = impression_stream(spark, source, batch_bytes).dropDuplicates(["imp_id"])
     agg = stream.groupBy("site_id", F.window("event_ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("impressions"), F.sum("click").cast("long").alias("clicks"))
     rows = agg.select("site_id", F.col("w.start").alias("window_start"), "impressions", "clicks")
@@ -93,13 +100,13 @@ def hourly_ctr(spark: SparkSession, source: str, out: str) -> DataFrame:
                         (F.col("clicks") / F.col("impressions")).alias("ctr"))
 
 
-def sessions(spark: SparkSession, source: str, out: str, gap_seconds: int = 1800) -> DataFrame:
+def sessions(spark: SparkSession, source: str, out: str, gap_seconds: int = 1800, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Sessions per user (gap over 30 minutes starts a new one), kept exact under late rows.
 
     Each micro-batch appends its new distinct impressions to a stored table and
     re-cuts the sessions of only the users it touched.
     """
-    stream = impression_stream(spark, source).where(F.col("user_id").isNotNull()).dropDuplicates(["imp_id"]) \
+    stream = impression_stream(spark, source, batch_bytes).where(F.col("user_id").isNotNull()).dropDuplicates(["imp_id"]) \
         .select("imp_id", "user_id", "event_ts", "click", "ad_id")
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -126,28 +133,26 @@ HISTORY_OUT = "user_id bigint, ads array<bigint>, categories array<bigint>, clic
 
 def _history_update(max_len: int):
     def update(key, pdfs, state):
+        # plain tuples: a user's few rows are not worth a data frame of their own
+        held, clicks, last = [], 0, None
         if state.exists:
             ads, cats, ts, ids, clicks, last = state.get
-            cur = pd.DataFrame({"ad_id": list(ads), "ad_category": list(cats), "event_ts": list(ts), "imp_id": list(ids)})
-        else:
-            cur, clicks, last = pd.DataFrame(columns=["ad_id", "ad_category", "event_ts", "imp_id"]), 0, None
+            held = list(zip(ts, ids, ads, cats))
         for pdf in pdfs:
             clicks += len(pdf)
-            cur = pd.concat([cur, pdf[["ad_id", "ad_category", "event_ts", "imp_id"]]], ignore_index=True)
-            m = pdf["event_ts"].max()
-            last = m if last is None or m > last else last
-        cur = cur.sort_values(["event_ts", "imp_id"]).tail(max_len)
-        state.update((cur["ad_id"].astype("int64").tolist(), cur["ad_category"].astype("int64").tolist(),
-                      list(cur["event_ts"]), cur["imp_id"].astype("int64").tolist(), int(clicks), last))
-        yield pd.DataFrame({"user_id": [key[0]], "ads": [cur["ad_id"].astype("int64").tolist()],
-                            "categories": [cur["ad_category"].astype("int64").tolist()],
-                            "clicks": [int(clicks)], "last_click_ts": [last]})
+            held = heapq.nlargest(max_len, itertools.chain(
+                held, zip(pdf["event_ts"], pdf["imp_id"].tolist(), pdf["ad_id"].tolist(), pdf["ad_category"].tolist())))
+            last = held[0][0] if last is None else max(last, held[0][0])
+        ts, ids, ads, cats = (list(c) for c in zip(*sorted(held)))
+        state.update((ads, cats, ts, ids, clicks, last))
+        yield pd.DataFrame({"user_id": [key[0]], "ads": [ads], "categories": [cats], "clicks": [clicks], "last_click_ts": [last]})
     return update
 
 
-def click_histories_stream(spark: SparkSession, source: str, out: str, max_len: int = 16) -> DataFrame:
+def click_histories_stream(spark: SparkSession, source: str, out: str, max_len: int = 16,
+                           batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Per-user state: the latest clicked ads by event time, total clicks and last click time."""
-    clicks = (impression_stream(spark, source).where(F.col("user_id").isNotNull() & (F.col("click") == 1))
+    clicks = (impression_stream(spark, source, batch_bytes).where(F.col("user_id").isNotNull() & (F.col("click") == 1))
               .dropDuplicates(["imp_id"])
               .select("user_id", "imp_id", "event_ts", "ad_id", "ad_category"))
     rows = clicks.groupBy("user_id").applyInPandasWithState(

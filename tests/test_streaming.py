@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickwork.sources.tables import SCHEMAS
@@ -50,6 +51,19 @@ def test_click_history_state_matches_one_pass(spark, odd_dir, tmp_path):
     assert a == b
 
 
+@pytest.mark.parametrize("job, checkpoint", [
+    (jobs.click_histories_stream, "_checkpoint")])
+def test_small_files_share_a_micro_batch(spark, odd_dir, tmp_path, job, checkpoint):
+    def batches(folder):
+        return len([f for f in os.listdir(os.path.join(folder, checkpoint, "commits")) if f.isdigit()])
+
+    src = _landing(spark, odd_dir, str(tmp_path / "land"))
+    together, apart = str(tmp_path / "together"), str(tmp_path / "apart")
+    a = sorted(map(str, job(spark, src, together).collect()))
+    b = sorted(map(str, job(spark, src, apart, batch_bytes=1).collect()))
+    assert a == b and (batches(together), batches(apart)) == (1, 4)
+
+
 def test_time_jobs_do_not_depend_on_session_time_zone(spark, small_dir):
     from clickwork.plans import impressions, streams
 
