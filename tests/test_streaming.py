@@ -54,7 +54,8 @@ def test_click_history_state_matches_one_pass(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("job, checkpoint", [
     (jobs.click_histories_stream, "_checkpoint"),
     (jobs.sessions, "_checkpoint"),
-    (jobs.hourly_ctr, "_checkpoint")])
+    (jobs.hourly_ctr, "_checkpoint"),
+    (jobs.ingest, "_checkpoints/clean")])
 def test_small_files_share_a_micro_batch(spark, odd_dir, tmp_path, job, checkpoint):
     def batches(folder):
         return len([f for f in os.listdir(os.path.join(folder, checkpoint, "commits")) if f.isdigit()])
