@@ -56,11 +56,18 @@ def test_click_history_state_matches_one_pass(spark, odd_dir, tmp_path):
     (jobs.sessions, "_checkpoint"),
     (jobs.hourly_ctr, "_checkpoint"),
     (jobs.ingest, "_checkpoints/clean")])
-def test_small_files_share_a_micro_batch(spark, odd_dir, tmp_path, job, checkpoint):
+def test_small_files_share_a_micro_batch(spark, tmp_path, job, checkpoint):
     def batches(folder):
         return len([f for f in os.listdir(os.path.join(folder, checkpoint, "commits")) if f.isdigit()])
 
-    src = _landing(spark, odd_dir, str(tmp_path / "land"))
+    # impressions made up for this test: 5 users, one row every 11 minutes
+    ts = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 660)
+    made = {"imp_id": F.col("id"), "event_ts": ts, "received_at": ts, "hour": jobs.utc_hour_text(ts), "click": F.col("id") % 2,
+            "user_id": F.col("id") % 5, "ad_id": F.col("id") % 7, "ad_category": F.col("id") % 3, "site_id": F.lit("s")}
+    rows = spark.range(400).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["ad_impressions"]])
+    for part in range(4):
+        rows.where(F.col("imp_id") % 4 == part).coalesce(1).write.parquet(str(tmp_path / f"land/part{part}"))
+    src = str(tmp_path / "land/part*")
     together, apart = str(tmp_path / "together"), str(tmp_path / "apart")
     a = sorted(map(str, job(spark, src, together).collect()))
     b = sorted(map(str, job(spark, src, apart, batch_bytes=1).collect()))
