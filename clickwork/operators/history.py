@@ -2,17 +2,17 @@
 
 A per-user window puts all of one user's rows into one task, and one user can
 hold a large share of the log. Instead every row gets its exact position
-inside its user from a global range-partitioned rank, neighbours are found by
-equi-joins on that position, and each history list is assembled from a
-bounded number of entries (at most ``max_len`` per group).
+inside its user from a global range-partitioned rank, sessions are cut in each
+range and put together where a user fills several, and each history list is
+assembled from a bounded number of entries (at most ``max_len`` per group).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwork.operators.ranking import running_totals
+from clickwork.operators.ranking import AT, RANGE, running_totals, sorted_ranges
 
 
 def position_in_user(df: DataFrame, user: str, order: list, flag: Column | None = None,
@@ -75,31 +75,56 @@ def click_histories(imps: DataFrame, max_len: int = 16) -> DataFrame:
     return out.withColumn("hist_len", F.size("hist_ads").cast("int"))
 
 
-def previous_rows(ranked: DataFrame, user: str, cols: list[str]) -> DataFrame:
-    """Attach the previous row's ``cols`` (as prev_<c>) inside the user via pos - 1."""
-    prev = ranked.select(F.col(user).alias("__u"), (F.col("pos") + 1).alias("__p"),
-                         *[F.col(c).alias(f"prev_{c}") for c in cols])
-    return ranked.join(prev, (F.col(user) == F.col("__u")) & (F.col("pos") == F.col("__p")), "left").drop("__u", "__p")
+def _cut(rows: DataFrame, gap_micros: int) -> DataFrame:
+    """Cut the rows that a user has in one sorted range, as if there were no others.
+
+    Adds ``__pos``, ``__new`` (a session starts), ``__seq`` and ``__first``, the position where the row's session starts.
+    """
+    mine, at = Window.partitionBy(RANGE, "user_id").orderBy(AT), F.unix_micros("event_ts")
+    so_far = mine.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = rows.withColumn("__pos", F.row_number().over(mine).cast("long") - 1).withColumn(
+        "__new", F.coalesce(at - F.lag(at).over(mine) > gap_micros, F.lit(True)))
+    return marked.withColumn("__seq", F.sum(F.col("__new").cast("long")).over(so_far) - 1).withColumn(
+        "__first", F.max(F.when(F.col("__new"), F.col("__pos"))).over(so_far))
+
+
+def _carried(rows: DataFrame, gap_micros: int) -> DataFrame:
+    """What users with rows in several ranges bring into each of them: one or two rows for each range.
+
+    ``__rows`` and ``__sessions`` are added to positions and session numbers. If ``__joined``, the range's first session
+    of the user began earlier, at position ``__open``.
+    """
+    ends = rows.groupBy(RANGE).agg(F.array_distinct(F.array(F.min("user_id"), F.max("user_id"))).alias("users"))
+    shared = ends.select(F.explode("users").alias("user_id")).groupBy("user_id").count().where("count > 1").select("user_id")
+    at = F.unix_micros("event_ts")
+    pieces = _cut(rows.join(F.broadcast(shared), "user_id"), gap_micros).groupBy("user_id", RANGE).agg(
+        F.count(F.lit(1)).alias("n"), F.max("__seq").alias("last"), F.max("__first").alias("start"),
+        F.min_by(at, AT).alias("begin"), F.max_by(at, AT).alias("end"))
+    ranges = Window.partitionBy("user_id").orderBy(RANGE)
+    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    joined = pieces.withColumn("__joined", F.coalesce(F.col("begin") - F.lag("end").over(ranges) <= gap_micros, F.lit(False)))
+    own = F.col("last") + 1 - F.col("__joined").cast("long")
+    placed = joined.withColumn("__rows", F.coalesce(F.sum("n").over(earlier), F.lit(0))).withColumn(
+        "__sessions", F.coalesce(F.sum(own).over(earlier), F.lit(0)) - F.col("__joined").cast("long"))
+    opened = F.when(~F.col("__joined") | (F.col("start") > 0), F.col("__rows") + F.col("start"))
+    return placed.withColumn("__opened", opened).select(
+        RANGE, "user_id", "__joined", "__rows", "__sessions", F.max("__opened").over(earlier).alias("__open"))
 
 
 def sessionize(imps: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Cut each user's impressions into sessions where the gap exceeds ``gap_seconds``.
 
-    Adds ``pos``, ``session_seq`` (0-based per user) and ``pos_in_session``.
+    Adds ``pos``, ``session_seq`` (0-based per user) and ``pos_in_session``. The rows are sorted once, into ranges that
+    are cut side by side; a user whose rows fill several ranges is put together from a few numbers for each.
     """
-    known = imps.where(F.col("user_id").isNotNull())
-    ranked = position_in_user(known, "user_id", [F.col("event_ts"), F.col("imp_id")])
-    with_prev = previous_rows(ranked, "user_id", ["event_ts"])
-    gap = F.unix_micros(F.col("event_ts")) - F.unix_micros(F.col("prev_event_ts"))
-    starts = with_prev.withColumn(
-        "__start", (F.col("prev_event_ts").isNull() | (gap > F.lit(gap_seconds * 1_000_000))).cast("long")
-    ).drop("prev_event_ts", "pos")
-    seq = position_in_user(starts, "user_id", [F.col("event_ts"), F.col("imp_id")], F.col("__start") == 1, "__sb")
-    seq = seq.withColumn("session_seq", F.col("__sb") + F.col("__start") - 1).drop("__sb")
-    first = seq.where(F.col("__start") == 1).select(F.col("user_id").alias("__u"), F.col("session_seq").alias("__s"),
-                                                    F.col("pos").alias("__p0"))
-    out = seq.join(first, (F.col("user_id") == F.col("__u")) & (F.col("session_seq") == F.col("__s")))
-    return out.withColumn("pos_in_session", F.col("pos") - F.col("__p0")).drop("__u", "__s", "__p0", "__start")
+    gap_micros = gap_seconds * 1_000_000
+    rows = sorted_ranges(imps.where(F.col("user_id").isNotNull()), [F.col(c) for c in ("user_id", "event_ts", "imp_id")])
+    cut = _cut(rows, gap_micros).join(F.broadcast(_carried(rows, gap_micros)), [RANGE, "user_id"], "left")
+    before = F.coalesce("__rows", F.lit(0))
+    start = F.when(F.col("__joined") & (F.col("__first") == 0), F.col("__open")).otherwise(F.col("__first") + before)
+    pos = F.col("__pos") + before
+    return cut.select(*imps.columns, pos.alias("pos"), (F.col("__seq") + F.coalesce("__sessions", F.lit(0))).alias("session_seq"),
+                      (pos - start).alias("pos_in_session"))
 
 
 def session_summaries(sessions: DataFrame) -> DataFrame:

@@ -113,8 +113,10 @@ def sessions(spark: SparkSession, source: str, out: str, gap_seconds: int = 1800
         batch.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
         spark_ = batch.sparkSession
         stored = spark_.read.parquet(f"{out}/rows")
-        users = spark_.read.parquet(f"{out}/rows/batch_id={batch_id}").select("user_id").distinct()
-        mine = stored.join(users, "user_id", "left_semi").drop("batch_id")
+        mine = stored.drop("batch_id")
+        if batch_id:  # the first batch has all rows
+            users = spark_.read.parquet(f"{out}/rows/batch_id={batch_id}").select("user_id").distinct()
+            mine = mine.join(users, "user_id", "left_semi")
         summary = session_summaries(sessionize(mine, gap_seconds))
         summary.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/sessions/batch_id={batch_id}")
 
