@@ -5,6 +5,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from clickwork.operators import embeddings
 from clickwork.operators.embeddings import looked_up, pooled_interactions
 from clickwork.plans import display
 from clickwork.sources.tables import DENSE_FIELDS, SPARSE_FIELDS
@@ -31,3 +32,13 @@ def test_each_value_is_looked_up_once_for_many_rows(spark, capsys):
         job.explain("formatted")
         keys = re.findall(r"hashpartitioning\(([^)]*), \d+\)", capsys.readouterr().out)
         assert keys and not [k for k in keys if "row_id" in k]
+
+
+def test_more_rows_get_more_tasks(spark, monkeypatch):
+    """Each stretch has a task's worth of memory, however many rows there are."""
+    monkeypatch.setattr(embeddings, "STRETCH_BITS", 2)
+    rows = spark.range(0, 80, numPartitions=1).select("id", (F.col("id") % 3).cast("string").alias("a"))
+    table = spark.createDataFrame([("a", "1", [1.0])], "field string, value string, vector array<double>")
+    found = looked_up(rows, ["a"], table, 1)
+    assert found.rdd.getNumPartitions() == 20
+    assert {(r.id, r.vectors[0][0]) for r in found.collect()} == {(i, float(i % 3 == 1)) for i in range(80)}
