@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwork.functions import vectors as V
-from clickwork.operators.embeddings import hashed_vector
+from clickwork.operators.embeddings import hashed_vector, held_vectors, in_stretches, meet_vectors, places, vector_lists
 from clickwork.operators.encoding import field_vocabulary, to_long
 from clickwork.operators.history import (click_histories, earlier_sessions, prior_counts, session_summaries,
                                           sessionize)
@@ -285,7 +286,6 @@ def sequence_pool(spark: SparkSession, sf_dir: str, dim: int = 8) -> DataFrame:
 
 def attention_weights(dim: int = 8, hidden=(80, 40), seed: int = 2024):
     """A fixed attention network (Glorot-normal weights from ``seed``, zero biases)."""
-    import numpy as np
     rng = np.random.default_rng(seed)
     sizes = [4 * 2 * dim, *hidden, 1]
     return [rng.normal(0.0, (2.0 / (a + b)) ** 0.5, size=(a, b)) for a, b in zip(sizes[:-1], sizes[1:])]
@@ -293,7 +293,6 @@ def attention_weights(dim: int = 8, hidden=(80, 40), seed: int = 2024):
 
 def attention_scores(q, k, layers):
     """Score [q, k, q - k, q * k] with sigmoid hidden layers and a linear output (NumPy)."""
-    import numpy as np
     x = np.concatenate([q, k, q - k, q * k], axis=1)
     for w in layers[:-1]:
         x = 1.0 / (1.0 + np.exp(-(x @ w)))
@@ -304,42 +303,43 @@ def attention_pooled(hist: DataFrame, imps: DataFrame, table: DataFrame, dim: in
     """Per impression: attention weight of every history ad against the candidate
     (ad and category vectors concatenated) and the weighted sum of the history vectors.
 
-    Scores are unnormalised and empty histories pool to zeros. Scoring runs in an
-    Arrow-batched pandas UDF; pooling groups at most one history per impression.
+    Scores are unnormalised and empty histories pool to zeros. Histories stay whole: each stretch of impressions gets
+    the vectors of its ads and categories once, and scores and sums them where it is.
     """
-    import numpy as np
-    from pyspark.sql.functions import pandas_udf
-
     layers = attention_weights(dim, seed=seed)
-
-    @pandas_udf("double")
-    def score(q: pd.Series, k: pd.Series) -> pd.Series:
-        if len(q) == 0:
-            return pd.Series([], dtype="float64")
-        return pd.Series(attention_scores(np.stack(q.to_numpy()), np.stack(k.to_numpy()), layers))
-
-    cats = imps.groupBy("ad_id").agg(F.min("ad_category").alias("ad_category"))
-    ad_vec = table.select("ad_id", F.col("vector").alias("av"))
-    cat_vec = cats.select("ad_category").distinct().select(
-        "ad_category", hashed_vector(dim, "category|", F.col("ad_category")).alias("cv"))
-
-    def both(df, ad, cat):
-        return (df.join(ad_vec.withColumnRenamed("ad_id", ad), ad, "left")
-                .join(cat_vec.withColumnRenamed("ad_category", cat), cat, "left")
-                .withColumn("__v", F.concat("av", "cv")).drop("av", "cv"))
-
-    # the candidate joins as ids, and vectors are looked up afterwards, so that they needn't be shuffled
-    cand = imps.select("imp_id", F.col("ad_id").alias("c_ad"), F.col("ad_category").alias("c_cat"))
-    items = hist.join(cand, "imp_id").select("imp_id", "c_ad", "c_cat", F.posexplode(
-        F.arrays_zip("hist_ads", "hist_categories")).alias("p", "h")).select(
-        "imp_id", "c_ad", "c_cat", "p", F.col("h.hist_ads").alias("h_ad"), F.col("h.hist_categories").alias("h_cat"))
-    items = both(both(items, "c_ad", "c_cat").withColumnRenamed("__v", "q"), "h_ad", "h_cat")
-    scored = items.withColumn("w", score(F.col("q"), F.col("__v")))
-    grouped = scored.groupBy("imp_id").agg(F.array_sort(F.collect_list(F.struct("p", "w", "__v"))).alias("__e"))
-    out = hist.select("imp_id", "hist_len").join(grouped, "imp_id", "left")
-    e = F.coalesce(F.col("__e"), F.array().cast(grouped.schema["__e"].dataType))
-    pooled = F.aggregate(e, V.zeros(2 * dim), lambda acc, x: V.vec_add(acc, V.vec_scale(x["__v"], x["w"])))
-    return out.select("imp_id", "hist_len", F.transform(e, lambda x: x["w"]).alias("weights"), pooled.alias("pooled"))
+    categories = imps.select("ad_category").distinct().select(
+        F.lit("category").alias("field"), F.col("ad_category").alias("value"),
+        hashed_vector(dim, "category|", F.col("ad_category")).alias("vector"))
+    vectors = table.select(F.lit("ad").alias("field"), F.col("ad_id").alias("value"), "vector").unionByName(categories)
+    candidates = imps.select("imp_id", F.col("ad_id").alias("ad"), F.col("ad_category").alias("category"))
+    stored = in_stretches(hist.select("imp_id", "hist_len", "hist_ads", "hist_categories").join(candidates, "imp_id", "left"))
+    asked = F.array(*[F.struct(F.lit(field).alias("field"), F.array_append(listed, F.col(field)).alias("values"))
+                      for field, listed in (("ad", "hist_ads"), ("category", "hist_categories"))])
+    wanted = stored.select("__stretch", F.inline(asked)).select("__stretch", "field", F.explode("values").alias("value"))
+
+    def pool(part: pa.Table, held: pa.Table) -> pa.Table:
+        known = held_vectors(held, dim)
+        weights, sizes, sums = [], [], []
+        for start in range(0, part.num_rows, 4096):
+            rows = part.slice(start, 4096)
+            size = np.where(rows.column("ad").is_valid().to_numpy(), pc.list_value_length(rows.column("hist_ads")).to_numpy(), 0)
+            rows = rows.filter(pa.array(size > 0))
+            both = lambda ads, cats: np.concatenate([known[places(held, "ad", ads)], known[places(held, "category", cats)]], axis=1)
+            shown = both(pc.list_flatten(rows.column("hist_ads")), pc.list_flatten(rows.column("hist_categories")))
+            wanted_by = np.repeat(both(rows.column("ad"), rows.column("category")), size[size > 0], axis=0)
+            weight = attention_scores(wanted_by, shown, layers)
+            pooled, first = np.zeros((len(size), 2 * dim)), np.cumsum(size) - size
+            for p in range(size.max(initial=0)):
+                long = np.flatnonzero(size > p)
+                pooled[long] += shown[first[long] + p] * weight[first[long] + p, None]
+            weights.append(weight)
+            sizes.append(size)
+            sums.append(pooled)
+        ends = np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32)
+        return part.select(["imp_id", "hist_len"]).append_column(
+            "weights", pa.ListArray.from_arrays(ends, np.concatenate(weights))).append_column(
+            "pooled", vector_lists(np.concatenate(sums)))
+    return meet_vectors(stored, wanted, vectors, pool, "imp_id long, hist_len int, weights array<double>, pooled array<double>")
 
 
 def attention_pool(spark: SparkSession, sf_dir: str, dim: int = 8) -> DataFrame:
